@@ -39,7 +39,7 @@ def _first(line: Column, pattern: str) -> Column:
 
 def strip_cr(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def remote_ip(line: Column) -> Column:

@@ -255,3 +255,172 @@ SELECT log_file, count(*) AS lines, count(DISTINCT line) AS distinct_lines,
        count(*) - count(DISTINCT line) AS duplicate_lines
 FROM d GROUP BY 1
 """
+
+# -- Statements over the raw lines --------------------------------------------
+# The parse repeats the field patterns of the access-log format in DuckDB's
+# own regular-expression engine and time parser.
+
+# Distinct delivered lines with one trailing CR removed.
+_DISTINCT_LINES = """
+  SELECT DISTINCT log_file, line_no,
+         CASE WHEN suffix(line, chr(13)) THEN line[1:length(line) - 1] ELSE line END AS line
+  FROM access_lines
+"""
+
+# Listed rotated access-log files; ``plain`` marks the copy chosen when a
+# plain and a .gz copy are both listed.
+_LISTING = """
+  SELECT log_file, host,
+         try_strptime(regexp_extract(log_file, '/access\\.log-([0-9]{8})(\\.gz)?$', 1),
+                      '%Y%m%d')::DATE AS log_date,
+         regexp_replace(log_file, '\\.gz$', '') AS base_name,
+         NOT suffix(log_file, '.gz') AS is_plain
+  FROM log_files
+  WHERE regexp_matches(log_file, '^.*/access\\.log-[0-9]{8}(\\.gz)?$')
+"""
+
+_PICKED = f"""
+  SELECT * FROM ({_LISTING}) l
+  WHERE is_plain OR NOT EXISTS (
+    SELECT 1 FROM ({_LISTING}) p WHERE p.base_name = l.base_name AND p.is_plain)
+"""
+
+
+def _fields(src: str) -> str:
+    return f"""
+  SELECT log_file, line_no,
+    regexp_extract(line, '^(\\S+)', 1) AS remote_ip,
+    timezone('UTC', try_strptime(regexp_extract(line, '\\[([^\\]]+)\\]', 1),
+                                 '%d/%b/%Y:%H:%M:%S %z')) AS ts,
+    regexp_extract(line, '"([A-Z]+) ', 1) AS method,
+    regexp_extract(line, '"[A-Z]+ (\\S+)', 1) AS path,
+    TRY_CAST(regexp_extract(line, '" (\\d{{3}}) ', 1) AS SMALLINT) AS status,
+    TRY_CAST(regexp_extract(line, '" \\d{{3}} (\\d+)', 1) AS BIGINT) AS bytes,
+    nullif(regexp_extract(line, '"([^"]*)"\\s*$', 1), '') AS user_agent,
+    md5(line) AS line_hash,
+    regexp_extract(line, '\\[([^\\]]+)\\]', 1) <> '' AS has_ts_text,
+    line
+  FROM ({src}) s
+  WHERE length(line) > 10
+"""
+
+
+_PARSED_ALL = f"SELECT * FROM ({_fields(_DISTINCT_LINES)}) f WHERE ts IS NOT NULL"
+
+PARSED_LINES_SQL = f"""
+SELECT log_file, line_no, remote_ip, ts, method, path, status, bytes, user_agent, line_hash
+FROM ({_PARSED_ALL}) p
+"""
+
+READ_LINES_SQL = f"SELECT log_file, line_no, line FROM ({_DISTINCT_LINES}) d"
+
+_LINES_OF_LISTED = f"""
+  SELECT d.* FROM ({_DISTINCT_LINES}) d
+  WHERE d.log_file IN (SELECT log_file FROM ({_LISTING}) l)
+"""
+
+# Raw and parsed counts per listed access-log file, both copies.
+_FILE_COUNTS = f"""
+  SELECT l.log_file, l.log_date,
+         CAST(coalesce(c.raw, 0) AS BIGINT) AS raw, CAST(coalesce(c.parsed, 0) AS BIGINT) AS parsed
+  FROM ({_LISTING}) l
+  LEFT JOIN (
+    SELECT log_file, count(*) AS raw, count(ts) AS parsed
+    FROM ({_fields(_LINES_OF_LISTED)}) f GROUP BY 1) c USING (log_file)
+"""
+
+LOSS_GATE_SQL = f"""
+SELECT log_file, log_date, raw, parsed,
+       CASE WHEN raw > 0 THEN CAST(raw - parsed AS DOUBLE) / raw * 100 ELSE 0.0 END AS loss_pct,
+       (CASE WHEN raw > 0 THEN CAST(raw - parsed AS DOUBLE) / raw * 100 ELSE 0.0 END) <= 0.1
+         AS passed
+FROM ({_FILE_COUNTS}) c
+"""
+
+PARSE_COUNTS_SQL = f"""
+SELECT log_file, 'raw' AS kind, raw AS n FROM ({_FILE_COUNTS}) c
+UNION ALL
+SELECT log_file, 'parsed', parsed FROM ({_FILE_COUNTS}) c
+"""
+
+QUARANTINE_SQL = f"""
+SELECT log_file, line_no, line,
+       CASE WHEN has_ts_text THEN 'bad_timestamp' ELSE 'no_timestamp' END AS reason
+FROM ({_fields(_DISTINCT_LINES)}) f WHERE ts IS NULL
+"""
+
+FAILURE_REASONS_SQL = f"""
+WITH d AS ({_DISTINCT_LINES}),
+f AS ({_fields(_DISTINCT_LINES)})
+SELECT d.log_file, count(*) AS lines,
+       CAST(count(*) FILTER (WHERE length(d.line) <= 10 OR d.line IS NULL) AS BIGINT) AS short,
+       CAST(count(*) FILTER (WHERE f.line_no IS NOT NULL AND f.ts IS NULL AND NOT f.has_ts_text)
+            AS BIGINT) AS no_timestamp,
+       CAST(count(*) FILTER (WHERE f.line_no IS NOT NULL AND f.ts IS NULL AND f.has_ts_text)
+            AS BIGINT) AS bad_timestamp,
+       CAST(count(*) FILTER (WHERE f.ts IS NOT NULL) AS BIGINT) AS parsed
+FROM d LEFT JOIN f USING (log_file, line_no)
+GROUP BY 1
+"""
+
+DEDUP_REQUESTS_SQL = f"""
+SELECT DISTINCT line_hash, remote_ip, ts, method, path, status, bytes, user_agent,
+       CAST(ts AS DATE) AS event_date
+FROM ({_fields(_LINES_OF_LISTED)}) f WHERE ts IS NOT NULL
+"""
+
+_LINES_OF_PICKED = f"""
+  SELECT d.*, p.log_date, p.host FROM ({_DISTINCT_LINES}) d
+  JOIN ({_PICKED}) p USING (log_file)
+"""
+
+CONFORM_SQL = f"""
+SELECT p.log_file, CAST(coalesce(count(f.line_no), 0) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE length(f.remote_ip) > 45) AS BIGINT) AS wide_ip,
+       CAST(count(*) FILTER (WHERE length(f.method) > 10) AS BIGINT) AS wide_method,
+       CAST(count(*) FILTER (WHERE f.line_no IS NOT NULL AND (f.remote_ip IS NULL OR f.ts IS NULL
+            OR f.line_hash IS NULL)) AS BIGINT) AS null_keys,
+       count(*) FILTER (WHERE length(f.remote_ip) > 45 OR length(f.method) > 10) = 0 AS ok
+FROM ({_PICKED}) p
+LEFT JOIN (SELECT * FROM ({_fields(_LINES_OF_PICKED)}) x WHERE ts IS NOT NULL) f
+  USING (log_file)
+GROUP BY 1
+"""
+
+LOAD_ROW_COUNT_SQL = f"""
+SELECT DATE '2026-05-12' AS log_date, count(*) AS rows
+FROM ({_fields(_LINES_OF_PICKED)}) f
+WHERE ts IS NOT NULL AND f.log_file IN (
+  SELECT log_file FROM ({_PICKED}) p WHERE log_date = DATE '2026-05-12')
+"""
+
+LINES_FOR_DATE_SQL = f"""
+SELECT log_file, log_date, line_no, line FROM ({_LINES_OF_PICKED}) x
+WHERE log_date = DATE '2026-05-12'
+"""
+
+LINES_FOR_RANGE_SQL = f"""
+SELECT log_file, log_date, line_no, line FROM ({_LINES_OF_PICKED}) x
+WHERE log_date BETWEEN DATE '2026-05-01' AND DATE '2026-05-28'
+"""
+
+CROSS_MIDNIGHT_SQL = f"""
+SELECT f.log_file, l.log_date, CAST(f.ts AS DATE) AS event_date, count(*) AS rows
+FROM ({_fields(_LINES_OF_LISTED)}) f JOIN ({_LISTING}) l USING (log_file)
+WHERE f.ts IS NOT NULL AND CAST(f.ts AS DATE) <> l.log_date
+GROUP BY 1, 2, 3
+"""
+
+HOST_VOLUME_SQL = f"""
+WITH per_file AS (
+  SELECT d.log_file, count(*) AS lines, count(f.ts) AS records, sum(f.bytes) AS total_bytes
+  FROM ({_DISTINCT_LINES}) d
+  LEFT JOIN (SELECT * FROM ({_fields(_DISTINCT_LINES)}) y WHERE ts IS NOT NULL) f
+    USING (log_file, line_no)
+  GROUP BY 1)
+SELECT p.host, p.log_date, CAST(coalesce(sum(c.lines), 0) AS BIGINT) AS lines,
+       CAST(coalesce(sum(c.records), 0) AS BIGINT) AS records,
+       CAST(sum(c.total_bytes) AS BIGINT) AS total_bytes
+FROM ({_PICKED}) p LEFT JOIN per_file c USING (log_file)
+GROUP BY 1, 2
+"""

@@ -35,6 +35,19 @@ CASES = [
     (lines.missing_log_days, sql.MISSING_DAYS_SQL, None),
     (lines.redelivered_rows, sql.REDELIVERED_SQL, None),
     (lines.duplicate_lines_by_file, sql.DUPLICATE_LINES_SQL, None),
+    (lines.parse_access_lines, sql.PARSED_LINES_SQL, None),
+    (lines.read_log_lines, sql.READ_LINES_SQL, None),
+    (lines.parse_loss_gate, sql.LOSS_GATE_SQL, None),
+    (lines.parse_counts, sql.PARSE_COUNTS_SQL, None),
+    (lines.quarantine_unparsed_lines, sql.QUARANTINE_SQL, None),
+    (lines.parse_failure_reasons, sql.FAILURE_REASONS_SQL, None),
+    (lines.dedup_requests, sql.DEDUP_REQUESTS_SQL, None),
+    (lines.conform_request_columns, sql.CONFORM_SQL, None),
+    (lines.load_row_count, sql.LOAD_ROW_COUNT_SQL, None),
+    (lines.read_log_lines_for_date, sql.LINES_FOR_DATE_SQL, None),
+    (lines.read_log_lines_for_range, sql.LINES_FOR_RANGE_SQL, None),
+    (lines.cross_midnight_records, sql.CROSS_MIDNIGHT_SQL, None),
+    (lines.host_daily_volume, sql.HOST_VOLUME_SQL, None),
 ]
 
 
