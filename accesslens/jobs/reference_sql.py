@@ -424,3 +424,107 @@ SELECT p.host, p.log_date, CAST(coalesce(sum(c.lines), 0) AS BIGINT) AS lines,
 FROM ({_PICKED}) p LEFT JOIN per_file c USING (log_file)
 GROUP BY 1, 2
 """
+
+# -- Statements of whole loads ------------------------------------------------
+# A picked file (plain copy wins) is loadable when its parse loss is at most
+# 0.1% and none of its records is wider than the request table allows.
+
+_GATED_PICKED = f"""
+  SELECT p.log_file, p.log_date, coalesce(c.raw, 0) AS raw, coalesce(c.parsed, 0) AS parsed,
+         coalesce(c.wide, 0) AS wide
+  FROM ({_PICKED}) p LEFT JOIN (
+    SELECT log_file, count(*) AS raw, count(ts) AS parsed,
+           count(*) FILTER (WHERE ts IS NOT NULL
+                            AND (length(remote_ip) > 45 OR length(method) > 10)) AS wide
+    FROM ({_fields(_DISTINCT_LINES)}) f GROUP BY 1) c USING (log_file)
+"""
+
+_LOADABLE = f"""
+  SELECT log_file, log_date FROM ({_GATED_PICKED}) g
+  WHERE (raw = 0 OR CAST(raw - parsed AS DOUBLE) / raw * 100 <= 0.1) AND wide = 0
+"""
+
+_RECORDS = f"""
+  SELECT log_file, line_hash, remote_ip, ts, method, path, status, bytes, user_agent,
+         CAST(ts AS DATE) AS event_date
+  FROM ({_fields(_DISTINCT_LINES)}) f WHERE ts IS NOT NULL
+"""
+
+_REQUEST_LOG_UTC = """
+  SELECT line_hash, remote_ip, timezone('UTC', ts) AS ts, method, path, status, bytes,
+         user_agent, event_date
+  FROM request_log
+"""
+
+
+def _load_of_dates(first: str, last: str) -> str:
+    """The request table after loading the files of dates [first, last]."""
+    return f"""
+WITH loadable AS ({_LOADABLE}),
+recs AS (SELECT r.* FROM ({_RECORDS}) r JOIN loadable USING (log_file)),
+touched AS (
+  SELECT DISTINCT r.event_date FROM recs r JOIN loadable l USING (log_file)
+  WHERE l.log_date BETWEEN DATE '{first}' AND DATE '{last}')
+SELECT * FROM ({_REQUEST_LOG_UTC}) t WHERE event_date NOT IN (SELECT event_date FROM touched)
+UNION ALL
+SELECT DISTINCT line_hash, remote_ip, ts, method, path, status, bytes, user_agent, event_date
+FROM recs WHERE event_date IN (SELECT event_date FROM touched)
+"""
+
+
+BACKFILL_SQL = _load_of_dates("2026-05-01", "2026-05-28")
+DAILY_LOAD_SQL = _load_of_dates("2026-05-12", "2026-05-12")
+
+# De-duplicated records of every listed access-log file passing the 0.1% gate.
+_PASSING_RECORDS = f"""
+  SELECT DISTINCT line_hash, remote_ip, ts, method, path, status, bytes, user_agent, event_date
+  FROM ({_RECORDS}) r
+  WHERE log_file IN (SELECT log_file FROM ({LOSS_GATE_SQL}) g WHERE passed)
+"""
+
+_REPLACED = f"""
+  SELECT * FROM ({_REQUEST_LOG_UTC}) t
+  WHERE event_date NOT BETWEEN DATE '2026-05-01' AND DATE '2026-05-03'
+  UNION ALL
+  SELECT * FROM ({_PASSING_RECORDS}) n
+  WHERE event_date BETWEEN DATE '2026-05-01' AND DATE '2026-05-03'
+"""
+
+REPLACE_DAYS_SQL = f"SELECT * FROM ({_REPLACED}) r"
+
+REFRESHED_HOURLY_SQL = HOURLY_TRAFFIC_SQL.replace("FROM request_log", f"FROM ({_REPLACED}) r")
+
+EXPIRE_SQL = """
+SELECT event_date, count(*) AS rows FROM request_log
+WHERE event_date >= DATE '2026-04-24' GROUP BY 1
+"""
+
+RECONCILE_SQL = f"""
+WITH t AS (SELECT line_hash, timezone('UTC', ts) AS ts, event_date FROM request_log),
+f AS (SELECT line_hash, ts, event_date FROM ({_PASSING_RECORDS}) p),
+b AS (
+  SELECT coalesce(t.event_date, f.event_date) AS event_date,
+         t.line_hash IS NOT NULL AS in_t, f.line_hash IS NOT NULL AS in_f
+  FROM t FULL OUTER JOIN f
+    ON t.line_hash = f.line_hash AND t.ts = f.ts AND t.event_date = f.event_date)
+SELECT event_date,
+       CAST(count(*) FILTER (WHERE in_t) AS BIGINT) AS table_rows,
+       CAST(count(*) FILTER (WHERE in_f) AS BIGINT) AS file_rows,
+       CAST(count(*) FILTER (WHERE NOT in_t) AS BIGINT) AS missing,
+       CAST(count(*) FILTER (WHERE NOT in_f) AS BIGINT) AS extra,
+       count(*) FILTER (WHERE NOT in_t OR NOT in_f) = 0 AS in_sync
+FROM b GROUP BY 1
+"""
+
+STAGED_RECORDS_SQL = f"""
+SELECT f.remote_ip, f.ts, f.method, f.path, f.status, f.bytes, f.user_agent, f.line_hash,
+       p.log_date AS date
+FROM ({_fields(_DISTINCT_LINES)}) f JOIN ({_PICKED}) p USING (log_file)
+WHERE f.ts IS NOT NULL
+"""
+
+MART_ROWS_SQL = f"""
+SELECT 'fct_errors_daily' AS mart, count(*) AS rows FROM ({DAILY_ERRORS_SQL}) e
+UNION ALL
+SELECT 'fct_requests_hourly', count(*) FROM ({HOURLY_TRAFFIC_SQL}) h
+"""
