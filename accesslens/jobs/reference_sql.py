@@ -528,3 +528,43 @@ SELECT 'fct_errors_daily' AS mart, count(*) AS rows FROM ({DAILY_ERRORS_SQL}) e
 UNION ALL
 SELECT 'fct_requests_hourly', count(*) FROM ({HOURLY_TRAFFIC_SQL}) h
 """
+
+# -- Sessions -----------------------------------------------------------------
+# Each client's requests in time order; a pause of more than 30 minutes
+# starts a new session.
+_SESSIONIZED = """
+  SELECT *, sum(CASE WHEN prev IS NULL OR epoch(ts) - epoch(prev) > 1800 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY remote_ip ORDER BY ts, line_hash ROWS UNBOUNDED PRECEDING) AS sid
+  FROM (
+    SELECT remote_ip, timezone('UTC', ts) AS ts, line_hash, bytes,
+           split_part(path, '?', 1) AS path_clean,
+           lag(timezone('UTC', ts)) OVER (PARTITION BY remote_ip ORDER BY ts, line_hash) AS prev
+    FROM request_log) o
+"""
+
+_SESSIONS = f"""
+  SELECT remote_ip, min(ts) AS session_start, max(ts) AS session_end, count(*) AS requests,
+         CAST(sum(bytes) AS BIGINT) AS total_bytes, count(DISTINCT path_clean) AS distinct_paths
+  FROM ({_SESSIONIZED}) s GROUP BY remote_ip, sid
+"""
+
+SESSIONS_SQL = f"SELECT * FROM ({_SESSIONS}) s"
+
+SESSION_SUMMARY_SQL = f"""
+SELECT CAST(session_start AS DATE) AS log_date, count(*) AS sessions,
+       count(DISTINCT remote_ip) AS clients, avg(requests) AS mean_requests,
+       avg(epoch(session_end) - epoch(session_start)) AS mean_seconds,
+       count(*) FILTER (WHERE requests = 1) / count(*) AS single_request_share
+FROM ({_SESSIONS}) s GROUP BY 1
+"""
+
+TRANSITIONS_SQL = f"""
+WITH t AS (
+  SELECT remote_ip, sid, path_clean AS to_path,
+         lag(path_clean) OVER (PARTITION BY remote_ip, sid ORDER BY ts, line_hash) AS from_path,
+         row_number() OVER (PARTITION BY remote_ip, sid ORDER BY ts, line_hash) AS k
+  FROM ({_SESSIONIZED}) s)
+SELECT from_path, to_path, count(*) AS transitions,
+       count(DISTINCT (remote_ip, sid)) AS sessions
+FROM t WHERE k > 1 GROUP BY 1, 2
+"""
