@@ -568,3 +568,38 @@ SELECT from_path, to_path, count(*) AS transitions,
        count(DISTINCT (remote_ip, sid)) AS sessions
 FROM t WHERE k > 1 GROUP BY 1, 2
 """
+
+# -- Streams ------------------------------------------------------------------
+# Final tables of the streaming jobs once every line has arrived: each
+# (line_hash, ts) of any file counts once.
+
+_ALL_UNIQUE = f"""
+  SELECT DISTINCT line_hash, remote_ip, ts, method, path, status, bytes, user_agent, event_date
+  FROM ({_RECORDS}) r
+"""
+
+STREAM_RECORDS_SQL = f"SELECT * FROM ({_ALL_UNIQUE}) u"
+
+STREAM_HOURLY_SQL = HOURLY_TRAFFIC_SQL.replace(
+    "strftime(timezone('UTC', ts)", "strftime(ts").replace("FROM request_log", f"FROM ({_ALL_UNIQUE}) u")
+
+STREAM_ALERTS_SQL = f"""
+SELECT time_bucket(INTERVAL 5 MINUTE, ts) AS window_start,
+       time_bucket(INTERVAL 5 MINUTE, ts) + INTERVAL 5 MINUTE AS window_end,
+       split_part(path, '?', 1) AS path_clean,
+       CAST(count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS BIGINT) AS errors_5xx,
+       count(*) AS requests
+FROM ({_ALL_UNIQUE}) u GROUP BY 1, 2, 3
+HAVING count(*) FILTER (WHERE status BETWEEN 500 AND 599) >= 5
+"""
+
+STREAM_SESSIONS_SQL = SESSIONS_SQL.replace(
+    "timezone('UTC', ts)", "ts").replace("FROM request_log", f"FROM ({_ALL_UNIQUE}) u")
+
+STREAM_PARSE_COUNTS_SQL = f"""
+SELECT log_file, count(*) AS raw, count(ts) AS parsed,
+       CAST(count(*) - count(ts) AS DOUBLE) / count(*) * 100 AS loss_pct
+FROM ({_fields(_DISTINCT_LINES)}) f GROUP BY 1
+"""
+
+INGEST_SQL = _load_of_dates("2026-05-01", "2026-05-28")

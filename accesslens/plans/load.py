@@ -104,6 +104,7 @@ class LogLoader:
         self.tables = tables
         self.cfg = cfg
         root = root.rstrip("/")
+        self.root = root
         self.requests = RequestTable(spark, f"{root}/request_table").create()
         self.audit = AuditTable(spark, f"{root}/load_runs").create()
         self.marts = MartTables(spark, f"{root}/marts")
@@ -137,8 +138,13 @@ class LogLoader:
         result.missing_dates = missing
         return result
 
-    def load_files(self, files: DataFrame, file_rows: list[Row], sources: DataFrame) -> LoadResult:
-        """Loads ``files``; touched days are rebuilt from the records of ``sources``."""
+    def load_files(self, files: DataFrame, file_rows: list[Row], sources: DataFrame | None,
+                   ) -> LoadResult:
+        """Loads ``files``; touched days are rebuilt from the records of ``sources``.
+
+        With ``sources`` None the touched days are rebuilt from the archive,
+        which holds the published records of every file loaded so far.
+        """
         cfg, audit = self.cfg, self.audit.new_log()
         result = LoadResult()
         if not file_rows:
@@ -200,7 +206,10 @@ class LogLoader:
                     published.groupBy("log_file").agg(F.count(F.lit(1)).alias("n")).collect()}
         t0 = A.now_utc()
         try:
-            source_records = self.source_records(sources, touched, files, passing_df)
+            if sources is None:
+                source_records = self.archived_records(touched)
+            else:
+                source_records = self.source_records(sources, touched, files, passing_df)
             result.loaded_rows = self.requests.replace_days(source_records, touched)
         except quality.ConformError as err:
             for g in passing:
@@ -239,6 +248,18 @@ class LogLoader:
         records = parse_ops.parse_lines(lines, cfg.min_line_chars, cfg.max_line_bytes)
         return parse_ops.as_requests(records).where(F.col("event_date").isin(days))
 
+    def archived_records(self, days: list[dt.date]) -> DataFrame:
+        """Request rows dated on ``days`` from the archive of published files.
+
+        The time filter reaches the Parquet scan, so row groups of other days
+        are skipped by their min/max statistics.
+        """
+        start = dt.datetime.combine(min(days), dt.time())
+        end = dt.datetime.combine(max(days) + dt.timedelta(days=1), dt.time())
+        recs = (read_staged(self.spark, self.cfg.archive_base())
+                .where((F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end))))
+        return parse_ops.as_requests(recs).where(F.col("event_date").isin(days))
+
     def remove_staging(self, dates: list[dt.date]) -> None:
         """Deletes this loader's own staging directories of ``dates``."""
         jvm = self.spark.sparkContext._jvm
