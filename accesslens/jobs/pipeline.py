@@ -78,8 +78,8 @@ def read_staged_parquet(spark: SparkSession, tables_dir: str,
 
 def passing_files(t: LogTables, files: DataFrame, cfg: LoadConfig) -> DataFrame:
     """The files of ``files`` that pass the parse-loss gate."""
-    lines = file_lines(t.access_lines, files)
-    return gate_files(lines, files, cfg).where(F.col("passed")).select("log_file", "log_date")
+    gate = gate_files(t.access_lines, files, cfg)
+    return gate.where(F.col("passed")).select("log_file", "log_date")
 
 
 def archive_staged_day(spark: SparkSession, tables_dir: str,
@@ -203,7 +203,7 @@ def append_audit_rows(spark: SparkSession, tables_dir: str, day: dt.date = DEFAU
     audit = AuditTable(spark, f"{work_dir(spark, 'audit')}/load_runs").create()
     audit.append_frame(t.load_runs)
     files = line_ops.files_for_dates(line_ops.access_log_listing(t.log_files), day, day)
-    gate = gate_files(file_lines(t.access_lines, files), files, cfg).collect()
+    gate = gate_files(t.access_lines, files, cfg).collect()
     log = audit.new_log()
     started = A.now_utc()
     for g in gate:

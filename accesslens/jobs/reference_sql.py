@@ -603,3 +603,94 @@ FROM ({_fields(_DISTINCT_LINES)}) f GROUP BY 1
 """
 
 INGEST_SQL = _load_of_dates("2026-05-01", "2026-05-28")
+
+# -- Baselines ----------------------------------------------------------------
+BASELINE_ANOMALIES_SQL = f"""
+WITH train_hours AS (
+  SELECT h AS hour_ts FROM generate_series(TIMESTAMP '2026-04-17 00:00:00',
+                                           TIMESTAMP '2026-04-30 23:00:00', INTERVAL 1 HOUR) t(h)),
+train AS (
+  SELECT g.hour_ts, count(r.ts) AS requests
+  FROM train_hours g LEFT JOIN (SELECT timezone('UTC', ts) AS ts FROM request_log) r
+    ON date_trunc('hour', r.ts) = g.hour_ts
+  GROUP BY 1),
+base AS (
+  SELECT hour(hour_ts) AS hod, avg(requests) AS mu, stddev_pop(requests) AS sigma
+  FROM train GROUP BY 1),
+score_hours AS (
+  SELECT h AS hour_ts FROM generate_series(TIMESTAMP '2026-05-01 00:00:00',
+                                           TIMESTAMP '2026-05-28 23:00:00', INTERVAL 1 HOUR) t(h)),
+cur AS (
+  SELECT g.hour_ts, count(u.ts) AS requests
+  FROM score_hours g LEFT JOIN ({_ALL_UNIQUE}) u ON date_trunc('hour', u.ts) = g.hour_ts
+  GROUP BY 1),
+z AS (
+  SELECT c.hour_ts, c.requests, b.mu, b.sigma,
+         CASE WHEN b.sigma > 0 THEN (c.requests - b.mu) / b.sigma
+              WHEN b.sigma = 0 AND c.requests = b.mu THEN 0.0 END AS z
+  FROM cur c LEFT JOIN base b ON hour(c.hour_ts) = b.hod)
+SELECT strftime(hour_ts, '%Y-%m-%d %H:00:00') AS hour_bucket, requests, mu AS expected, z,
+       (z IS NULL OR abs(z) > 3) AS anomalous
+FROM z
+"""
+
+# -- Path, parameter, spike and referer reports --------------------------------
+PATH_TEMPLATES_SQL = """
+WITH s AS (SELECT split_part(path, '?', 1) AS pc, status, bytes FROM request_log)
+SELECT array_to_string(list_transform(string_split(pc, '/'),
+         lambda x: CASE WHEN regexp_full_match(x, '[0-9]+') THEN '{n}' ELSE x END), '/') AS template,
+       count(*) AS requests, count(DISTINCT pc) AS distinct_paths,
+       CAST(count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS BIGINT) AS errors_5xx,
+       CAST(sum(bytes) AS BIGINT) AS total_bytes
+FROM s GROUP BY 1
+"""
+
+QUERY_PARAMETERS_SQL = """
+WITH q AS (
+  SELECT line_hash, ts, split_part(path, '?', 1) AS pc, substr(path, strpos(path, '?') + 1) AS query
+  FROM request_log WHERE strpos(path, '?') > 0),
+p AS (SELECT line_hash, ts, pc, unnest(string_split(query, '&')) AS part FROM q),
+kv AS (
+  SELECT line_hash, ts, pc, split_part(part, '=', 1) AS param,
+         CASE WHEN strpos(part, '=') > 0 THEN substr(part, strpos(part, '=') + 1) ELSE '' END AS val
+  FROM p)
+SELECT pc AS path_clean, param, count(DISTINCT (line_hash, ts)) AS requests,
+       count(DISTINCT val) AS distinct_values
+FROM kv WHERE param <> '' GROUP BY 1, 2
+"""
+
+ERROR_SPIKES_SQL = """
+WITH h AS (
+  SELECT date_trunc('hour', timezone('UTC', ts)) AS hour_ts, count(*) AS n,
+         count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS e
+  FROM request_log GROUP BY 1),
+b AS (
+  SELECT h1.hour_ts, sum(h2.e) AS se, sum(h2.n) AS sn
+  FROM h h1 LEFT JOIN h h2
+    ON h2.hour_ts >= h1.hour_ts - INTERVAL 24 HOUR AND h2.hour_ts < h1.hour_ts
+  GROUP BY 1),
+r AS (
+  SELECT strftime(h.hour_ts, '%Y-%m-%d %H:00:00') AS hour_bucket, h.n AS requests,
+         CAST(h.e AS BIGINT) AS errors_5xx, h.e / h.n AS rate,
+         CASE WHEN b.sn > 0 THEN b.se / b.sn END AS baseline
+  FROM h JOIN b USING (hour_ts))
+SELECT * FROM r
+WHERE errors_5xx >= 10 AND rate >= 0.05 AND (baseline IS NULL OR rate >= baseline * 5)
+"""
+
+REFERER_SOURCES_SQL = f"""
+WITH l AS ({_DISTINCT_LINES}),
+r AS (
+  SELECT DISTINCT md5(line) AS line_hash,
+         timezone('UTC', try_strptime(regexp_extract(line, '\\[([^\\]]+)\\]', 1),
+                                      '%d/%b/%Y:%H:%M:%S %z')) AS ts,
+         CASE WHEN regexp_matches(line, '" \\d{{3}} \\S+ "([^"]*)"')
+              THEN regexp_extract(line, '" \\d{{3}} \\S+ "([^"]*)"', 1) END AS referer
+  FROM l WHERE length(line) > 10)
+SELECT CAST(ts AS DATE) AS log_date,
+       CASE WHEN regexp_matches(referer, '^[A-Za-z][A-Za-z0-9+.\\-]*://')
+            THEN lower(regexp_extract(referer, '^[A-Za-z][A-Za-z0-9+.\\-]*://([^/?#]*)', 1))
+            ELSE referer END AS referer_host,
+       count(*) AS requests
+FROM r WHERE ts IS NOT NULL GROUP BY 1, 2
+"""

@@ -60,24 +60,31 @@ def file_lines(access_lines: DataFrame, files: DataFrame) -> DataFrame:
     return line_ops.distinct_lines(picked)
 
 
-def gate_files(lines: DataFrame, files: DataFrame, cfg: LoadConfig) -> DataFrame:
-    """Per file of ``files``: raw, parsed, loss_pct, passed and the width checks.
-
-    One pass over the lines gives the loss gate (``passed``) and the request
-    table's width and NOT NULL checks on the parsed records (``ok``). Empty
-    files pass and are ok.
+def gate_files(access_lines: DataFrame, files: DataFrame, cfg: LoadConfig) -> DataFrame:
+    """Per file of ``files`` (log_file, log_date): the loss gate and the width checks.
+
+    Columns: log_file, log_date, raw, parsed, wide_ip, wide_method, first_ts,
+    last_ts, loss_pct, passed and ok. The line facts are computed before the
+    de-duplication of re-delivered lines, so only narrow facts are shuffled.
+    ``first_ts``/``last_ts`` bound the file's record times, which lets a load
+    skip files that cannot hold records of the days it rebuilds. Empty files
+    pass and are ok.
     """
-    line = F.col("line")
-    flags = quality.line_flags(lines.select("log_file", "line"), cfg.min_line_chars,
-                               cfg.max_line_bytes)
-    parsed = F.col("parsed")
-    counts = (flags.groupBy("log_file")
-              .agg(F.count_if(~F.col("is_short")).alias("raw"),
-                   F.count_if(parsed).alias("parsed"),
-                   F.count_if(parsed & (F.length(P.remote_ip(line)) > quality.MAX_IP_CHARS))
-                   .alias("wide_ip"),
-                   F.count_if(parsed & (F.length(P.method(line)) > quality.MAX_METHOD_CHARS))
-                   .alias("wide_method")))
+    picked = line_ops.lines_of_files(access_lines, files.select("log_file"))
+    line = P.strip_cr(F.col("line"))
+    counted = line.isNotNull() & (F.length(line) > cfg.min_line_chars)
+    ts = F.when(counted, P.ts_utc(line, cfg.max_line_bytes))
+    facts = (picked.select(
+        "log_file", "line_no", counted.alias("counted"), ts.alias("ts"),
+        (F.length(P.remote_ip(line)) > quality.MAX_IP_CHARS).alias("wide_ip"),
+        (F.length(P.method(line)) > quality.MAX_METHOD_CHARS).alias("wide_method"))
+        .dropDuplicates(["log_file", "line_no"]))
+    parsed = F.col("ts").isNotNull()
+    counts = (facts.groupBy("log_file")
+              .agg(F.count_if("counted").alias("raw"), F.count_if(parsed).alias("parsed"),
+                   F.count_if(parsed & F.col("wide_ip")).alias("wide_ip"),
+                   F.count_if(parsed & F.col("wide_method")).alias("wide_method"),
+                   F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
     per_file = (files.select("log_file", "log_date").join(counts, "log_file", "left")
                 .fillna(0, ["raw", "parsed", "wide_ip", "wide_method"]))
     return (quality.loss_gate(per_file, cfg.max_loss_pct)
@@ -160,7 +167,7 @@ class LogLoader:
         clear_dates(self.spark, self.staging_root,
                     [d for d in dates if d not in staged_dates
                      and _exists(self.spark, f"{self.staging_root}/date={d.isoformat()}")], cfg)
-        gate = gate_files(lines, files, cfg).collect()
+        gate = gate_files(self.tables.access_lines, files, cfg).collect()
         result.gate = gate
         for g in gate:
             audit.record(g["log_date"], g["log_file"], A.STEP_PARSE, A.SUCCESS, started,
@@ -209,7 +216,9 @@ class LogLoader:
             if sources is None:
                 source_records = self.archived_records(touched)
             else:
-                source_records = self.source_records(sources, touched, files, passing_df)
+                own = parse_ops.as_requests(published).where(F.col("event_date").isin(touched))
+                source_records = own.unionByName(
+                    self.other_records(sources, touched, files))
             result.loaded_rows = self.requests.replace_days(source_records, touched)
         except quality.ConformError as err:
             for g in passing:
@@ -223,7 +232,10 @@ class LogLoader:
 
         # Rebuild the marts from the new table.
         t0 = A.now_utc()
-        result.marts = self.marts.rebuild(self.requests.read(), cfg.marts)
+        if self.marts.exists():
+            self.marts.refresh_days(self.requests.read(), touched, cfg.marts)
+        else:
+            result.marts = self.marts.rebuild(self.requests.read(), cfg.marts)
         for g in passing:
             audit.record(g["log_date"], g["log_file"], A.STEP_MARTS, A.SUCCESS, t0)
         result.audit = self.audit.append(audit)
@@ -231,21 +243,25 @@ class LogLoader:
             self.remove_staging(dates)
         return result
 
-    def source_records(self, sources: DataFrame, days: list[dt.date], loaded: DataFrame,
-                       passing: DataFrame) -> DataFrame:
-        """Request rows dated on ``days`` from every passing file of ``sources``.
+    def other_records(self, sources: DataFrame, days: list[dt.date],
+                      loaded: DataFrame) -> DataFrame:
+        """Request rows dated on ``days`` from the passing files of ``sources``
+        outside this load (``loaded``).
 
-        Files of ``sources`` outside this load (``loaded``) are gated and
-        width-checked here as well; a file that fails either contributes nothing.
+        One narrow pass gates every such file and bounds its record times;
+        only files that pass, conform and may hold records of ``days`` are
+        parsed in full. A file that fails either check contributes nothing.
         """
         cfg = self.cfg
         others = sources.join(loaded.select("log_file"), "log_file", "left_anti")
-        other_lines = file_lines(self.tables.access_lines, others)
-        other_gate = gate_files(other_lines, others, cfg).where(F.col("passed") & F.col("ok"))
-        ok = passing.select("log_file").unionByName(other_gate.select("log_file"))
-        lines = file_lines(self.tables.access_lines,
-                           sources.join(ok, "log_file", "left_semi"))
-        records = parse_ops.parse_lines(lines, cfg.min_line_chars, cfg.max_line_bytes)
+        start = dt.datetime.combine(min(days), dt.time())
+        end = dt.datetime.combine(max(days) + dt.timedelta(days=1), dt.time())
+        useful = (gate_files(self.tables.access_lines, others, cfg)
+                  .where(F.col("passed") & F.col("ok")
+                         & (F.col("first_ts") < F.lit(end)) & (F.col("last_ts") >= F.lit(start)))
+                  .select("log_file", "log_date"))
+        records = parse_ops.parse_lines(file_lines(self.tables.access_lines, useful),
+                                        cfg.min_line_chars, cfg.max_line_bytes)
         return parse_ops.as_requests(records).where(F.col("event_date").isin(days))
 
     def archived_records(self, days: list[dt.date]) -> DataFrame:

@@ -153,14 +153,20 @@ class MartTables:
             out[self.ERRORS] = self.errors.read().count()
         return out
 
-    def refresh_days(self, requests: DataFrame, days: list[dt.date]) -> None:
+    def exists(self) -> bool:
+        return _exists(self.spark, self.hourly.path) and _exists(self.spark, self.errors.path)
+
+    def refresh_days(self, requests: DataFrame, days: list[dt.date],
+                     names: tuple[str, ...] = NAMES) -> None:
         """Rewrites only the mart rows of ``days`` from the request table.
 
         Both marts group within one UTC day, so the result equals a rebuild.
         """
         day_rows = requests.where(F.col("event_date").isin(days))
-        self.hourly.overwrite_days(hourly_with_day(day_rows), days)
-        self.errors.overwrite_days(errors_unordered(day_rows), days)
+        if self.HOURLY in names:
+            self.hourly.overwrite_days(hourly_with_day(day_rows), days)
+        if self.ERRORS in names:
+            self.errors.overwrite_days(errors_unordered(day_rows), days)
 
     def read_hourly(self) -> DataFrame:
         return self.hourly.read().drop("hour_date")

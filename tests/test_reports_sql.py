@@ -48,6 +48,10 @@ CASES = [
     (lines.read_log_lines_for_range, sql.LINES_FOR_RANGE_SQL, None),
     (lines.cross_midnight_records, sql.CROSS_MIDNIGHT_SQL, None),
     (lines.host_daily_volume, sql.HOST_VOLUME_SQL, None),
+    (reports.path_templates, sql.PATH_TEMPLATES_SQL, None),
+    (reports.query_parameter_usage, sql.QUERY_PARAMETERS_SQL, None),
+    (reports.error_spike_hours, sql.ERROR_SPIKES_SQL, None),
+    (lines.referer_sources_daily, sql.REFERER_SOURCES_SQL, None),
 ]
 
 
