@@ -15,3 +15,97 @@ def test_baseline_anomalies_match_sql(spark, request, which):
     n = assert_same_rows(models.traffic_baseline_anomalies(spark, tables_dir), tables_dir,
                          sql.BASELINE_ANOMALIES_SQL)
     assert n == 28 * 24
+
+
+def test_forecast_matches_brute_force(spark, sf001):
+    import datetime as dt
+    from collections import defaultdict
+
+    from pyspark.sql import functions as F
+
+    from accesslens.functions import parse as P
+    from accesslens.operators import forecast
+    from accesslens.operators.parse import parse_lines
+
+    got = {(r["host"], r["hour_bucket"]): r for r in
+           models.hourly_traffic_forecast(spark, sf001).collect()}
+    lines = spark.read.parquet(f"{sf001}/access_lines.parquet").select(
+        F.substring_index("log_file", "/", 1).alias("host"), P.strip_cr(F.col("line")).alias("line"))
+    recs = {(r["host"], r["line_hash"], r["ts"]) for r in
+            parse_lines(lines, keep=["host"]).select("host", "line_hash", "ts").collect()}
+    counts = defaultdict(int)
+    for host, _, ts in recs:
+        counts[(host, ts.replace(minute=0, second=0, microsecond=0))] += 1
+    last = max(h for _, h in counts).date()
+    hosts = {h for h, _ in counts}
+    for host in hosts:
+        for hod in range(24):
+            vals = [counts.get((host, dt.datetime.combine(last - dt.timedelta(days=k), dt.time(hod))), 0)
+                    for k in range(forecast.WINDOW_DAYS)]
+            mean = sum(vals) / len(vals)
+            sd = (sum((v - mean) ** 2 for v in vals) / len(vals)) ** 0.5
+            key = (host, f"{last + dt.timedelta(days=1)} {hod:02d}:00:00")
+            assert abs(got[key]["forecast"] - mean) < 1e-9
+            assert abs(got[key]["upper"] - (mean + 3 * sd)) < 1e-9
+            assert abs(got[key]["lower"] - max(0.0, mean - 3 * sd)) < 1e-9
+    assert len(got) == 24 * len(hosts)
+
+
+def test_forecast_beats_zero_on_held_out_day(spark, sf001):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from accesslens.operators import forecast
+    from accesslens.sources.tables import LogTables
+
+    t = LogTables.at(spark, sf001)
+    counts = forecast.host_hourly_counts(models._file_records_with_host(t)).cache()
+    last = counts.agg(F.max("hour_ts")).first()[0].date()
+    held = last - dt.timedelta(days=1)
+    pred = {(r["host"], r["hour_bucket"]): r["forecast"] for r in
+            forecast.forecast_next_day(counts.where(F.to_date("hour_ts") < F.lit(last)),
+                                       held - dt.timedelta(days=0)).collect()}
+    actual = {(r["host"], r["hb"]): r["requests"] for r in counts.where(F.to_date("hour_ts") == F.lit(last))
+              .select("host", F.date_format("hour_ts", "yyyy-MM-dd HH:00:00").alias("hb"), "requests")
+              .collect()}
+    err = sum(abs(pred[k] - actual.get(k, 0)) for k in pred)
+    zero = sum(actual.get(k, 0) for k in pred)
+    assert err < zero
+
+
+def test_clusters_cover_each_client_once_and_repeat(spark, sf001):
+    a = models.client_behavior_clusters(spark, sf001)
+    rows = a.collect()
+    clients = spark.read.parquet(f"{sf001}/request_log.parquet").select("remote_ip").distinct().count()
+    assert len(rows) == clients == len({r["remote_ip"] for r in rows})
+    assert {r["cluster"] for r in rows} <= {0, 1, 2, 3}
+    again = {r["remote_ip"]: r["cluster"] for r in models.client_behavior_clusters(spark, sf001).collect()}
+    assert again == {r["remote_ip"]: r["cluster"] for r in rows}
+    sizes = {}
+    for r in rows:
+        sizes[r["cluster"]] = sizes.get(r["cluster"], 0) + 1
+    assert all(r["cluster_size"] == sizes[r["cluster"]] for r in rows)
+
+
+def test_bot_model_ranks_held_out_clients_better_than_chance(spark, sf001):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    from pyspark.ml.functions import vector_to_array
+    from pyspark.sql import functions as F
+
+    from accesslens.operators import clients
+
+    feats = clients.client_features(spark.read.parquet(f"{sf001}/request_log.parquet")).cache()
+    fold = F.pmod(F.xxhash64("remote_ip"), F.lit(10))
+    _, model = clients.bot_scores(feats.where(fold < 7))
+    test = feats.where(fold >= 7).withColumn(
+        "label", F.when(F.col("automated_agent_share") >= 0.5, 1.0)
+        .when((F.col("automated_agent_share") == 0) & (F.col("blank_agent_share") == 0), 0.0)
+    ).where(F.col("label").isNotNull())
+    pred = model.transform(test).withColumn("p", vector_to_array("prob")[1])
+    auc = BinaryClassificationEvaluator(rawPredictionCol="p", labelCol="label").evaluate(pred)
+    assert auc > 0.55
+    scores = models.bot_client_classifier(spark, sf001)
+    assert scores.where((F.col("bot_score") < 0) | (F.col("bot_score") > 1)).count() == 0
+    announced = scores.where(F.col("automated_agent_share") == 1.0)
+    assert announced.where(~F.col("automated")).count() == 0
