@@ -203,7 +203,7 @@ def referer_sources_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day and referring host: de-duplicated requests, from the raw lines."""
     t = LogTables.at(spark, tables_dir)
     lines = t.access_lines.select(P.strip_cr(F.col("line")).alias("line"))
-    recs = file_ops.referer_requests(lines).dropDuplicates(["line_hash", "ts"])
+    recs = file_ops.referer_requests(lines).distinct()
     return (recs.groupBy(F.to_date("ts").alias("log_date"),
                          derive.referer_host(F.col("referer")).alias("referer_host"))
             .agg(F.count(F.lit(1)).alias("requests")))

@@ -33,11 +33,11 @@ def traffic_baseline_anomalies(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def _file_records_with_host(t: LogTables) -> DataFrame:
-    """De-duplicated records of every access-log line with the host of its file."""
+    """(host, line_hash, ts) of every access-log line's record, each once per host."""
     lines = t.access_lines.select(F.substring_index("log_file", "/", 1).alias("host"),
                                   P.strip_cr(F.col("line")).alias("line"))
     recs = parse_lines(lines, keep=["host"])
-    return recs.dropDuplicates(["host", "line_hash", "ts"])
+    return recs.select("host", "line_hash", "ts").distinct()
 
 
 def hourly_traffic_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -51,9 +51,12 @@ def dedup_requests(records: DataFrame) -> DataFrame:
     """One request row per (line_hash, ts).
 
     Rows sharing both come from the same text, so they agree in every field;
-    a re-delivered line or a line written twice collapses into one row.
+    a re-delivered line or a line written twice collapses into one row. A
+    distinct over the whole row is that de-duplication, and it runs as a
+    hash aggregation (keeping the first value of string columns would fall
+    back to a sort-based one).
     """
-    return as_requests(records).dropDuplicates(["line_hash", "ts"])
+    return as_requests(records).distinct()
 
 
 def duplicate_count(records: DataFrame) -> int:

@@ -98,7 +98,8 @@ class RequestTable(DayTable):
         The records are checked against the table's width and NOT NULL rules
         first; on a violation nothing is removed. Returns the rows loaded.
         """
-        new = records.where(F.col("event_date").isin(days)).dropDuplicates(["line_hash", "ts"])
+        cols = [f.name for f in self.schema.fields]
+        new = records.where(F.col("event_date").isin(days)).select(*cols).distinct()
         checkpoint_root(self.spark)
         staged = new.checkpoint()
         check_conform(staged)

@@ -86,7 +86,7 @@ def replace_day(records: DataFrame, url: str, table: str, day: dt.date,
     start = dt.datetime.combine(day, dt.time())
     new = (records.where((F.col("ts") >= F.lit(start))
                          & (F.col("ts") < F.lit(start + dt.timedelta(days=1))))
-           .dropDuplicates(["line_hash", "ts"]))
+           .select(*JDBC_COLUMNS).distinct())
     check_conform(new)
     delete_day(records.sparkSession, url, table, day, properties)
     return append_requests(new, url, table, properties, batch_rows)
