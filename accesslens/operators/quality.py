@@ -97,6 +97,16 @@ def conform_report(records: DataFrame) -> DataFrame:
                         & (F.col("null_keys") == 0)))
 
 
+def conform_by_day(requests: DataFrame) -> DataFrame:
+    """Per event_date: rows, wide_ip, wide_method and null_keys of request rows."""
+    null_keys = F.col("remote_ip").isNull() | F.col("ts").isNull() | F.col("line_hash").isNull()
+    return (requests.groupBy("event_date")
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.count_if(F.length("remote_ip") > MAX_IP_CHARS).alias("wide_ip"),
+                 F.count_if(F.length("method") > MAX_METHOD_CHARS).alias("wide_method"),
+                 F.count_if(null_keys).alias("null_keys")))
+
+
 class ConformError(ValueError):
     """Records break the request table's width or NOT NULL rules."""
 

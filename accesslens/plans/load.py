@@ -64,7 +64,8 @@ def gate_files(access_lines: DataFrame, files: DataFrame, cfg: LoadConfig) -> Da
     """Per file of ``files`` (log_file, log_date): the loss gate and the width checks.
 
     Columns: log_file, log_date, raw, parsed, wide_ip, wide_method, first_ts,
-    last_ts, loss_pct, passed and ok. The line facts are computed before the
+    last_ts, days (the UTC dates of its records; a file spans a few), loss_pct,
+    passed and ok. The line facts are computed before the
     de-duplication of re-delivered lines, so only narrow facts are shuffled.
     ``first_ts``/``last_ts`` bound the file's record times, which lets a load
     skip files that cannot hold records of the days it rebuilds. Empty files
@@ -84,7 +85,8 @@ def gate_files(access_lines: DataFrame, files: DataFrame, cfg: LoadConfig) -> Da
               .agg(F.count_if("counted").alias("raw"), F.count_if(parsed).alias("parsed"),
                    F.count_if(parsed & F.col("wide_ip")).alias("wide_ip"),
                    F.count_if(parsed & F.col("wide_method")).alias("wide_method"),
-                   F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
+                   F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+                   F.array_sort(F.collect_set(F.to_date("ts"))).alias("days")))
     per_file = (files.select("log_file", "log_date").join(counts, "log_file", "left")
                 .fillna(0, ["raw", "parsed", "wide_ip", "wide_method"]))
     return (quality.loss_gate(per_file, cfg.max_loss_pct)
@@ -159,16 +161,15 @@ class LogLoader:
         started = A.now_utc()
         dates = sorted({r["log_date"] for r in file_rows})
 
-        # Parse and stage every picked file, then gate each one.
+        # Gate every picked file in one narrow pass, then parse and stage them.
+        gate = gate_files(self.tables.access_lines, files, cfg).collect()
+        result.gate = gate
         lines = file_lines(self.tables.access_lines, files)
         write_dated(file_records(lines, cfg), self.staging_root, cfg)
-        staged_dates = {r[0] for r in read_staged(self.spark, self.staging_root)
-                        .where(F.col("date").isin(dates)).select("date").distinct().collect()}
+        with_records = {g["log_date"] for g in gate if g["parsed"] > 0}
         clear_dates(self.spark, self.staging_root,
-                    [d for d in dates if d not in staged_dates
+                    [d for d in dates if d not in with_records
                      and _exists(self.spark, f"{self.staging_root}/date={d.isoformat()}")], cfg)
-        gate = gate_files(self.tables.access_lines, files, cfg).collect()
-        result.gate = gate
         for g in gate:
             audit.record(g["log_date"], g["log_file"], A.STEP_PARSE, A.SUCCESS, started,
                          raw_lines=g["raw"], parsed_lines=g["parsed"])
@@ -207,10 +208,11 @@ class LogLoader:
                              gcs_path=path)
 
         # Replace every touched day from the records of all passing source files.
-        touched = sorted(r[0] for r in published.select(F.to_date("ts")).distinct().collect())
+        touched = sorted({d for g in passing for d in (g["days"] or [])})
         result.touched_days = touched
-        per_file = {r["log_file"]: r["n"] for r in
-                    published.groupBy("log_file").agg(F.count(F.lit(1)).alias("n")).collect()}
+        if not touched:
+            result.audit = self.audit.append(audit)
+            return result
         t0 = A.now_utc()
         try:
             if sources is None:
@@ -228,7 +230,7 @@ class LogLoader:
             raise
         for g in passing:
             audit.record(g["log_date"], g["log_file"], A.STEP_LOAD, A.SUCCESS, t0,
-                         mysql_rows=per_file.get(g["log_file"], 0))
+                         mysql_rows=g["parsed"])
 
         # Rebuild the marts from the new table.
         t0 = A.now_utc()

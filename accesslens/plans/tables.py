@@ -11,13 +11,13 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from accesslens.operators import marts as mart_ops
 from accesslens.operators.audit import AuditLog
-from accesslens.operators.quality import check_conform
+from accesslens.operators.quality import ConformError, conform_by_day
 from accesslens.schemas import (AUDIT, AUDIT_COLUMNS, ERRORS_MART, HOURLY_MART, REQUEST,
                                 REQUEST_COLUMNS)
 from accesslens.session import checkpoint_root
@@ -55,16 +55,20 @@ class DayTable:
         cols = [f.name for f in self.schema.fields]
         return self.spark.read.schema(self.schema).parquet(self.path).select(*cols)
 
-    def overwrite_days(self, rows: DataFrame, days: list[dt.date]) -> None:
+    def overwrite_days(self, rows: DataFrame, days: list[dt.date],
+                       present: set[dt.date] | None = None) -> None:
         """Makes each day of ``days`` hold exactly the rows of ``rows`` dated that day.
 
         Days present in ``rows`` are replaced by one dynamic-partition write;
         days without rows are cleared by an empty overwrite of their directory.
+        ``present``, when known, names the days of ``days`` that have rows.
         """
         prefer_micros(self.spark)
         cols = [f.name for f in self.schema.fields]
         wanted = rows.where(F.col(self.day_col).isin(days)).select(*cols)
-        present = {r[0] for r in wanted.select(self.day_col).distinct().collect()}
+        if present is None:
+            present = {r[0] for r in wanted.select(self.day_col).distinct().collect()}
+        present = present & set(days)
         if present:
             (_dynamic(wanted.hint("rebalance", self.day_col))
              .mode("overwrite").partitionBy(self.day_col).parquet(self.path))
@@ -75,12 +79,15 @@ class DayTable:
                 empty = self.spark.createDataFrame([], data_schema)
                 empty.write.mode("overwrite").parquet(day_dir)
 
-    def replace_all(self, rows: DataFrame) -> None:
-        """Replaces the whole table with ``rows``."""
+    def replace_all(self, rows: DataFrame) -> int:
+        """Replaces the whole table with ``rows``; returns the rows written."""
         prefer_micros(self.spark)
         cols = [f.name for f in self.schema.fields]
-        (rows.select(*cols).write.mode("overwrite").option("compression", "zstd")
+        seen = Observation()
+        (rows.select(*cols).observe(seen, F.count(F.lit(1)).alias("rows"))
+         .write.mode("overwrite").option("compression", "zstd")
          .partitionBy(self.day_col).parquet(self.path))
+        return int(seen.get["rows"])
 
     def days(self) -> list[dt.date]:
         return sorted(r[0] for r in self.read().select(self.day_col).distinct().collect())
@@ -102,9 +109,14 @@ class RequestTable(DayTable):
         new = records.where(F.col("event_date").isin(days)).select(*cols).distinct()
         checkpoint_root(self.spark)
         staged = new.checkpoint()
-        check_conform(staged)
-        self.overwrite_days(staged, days)
-        return staged.count()
+        per_day = conform_by_day(staged).collect()
+        bad = [r for r in per_day if r["wide_ip"] or r["wide_method"] or r["null_keys"]]
+        if bad:
+            raise ConformError("records break table rules: " + ", ".join(
+                f"{r['event_date']}: wide_ip={r['wide_ip']} wide_method={r['wide_method']} "
+                f"null_keys={r['null_keys']}" for r in bad))
+        self.overwrite_days(staged, days, present={r["event_date"] for r in per_day})
+        return sum(r["rows"] for r in per_day)
 
     def expire_before(self, cutoff: dt.date) -> list[dt.date]:
         """Removes every day before ``cutoff``; returns the removed days."""
@@ -147,11 +159,9 @@ class MartTables:
         """Replaces each named mart in full; marts not named are left as they were."""
         out = {}
         if self.HOURLY in names:
-            self.hourly.replace_all(hourly_with_day(requests))
-            out[self.HOURLY] = self.hourly.read().count()
+            out[self.HOURLY] = self.hourly.replace_all(hourly_with_day(requests))
         if self.ERRORS in names:
-            self.errors.replace_all(errors_unordered(requests))
-            out[self.ERRORS] = self.errors.read().count()
+            out[self.ERRORS] = self.errors.replace_all(errors_unordered(requests))
         return out
 
     def exists(self) -> bool:

@@ -16,6 +16,18 @@ from accesslens.session import use_utc
 TABLE_NAMES = ("access_lines", "log_files", "request_log", "load_runs")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin spreads a scan that yields fewer splits than the shuffle partitions.
+
+    Large inputs already arrive in many splits and pass through unchanged; a
+    small file with one row group would otherwise be parsed by one task.
+    """
+    target = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 @dataclass(frozen=True)
 class LogTables:
     """Paths of the landing tables, ``<root>/<name>.parquet``."""
@@ -36,7 +48,9 @@ class LogTables:
 
     @property
     def access_lines(self) -> DataFrame:
-        return self.read("access_lines")
+        """The delivered lines, spread over the shuffle partitions when the
+        files give fewer splits (parsing them is the CPU-heavy step)."""
+        return spread(self.read("access_lines"))
 
     @property
     def log_files(self) -> DataFrame:
