@@ -52,7 +52,8 @@ def _picked_files(t: LogTables) -> DataFrame:
 def stage_all(spark: SparkSession, t: LogTables, staging_root: str, cfg: LoadConfig) -> None:
     """Stages the records of every listed access-log file (plain copy wins)."""
     files = _picked_files(t)
-    write_dated(file_records(file_lines(t.access_lines, files), cfg), staging_root, cfg)
+    dates = [r["log_date"] for r in files.select("log_date").distinct().collect()]
+    write_dated(file_records(file_lines(t.access_lines, files), cfg), staging_root, cfg, dates)
 
 
 def parse_log_file_to_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,7 +98,8 @@ def archive_staged_day(spark: SparkSession, tables_dir: str,
     passing = passing_files(t, files, cfg)
     records = file_records(file_lines(t.access_lines, passing), cfg)
     base = cfg.archive_base()
-    write_dated(records, base, cfg)
+    archived = [r["log_date"] for r in passing.select("log_date").distinct().collect()]
+    write_dated(records, base, cfg, archived)
     audit = loader.audit.new_log()
     started = A.now_utc()
     for r in passing.collect():

@@ -24,7 +24,7 @@ from accesslens.operators import parse as parse_ops
 from accesslens.operators import quality
 from accesslens.operators.joins import join_lookup
 from accesslens.plans.tables import AuditTable, MartTables, RequestTable, _exists
-from accesslens.sinks.parquet import clear_dates, write_dated
+from accesslens.sinks.parquet import write_dated
 from accesslens.sources.staged import read_staged
 from accesslens.sources.tables import LogTables
 
@@ -100,6 +100,51 @@ def file_records(lines: DataFrame, cfg: LoadConfig) -> DataFrame:
     return recs.withColumnRenamed("log_date", "date")
 
 
+class FileIndex:
+    """Line statistics per file version, computed once and reused by later loads.
+
+    A version is (log_file, size_bytes, modified_at) as listed; a file that
+    lands again with another size or time is measured again. The statistics
+    (raw and parsed lines, width violations, first and last record time and
+    record days) let a load decide which other files can hold records of the
+    days it rebuilds without reading them again. One writer at a time.
+    """
+
+    KEYS = ["log_file", "size_bytes", "modified_at", "min_chars", "max_bytes"]
+    SCHEMA = ("log_file string, size_bytes bigint, modified_at timestamp, min_chars int, "
+              "max_bytes bigint, raw bigint, parsed bigint, wide_ip bigint, wide_method bigint, "
+              "first_ts timestamp, last_ts timestamp, days array<date>")
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def read(self) -> DataFrame:
+        if not _exists(self.spark, self.path):
+            return self.spark.createDataFrame([], self.SCHEMA)
+        return self.spark.read.schema(self.SCHEMA).parquet(self.path)
+
+    def stats(self, access_lines: DataFrame, files: DataFrame, cfg: LoadConfig) -> DataFrame:
+        """Gate columns (as ``gate_files``) for ``files`` with log_file, log_date,
+        size_bytes and modified_at; files missing from the index are measured
+        and added first."""
+        versions = files.select(
+            "log_file", "log_date", "size_bytes", "modified_at",
+            F.lit(cfg.min_line_chars).alias("min_chars"),
+            F.lit(cfg.max_line_bytes).cast("bigint").alias("max_bytes"))
+        todo = versions.join(self.read().select(*self.KEYS), self.KEYS, "left_anti")
+        if todo.limit(1).count():
+            fresh = gate_files(access_lines, todo.select("log_file", "log_date"), cfg)
+            (todo.join(fresh.drop("log_date"), "log_file")
+             .select(*[c.split()[0] for c in self.SCHEMA.split(", ")])
+             .write.mode("append").parquet(self.path))
+        counts = versions.join(self.read(), self.KEYS).select(
+            "log_file", "log_date", "raw", "parsed", "wide_ip", "wide_method", "first_ts",
+            "last_ts", "days")
+        return (quality.loss_gate(counts, cfg.max_loss_pct)
+                .withColumn("ok", (F.col("wide_ip") == 0) & (F.col("wide_method") == 0)))
+
+
 class LogLoader:
     """Loads rotated access-log files into a request table under ``root``.
 
@@ -117,6 +162,7 @@ class LogLoader:
         self.requests = RequestTable(spark, f"{root}/request_table").create()
         self.audit = AuditTable(spark, f"{root}/load_runs").create()
         self.marts = MartTables(spark, f"{root}/marts")
+        self.file_index = FileIndex(spark, f"{root}/file_index")
         self.staging_root = f"{root}/staging"
 
     # -- choosing files -------------------------------------------------
@@ -129,7 +175,8 @@ class LogLoader:
     # -- the load -------------------------------------------------------
     def load_dates(self, first: dt.date, last: dt.date, require_files: bool) -> LoadResult:
         """Loads every host's file for each date of [first, last]."""
-        files = self.files_for(first, last).select("log_file", "log_date")
+        files = self.files_for(first, last).select("log_file", "log_date", "size_bytes",
+                                                   "modified_at")
         file_rows = files.collect()
         dates = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
         with_files = {r["log_date"] for r in file_rows}
@@ -142,7 +189,8 @@ class LogLoader:
                          A.now_utc(), error="missing file")
             self.audit.append(audit)
             raise MissingLogFileError(f"no access-log file for {first}")
-        sources = line_ops.pick_copies(self.listing()).select("log_file", "log_date")
+        sources = line_ops.pick_copies(self.listing()).select(
+            "log_file", "log_date", "size_bytes", "modified_at")
         result = self.load_files(files, file_rows, sources)
         result.missing_dates = missing
         return result
@@ -162,14 +210,13 @@ class LogLoader:
         dates = sorted({r["log_date"] for r in file_rows})
 
         # Gate every picked file in one narrow pass, then parse and stage them.
-        gate = gate_files(self.tables.access_lines, files, cfg).collect()
+        if {"size_bytes", "modified_at"} <= set(files.columns):
+            gate = self.file_index.stats(self.tables.access_lines, files, cfg).collect()
+        else:
+            gate = gate_files(self.tables.access_lines, files, cfg).collect()
         result.gate = gate
         lines = file_lines(self.tables.access_lines, files)
-        write_dated(file_records(lines, cfg), self.staging_root, cfg)
-        with_records = {g["log_date"] for g in gate if g["parsed"] > 0}
-        clear_dates(self.spark, self.staging_root,
-                    [d for d in dates if d not in with_records
-                     and _exists(self.spark, f"{self.staging_root}/date={d.isoformat()}")], cfg)
+        write_dated(file_records(lines, cfg), self.staging_root, cfg, dates)
         for g in gate:
             audit.record(g["log_date"], g["log_file"], A.STEP_PARSE, A.SUCCESS, started,
                          raw_lines=g["raw"], parsed_lines=g["parsed"])
@@ -200,7 +247,7 @@ class LogLoader:
         base = cfg.archive_base()
         if base is not None:
             t0 = A.now_utc()
-            write_dated(published, base, cfg)
+            write_dated(published, base, cfg, sorted({g["log_date"] for g in passing}))
             for g in passing:
                 path = f"{base}/date={g['log_date'].isoformat()}/"
                 result.archive_paths[g["log_date"]] = path
@@ -250,15 +297,16 @@ class LogLoader:
         """Request rows dated on ``days`` from the passing files of ``sources``
         outside this load (``loaded``).
 
-        One narrow pass gates every such file and bounds its record times;
-        only files that pass, conform and may hold records of ``days`` are
-        parsed in full. A file that fails either check contributes nothing.
+        Every such file is gated and its record times bounded from the file
+        index (one narrow pass over files not seen before); only files that
+        pass, conform and may hold records of ``days`` are parsed in full. A
+        file that fails either check contributes nothing.
         """
         cfg = self.cfg
         others = sources.join(loaded.select("log_file"), "log_file", "left_anti")
         start = dt.datetime.combine(min(days), dt.time())
         end = dt.datetime.combine(max(days) + dt.timedelta(days=1), dt.time())
-        useful = (gate_files(self.tables.access_lines, others, cfg)
+        useful = (self.file_index.stats(self.tables.access_lines, others, cfg)
                   .where(F.col("passed") & F.col("ok")
                          & (F.col("first_ts") < F.lit(end)) & (F.col("last_ts") >= F.lit(start)))
                   .select("log_file", "log_date"))

@@ -1,27 +1,27 @@
 """Staged and archived records as partitioned Parquet.
 
 Layout: ``<root>/date=YYYY-MM-DD/status=NNN/part-*.parquet`` with zstd
-compression and row groups of a fixed number of rows. Each write replaces
-whole date directories, so no status directory of an earlier run survives.
+compression and row groups of a fixed number of rows. A write replaces each
+named date directory as a whole, so no status directory of an earlier run
+survives and a date without records ends up empty.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import functions as F
 
 from accesslens.config import LoadConfig
-from accesslens.schemas import STAGED
 
 STAGED_COLUMNS = ["remote_ip", "ts", "method", "path", "status", "bytes", "user_agent",
                   "line_hash", "log_file", "date"]
 
-
-def _writer(df: DataFrame, cfg: LoadConfig):
-    return (df.write
-            .option("compression", cfg.compression)
-            .option("parquet.block.row.count.limit", cfg.row_group_rows)
-            .option("partitionOverwriteMode", "dynamic"))
+# Date directories written at the same time.
+PARALLEL_DATES = 8
 
 
 def prefer_micros(spark: SparkSession) -> None:
@@ -29,24 +29,37 @@ def prefer_micros(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
 
-def write_dated(records: DataFrame, root: str, cfg: LoadConfig) -> None:
-    """Replaces the date directories present in ``records`` under ``root``.
-
-    Rows are rebalanced on (date, status) before writing: the adaptive
-    planner splits a dominant status into several files instead of one task.
-    """
-    prefer_micros(records.sparkSession)
-    out = records.select(*STAGED_COLUMNS).hint("rebalance", "date", "status")
-    _writer(out, cfg).mode("overwrite").partitionBy("date", "status").parquet(root)
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def clear_dates(spark: SparkSession, root: str, dates: list, cfg: LoadConfig) -> None:
-    """Empties the given date directories, for dates whose new input has no rows.
+def write_dated(records: DataFrame, root: str, cfg: LoadConfig, dates: list[dt.date]) -> None:
+    """Replaces the directories ``<root>/date=D`` of ``dates`` with the records of each D.
 
-    An empty overwrite of the directory replaces its files with none.
+    The records are first written once to a hidden folder of this run under
+    ``root`` (partitioned by date; Spark readers skip names starting with
+    '_'). Each date directory is then overwritten from its own partition,
+    split by status and rebalanced so that a dominant status is written by
+    several tasks; several dates are written concurrently. The hidden
+    folder is removed afterwards.
     """
-    schema = StructType([f for f in STAGED.fields if f.name not in ("date", "status")]
-                        + [StructField("log_file", StringType())])
-    for day in dates:
-        empty = spark.createDataFrame([], schema)
-        _writer(empty, cfg).mode("overwrite").parquet(f"{root}/date={day.isoformat()}")
+    spark = records.sparkSession
+    prefer_micros(spark)
+    incoming = f"{root.rstrip('/')}/_incoming-{uuid.uuid4().hex[:12]}"
+    out = records.select(*STAGED_COLUMNS)
+    out.write.option("compression", cfg.compression).partitionBy("date").parquet(incoming)
+    staged = spark.read.schema(out.schema).parquet(incoming)
+
+    def replace(day: dt.date) -> None:
+        part = staged.where(F.col("date") == F.lit(day)).drop("date")
+        (part.hint("rebalance", "status").write.mode("overwrite")
+         .option("compression", cfg.compression)
+         .option("parquet.block.row.count.limit", cfg.row_group_rows)
+         .partitionBy("status").parquet(f"{root.rstrip('/')}/date={day.isoformat()}"))
+
+    with ThreadPoolExecutor(max_workers=PARALLEL_DATES) as pool:
+        list(pool.map(replace, sorted(set(dates))))
+    path, fs = _fs(spark, incoming)
+    fs.delete(path, True)
