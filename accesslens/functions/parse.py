@@ -24,6 +24,8 @@ BYTES_PATTERN = r'" \d{3} (\d+)'
 USER_AGENT_PATTERN = r'"([^"]*)"\s*$'
 # Referer: the first quoted field after the status and the bytes token.
 REFERER_PATTERN = r'" \d{3} \S+ "([^"]*)"'
+# Request time in seconds that some servers append after the agent field.
+REQUEST_TIME_PATTERN = r'"\s+([0-9]+(?:\.[0-9]+)?)\s*$'
 
 # Time format of the bracketed field: day, English month abbreviation, year,
 # time and a +hhmm / -hhmm offset, e.g. 05/Mar/2025:10:00:00 +0000.
@@ -94,6 +96,12 @@ def referer(line: Column) -> Column:
     return F.when(matched, _first(line, REFERER_PATTERN))
 
 
+def request_time(line: Column) -> Column:
+    """Seconds appended after the last quoted field; NULL when the line has none."""
+    matched = F.regexp_extract(line, REQUEST_TIME_PATTERN, 0) != ""
+    return F.when(matched, _first(line, REQUEST_TIME_PATTERN).try_cast("double"))
+
+
 def record_columns(line: Column, max_line_bytes: int = MAX_LINE_BYTES) -> list[Column]:
     """The eight record columns of a line, in the order of ``schemas.RECORD``."""
     return [

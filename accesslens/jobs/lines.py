@@ -224,3 +224,46 @@ def missing_log_days(spark: SparkSession, tables_dir: str, first: dt.date = RANG
     """(host, date) pairs of the range without any access-log file in the listing."""
     t = LogTables.at(spark, tables_dir)
     return file_ops.missing_log_days(t.log_files, _listing(t), first, last)
+
+
+def host_error_rates_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per front-end host and UTC hour: requests, 4xx and 5xx errors and the error rate.
+
+    Built from the raw lines, since the request table has no host; a request
+    counts once per host whichever copy of a file delivered it.
+    """
+    t = LogTables.at(spark, tables_dir)
+    lines = t.access_lines.select(F.substring_index("log_file", "/", 1).alias("host"),
+                                  P.strip_cr(F.col("line")).alias("line"))
+    recs = (parse_ops.parse_lines(lines, keep=["host"])
+            .select("host", "line_hash", "ts", "status").distinct())
+    status = F.col("status")
+    return (recs.groupBy("host", derive.hour_bucket(F.col("ts")).alias("hour_bucket"))
+            .agg(F.count(F.lit(1)).alias("requests"),
+                 F.count_if(derive.is_status_between(status, 400, 499)).alias("errors_4xx"),
+                 F.count_if(derive.is_status_between(status, 500, 599)).alias("errors_5xx"))
+            .withColumn("error_rate",
+                        (F.col("errors_4xx") + F.col("errors_5xx")) / F.col("requests")))
+
+
+def request_latency_by_path(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day and query-free path: request-time count, mean, max and
+    approximate p50/p95/p99 (seconds), over lines that carry a request time.
+
+    Requests count once per (line_hash, ts); quantiles merge fixed-size
+    summaries, so a hot path needs no more memory than a quiet one.
+    """
+    t = LogTables.at(spark, tables_dir)
+    lines = t.access_lines.select(P.strip_cr(F.col("line")).alias("line"))
+    timed = (parse_ops.counted_lines(lines)
+             .select(P.line_hash(F.col("line")).alias("line_hash"), P.ts_utc(F.col("line")).alias("ts"),
+                     derive.path_clean(P.path(F.col("line"))).alias("path_clean"),
+                     P.request_time(F.col("line")).alias("seconds"))
+             .where(F.col("ts").isNotNull() & F.col("seconds").isNotNull())
+             .distinct())
+    q = F.percentile_approx("seconds", [0.5, 0.95, 0.99], 10_000)
+    return (timed.groupBy(F.to_date("ts").alias("log_date"), "path_clean")
+            .agg(F.count(F.lit(1)).alias("n"), F.avg("seconds").alias("mean_seconds"),
+                 F.max("seconds").alias("max_seconds"), q.alias("_q"))
+            .select("log_date", "path_clean", "n", "mean_seconds", F.col("_q")[0].alias("p50"),
+                    F.col("_q")[1].alias("p95"), F.col("_q")[2].alias("p99"), "max_seconds"))

@@ -694,3 +694,16 @@ SELECT CAST(ts AS DATE) AS log_date,
        count(*) AS requests
 FROM r WHERE ts IS NOT NULL GROUP BY 1, 2
 """
+
+# -- Per-host and latency reports ---------------------------------------------
+HOST_ERROR_RATES_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT split_part(log_file, '/', 1) AS host, line_hash, ts, status
+  FROM ({_fields(_DISTINCT_LINES)}) f WHERE ts IS NOT NULL)
+SELECT host, strftime(ts, '%Y-%m-%d %H:00:00') AS hour_bucket, count(*) AS requests,
+       CAST(count(*) FILTER (WHERE status BETWEEN 400 AND 499) AS BIGINT) AS errors_4xx,
+       CAST(count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS BIGINT) AS errors_5xx,
+       (count(*) FILTER (WHERE status BETWEEN 400 AND 499)
+        + count(*) FILTER (WHERE status BETWEEN 500 AND 599)) / count(*) AS error_rate
+FROM r GROUP BY 1, 2
+"""

@@ -60,3 +60,36 @@ CASES = [
 def test_job_matches_sql(spark, request, which, job, statement, ordered_by):
     tables_dir = request.getfixturevalue(which)
     assert_same_rows(job(spark, tables_dir), tables_dir, statement, ordered_by)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_host_error_rates(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    assert_same_rows(lines.host_error_rates_hourly(spark, tables_dir), tables_dir,
+                     sql.HOST_ERROR_RATES_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_request_latency_exact_parts_and_rank_bounds(spark, request, which):
+    import math
+
+    from tests.compare import duck_rows
+    tables_dir = request.getfixturevalue(which)
+    got = {(r["log_date"], r["path_clean"]): r
+           for r in lines.request_latency_by_path(spark, tables_dir).collect()}
+    statement = f"""
+      WITH f AS ({sql._fields(sql._DISTINCT_LINES)}),
+      t AS (SELECT DISTINCT line_hash, ts, split_part(path, '?', 1) AS pc,
+                   TRY_CAST(regexp_extract(line, '"\\s+([0-9]+(\\.[0-9]+)?)\\s*$', 1) AS DOUBLE) AS s
+            FROM f WHERE ts IS NOT NULL AND regexp_matches(line, '"\\s+[0-9]+(\\.[0-9]+)?\\s*$'))
+      SELECT CAST(ts AS DATE), pc, list(s ORDER BY s) FROM t GROUP BY 1, 2"""
+    _, rows = duck_rows(tables_dir, statement)
+    assert set(got) == {(r[0], r[1]) for r in rows}
+    for day, path, values in rows:
+        r = got[(day, path)]
+        assert r["n"] == len(values) and r["max_seconds"] == values[-1]
+        assert abs(r["mean_seconds"] - sum(values) / len(values)) < 1e-9
+        for q, col in [(0.5, "p50"), (0.95, "p95"), (0.99, "p99")]:
+            want = math.ceil(q * len(values))
+            ranks = [i + 1 for i, x in enumerate(values) if x == r[col]]
+            assert ranks and min(abs(k - want) for k in ranks) <= max(1, 0.01 * len(values))
