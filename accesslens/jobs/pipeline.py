@@ -165,13 +165,25 @@ def refresh_marts_for_days(spark: SparkSession, tables_dir: str,
 
 
 def create_log_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Creates the request and audit tables (if absent) and lists them with their rows."""
+    """Creates the request and audit tables if absent, seeds them from the landing
+    directory's request table and audit trail, registers them in the session
+    catalog, and lists them with their partitions and rows.
+
+    Creating them a second time leaves them as they are.
+    """
+    t = LogTables.at(spark, tables_dir)
     root = work_dir(spark, "create-tables")
-    requests, audit = create_log_tables(spark, root)
-    requests, audit = create_log_tables(spark, root)
-    rows = [("request_table", requests.path, requests.read().count()),
-            ("load_runs", audit.path, audit.read().count())]
-    return spark.createDataFrame(rows, "table string, path string, rows bigint")
+    database = "accesslens_" + root.rsplit("-", 1)[-1]
+    requests, audit = create_log_tables(spark, root, database)
+    seed_table(requests, t.request_log)
+    audit.append_frame(t.load_runs)
+    create_log_tables(spark, root, database)
+    spark.sql(f"ALTER TABLE {database}.request_log RECOVER PARTITIONS")
+    parts = spark.sql(f"SHOW PARTITIONS {database}.request_log").count()
+    rows = [(f"{database}.request_log", requests.path, parts,
+             spark.table(f"{database}.request_log").count()),
+            (f"{database}.load_runs", audit.path, 0, spark.table(f"{database}.load_runs").count())]
+    return spark.createDataFrame(rows, "table string, path string, partitions bigint, rows bigint")
 
 
 def expire_old_partitions(spark: SparkSession, tables_dir: str,

@@ -219,14 +219,37 @@ class AuditTable:
         return rows
 
 
-def create_log_tables(spark: SparkSession, root: str) -> tuple[RequestTable, AuditTable]:
-    """Creates the day-partitioned request table and the audit table if absent."""
+def create_log_tables(spark: SparkSession, root: str,
+                      database: str | None = None) -> tuple[RequestTable, AuditTable]:
+    """Creates the day-partitioned request table and the audit table if absent.
+
+    With ``database`` both are also registered in the session catalog as
+    ``<database>.request_log`` (partitioned by event_date) and
+    ``<database>.load_runs``, so they can be queried with SQL.
+    """
     requests = RequestTable(spark, f"{root.rstrip('/')}/request_table")
     requests.create()
     audit = AuditTable(spark, f"{root.rstrip('/')}/load_runs").create()
+    if database:
+        register_tables(spark, database, f"{root.rstrip('/')}/catalog", requests, audit)
     return requests, audit
 
 
+def _ddl(schema: StructType) -> str:
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+
+
+def register_tables(spark: SparkSession, database: str, location: str, requests: RequestTable,
+                    audit: AuditTable) -> None:
+    """Registers the request and audit tables as external Parquet tables."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.request_log ({_ddl(REQUEST)}) "
+              f"USING parquet PARTITIONED BY (event_date) LOCATION '{requests.path}'")
+    spark.sql(f"ALTER TABLE {database}.request_log RECOVER PARTITIONS")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.load_runs ({_ddl(AUDIT)}) "
+              f"USING parquet LOCATION '{audit.path}'")
+
+
 def seed_table(table: DayTable, rows: DataFrame) -> None:
     """Fills a new table from existing rows (such as an earlier load's request table)."""
     table.replace_all(rows.select(*[f.name for f in table.schema.fields]))
