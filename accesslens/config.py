@@ -12,6 +12,8 @@ class LoadConfig:
     ``max_loss_pct`` is a percentage: 0.1 allows one lost line in 1,000.
     ``archive_root`` of ``None`` skips archiving (no audit row is written
     for a skipped archive). ``marts`` names the marts rebuilt after a load.
+    ``on_duplicate='fail'`` stops a load whose records repeat a
+    (line_hash, ts) key instead of keeping one row per key.
     """
 
     max_loss_pct: float = 0.1

@@ -147,7 +147,7 @@ def dedup_requests(spark: SparkSession, tables_dir: str, on_duplicate: str = "dr
     if on_duplicate == "fail":
         dups = parse_ops.duplicate_count(records)
         if dups:
-            raise ValueError(f"{dups} duplicate records")
+            raise parse_ops.DuplicateRecordsError(f"{dups} duplicate records")
     return parse_ops.dedup_requests(records)
 
 

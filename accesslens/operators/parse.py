@@ -59,6 +59,10 @@ def dedup_requests(records: DataFrame) -> DataFrame:
     return as_requests(records).distinct()
 
 
+class DuplicateRecordsError(ValueError):
+    """Records repeat a (line_hash, ts) key while duplicates are not allowed."""
+
+
 def duplicate_count(records: DataFrame) -> int:
     """Number of rows a (line_hash, ts) de-duplication would remove."""
     row = (records.groupBy("line_hash", "ts").count()

@@ -268,8 +268,12 @@ class LogLoader:
                 own = parse_ops.as_requests(published).where(F.col("event_date").isin(touched))
                 source_records = own.unionByName(
                     self.other_records(sources, touched, files))
+            if cfg.on_duplicate == "fail":
+                dups = parse_ops.duplicate_count(source_records)
+                if dups:
+                    raise parse_ops.DuplicateRecordsError(f"{dups} duplicate records")
             result.loaded_rows = self.requests.replace_days(source_records, touched)
-        except quality.ConformError as err:
+        except (quality.ConformError, parse_ops.DuplicateRecordsError) as err:
             for g in passing:
                 audit.record(g["log_date"], g["log_file"], A.STEP_LOAD, A.FAILED, t0,
                              error=str(err))

@@ -155,8 +155,18 @@ class MartTables:
         self.hourly = DayTable(spark, f"{self.root}/{self.HOURLY}", HOURLY_STORED, "hour_date")
         self.errors = DayTable(spark, f"{self.root}/{self.ERRORS}", ERRORS_MART, "log_date")
 
+    # Session view over the request table that both marts read.
+    STAGED_VIEW = "staged_requests"
+
     def rebuild(self, requests: DataFrame, names: tuple[str, ...] = NAMES) -> dict[str, int]:
-        """Replaces each named mart in full; marts not named are left as they were."""
+        """Replaces each named mart in full; marts not named are left as they were.
+
+        The request rows are exposed first as the session view
+        ``staged_requests`` (with path_clean and status_class), which the
+        marts are built from.
+        """
+        mart_ops.stage_requests(requests).createOrReplaceTempView(self.STAGED_VIEW)
+        requests = self.spark.table(self.STAGED_VIEW).drop("path_clean", "status_class")
         out = {}
         if self.HOURLY in names:
             out[self.HOURLY] = self.hourly.replace_all(hourly_with_day(requests))

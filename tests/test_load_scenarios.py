@@ -86,3 +86,22 @@ def test_shrinking_restage_leaves_no_stale_status(spark, tmp_path):
         (False, 200), (True, None)]
     write_dated(spark.createDataFrame([], schema), root, LoadConfig(), [dt.date(2026, 5, 1)])
     assert read_staged(spark, root).count() == 0
+
+
+def test_dedup_can_fail_on_duplicates(spark, sf001):
+    from accesslens.jobs import lines
+    from accesslens.operators.parse import DuplicateRecordsError
+    with pytest.raises(DuplicateRecordsError):
+        lines.dedup_requests(spark, sf001, on_duplicate="fail").count()
+
+
+def test_rebuild_exposes_the_staged_view(spark, sf001, tmp_path):
+    from accesslens.plans.tables import MartTables
+    t = LogTables.at(spark, sf001)
+    marts = MartTables(spark, str(tmp_path / "marts"))
+    counts = marts.rebuild(t.request_log, ("fct_errors_daily",))
+    assert set(counts) == {"fct_errors_daily"}
+    view = spark.table(MartTables.STAGED_VIEW)
+    assert {"path_clean", "status_class"} <= set(view.columns)
+    assert view.count() == t.request_log.count()
+    assert not os.path.exists(str(tmp_path / "marts" / "fct_requests_hourly"))
