@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
@@ -83,11 +83,9 @@ class DayTable:
         """Replaces the whole table with ``rows``; returns the rows written."""
         prefer_micros(self.spark)
         cols = [f.name for f in self.schema.fields]
-        seen = Observation()
-        (rows.select(*cols).observe(seen, F.count(F.lit(1)).alias("rows"))
-         .write.mode("overwrite").option("compression", "zstd")
+        (rows.select(*cols).write.mode("overwrite").option("compression", "zstd")
          .partitionBy(self.day_col).parquet(self.path))
-        return int(seen.get["rows"])
+        return self.read().count()
 
     def days(self) -> list[dt.date]:
         return sorted(r[0] for r in self.read().select(self.day_col).distinct().collect())
