@@ -23,7 +23,7 @@ class LoadConfig:
     min_line_chars: int = 10
     keep_staging: bool = False
     archive_root: str | None = None
-    archive_prefix: str = "nginx-logs"
+    archive_prefix: str = "access-logs"
     jdbc_batch_rows: int = 200_000
     on_duplicate: str = "drop"
     marts: tuple[str, ...] = field(default=("fct_requests_hourly", "fct_errors_daily"))
