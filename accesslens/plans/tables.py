@@ -79,13 +79,14 @@ class DayTable:
                 empty = self.spark.createDataFrame([], data_schema)
                 empty.write.mode("overwrite").parquet(day_dir)
 
-    def replace_all(self, rows: DataFrame) -> int:
-        """Replaces the whole table with ``rows``; returns the rows written."""
+    def replace_all(self, rows: DataFrame, count: bool = True) -> int | None:
+        """Replaces the whole table with ``rows``; returns the rows written
+        (None when ``count`` is false, which saves reading the table back)."""
         prefer_micros(self.spark)
         cols = [f.name for f in self.schema.fields]
         (rows.select(*cols).write.mode("overwrite").option("compression", "zstd")
          .partitionBy(self.day_col).parquet(self.path))
-        return self.read().count()
+        return self.read().count() if count else None
 
     def days(self) -> list[dt.date]:
         return sorted(r[0] for r in self.read().select(self.day_col).distinct().collect())
@@ -260,7 +261,7 @@ def register_tables(spark: SparkSession, database: str, location: str, requests:
 
 def seed_table(table: DayTable, rows: DataFrame) -> None:
     """Fills a new table from existing rows (such as an earlier load's request table)."""
-    table.replace_all(rows.select(*[f.name for f in table.schema.fields]))
+    table.replace_all(rows.select(*[f.name for f in table.schema.fields]), count=False)
 
 
 def request_rows(df: DataFrame) -> DataFrame:
