@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from accesslens.operators.joins import BROADCAST_MAX_ROWS
 from accesslens.session import checkpoint_root
 
 DAMPING = 0.85
@@ -42,8 +43,12 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
                           (F.col("out_weight") == 0).alias("dangling")).checkpoint())
     lost = ranks.agg(F.sum(F.when(F.col("dangling"), F.col("r")))).first()[0] or 0.0
     base = (1.0 - damping) / n
+    # The node count is known exactly, so the scores are broadcast to the
+    # edges when they fit the lookup bound; beyond it both sides are shuffled.
+    small = n <= BROADCAST_MAX_ROWS
     for _ in range(max_iterations):
-        flow = (shares.join(ranks.select(F.col("node").alias("src"), "r"), "src")
+        scores = ranks.select(F.col("node").alias("src"), "r")
+        flow = (shares.join(F.broadcast(scores) if small else scores, "src")
                 .groupBy(F.col("dst").alias("node"))
                 .agg(F.sum(F.col("r") * F.col("p")).alias("c")))
         spread = F.lit(base + damping * lost / n)
