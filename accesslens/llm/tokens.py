@@ -25,7 +25,7 @@ TOKEN_LIMIT = 2048
 CACHED_WORDS = 1_000_000
 
 # White space as Unicode defines it; the control characters 1C to 1F are not part of it.
-SPACE = r"\t-\r \x85\xa0  -     　"
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
 class PairMerges:
