@@ -86,16 +86,34 @@ def words_of(data: np.ndarray, offsets: np.ndarray,
     return starts, stops, np.searchsorted(offsets, starts, "right") - 1
 
 
+class SpanHash:
+    """64-bit hashes of any spans of an array, in a few steps each; equal spans have equal hashes."""
+
+    def __init__(self, values: np.ndarray) -> None:
+        n = len(values) + 2
+        self.back = _powers(int(_INVERSE), n)
+        self.total = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * _powers(int(_BASE), n)[:len(values)], out=self.total[1:])
+
+    def of(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """The hash of each ``[start, stop)``."""
+        sums = (self.total[stops] - self.total[starts]) * self.back[starts]
+        return mix(sums + (stops - starts).astype(np.uint64))
+
+    def without(self, starts: np.ndarray, stops: np.ndarray, dropped: np.ndarray) -> np.ndarray:
+        """The hash that each ``[start, stop)`` has once the value at ``dropped`` is taken out."""
+        sums = ((self.total[dropped] - self.total[starts]) * self.back[starts]
+                + (self.total[stops] - self.total[dropped + 1]) * self.back[starts + 1])
+        return mix(sums + (stops - starts - 1).astype(np.uint64))
+
+
 def hash_spans(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span of the bytes; equal spans have equal hashes."""
-    base, inverse = np.uint64(0x9E3779B97F4A7C15), np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-    n = len(data)
-    powers, back = _powers(int(base), n + 1), _powers(int(inverse), n + 1)
-    total = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE_KEYS[data] * powers[:n], out=total[1:])
-    return mix((total[stops] - total[starts]) * back[starts] + (stops - starts).astype(np.uint64))
+    """The hash of each span of bytes."""
+    return SpanHash(_BYTE_KEYS[data]).of(starts, stops)
 
 
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _BYTE_KEYS = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))
 _CACHED_POWERS: dict[int, np.ndarray] = {}
 

@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -155,7 +156,8 @@ def remove_repeats(docs: DataFrame, length: int = MIN_BYTES) -> DataFrame:
                  pa.array((starts - offsets[row]).astype(np.int32))], ["key", "text_key", "start"])
 
     def segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in text_slices(batches):
+        earliest = (batch.filter(pc.invert(batch["later"])) for batch in batches)
+        for rows, data, offsets in text_slices(earliest):
             found, starts, lasts = string_runs(data, offsets, length)
             row = np.searchsorted(offsets, starts, "right") - 1
             lists = rows["starts"]
@@ -212,8 +214,10 @@ def remove_repeats(docs: DataFrame, length: int = MIN_BYTES) -> DataFrame:
     filed = filed.selectExpr("text_key", "start", "min(text_key) over (partition by key) as low",
                              "max(text_key) over (partition by key) as high")
     shared = filed.where("low <> high").groupBy("text_key").agg(F.collect_set("start").alias("starts"))
-    shared = texts.join(shared.join(firsts, "text_key"), "text_key").where(owner == F.col("owner"))
-    spans = (shared.select("text_key", "owner", "starts", "text")
+    # Later copies of a text are dropped in the search, not by the join, so that
+    # both joins read one shuffle of the texts.
+    shared = texts.join(shared.join(firsts, "text_key"), "text_key")
+    spans = (shared.select("text_key", "owner", "starts", "text", (owner > F.col("owner")).alias("later"))
              .mapInArrow(segments, "key bigint, owner bigint, text_key bigint, start int, segment binary")
              .repartition("key").sortWithinPartitions("key")
              .mapInArrow(search, "text_key bigint, first int, last int")
