@@ -8,11 +8,12 @@ longer text), which bounds the memory of a task whatever the batch size is.
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 SLICE_BYTES = 2 << 20
 
@@ -127,3 +128,13 @@ def _powers(base: int, n: int) -> np.ndarray:
         if n <= 4 * SLICE_BYTES:
             _CACHED_POWERS[base] = known
     return known[:n]
+
+
+def filter_rows(docs: DataFrame, keep: Callable[[pa.RecordBatch, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+    """The rows of ``docs`` for which ``keep(rows, bytes, offsets)`` of their texts is true, with all columns."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in text_slices(batches):
+            yield rows.filter(pa.array(keep(rows, data, offsets), pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
