@@ -130,11 +130,12 @@ def _powers(base: int, n: int) -> np.ndarray:
     return known[:n]
 
 
-def filter_rows(docs: DataFrame, keep: Callable[[pa.RecordBatch, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+def filter_rows(docs: DataFrame, keep: Callable[[pa.RecordBatch, np.ndarray, np.ndarray], np.ndarray],
+                max_bytes: int = SLICE_BYTES) -> DataFrame:
     """The rows of ``docs`` for which ``keep(rows, bytes, offsets)`` of their texts is true, with all columns."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in text_slices(batches):
+        for rows, data, offsets in text_slices(batches, max_bytes=max_bytes):
             yield rows.filter(pa.array(keep(rows, data, offsets), pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

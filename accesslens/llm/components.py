@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from accesslens.session import checkpointed
+
 MAX_ROUNDS = 100
 
 
@@ -16,7 +18,8 @@ def component_ids(links: DataFrame) -> DataFrame:
     which halves the depth of the graph until only stars are left. Rounds are
     checkpointed, so a lost executor costs one round at most.
     """
-    edges = links.where("a <> b").selectExpr("greatest(a, b) as node", "least(a, b) as low").distinct().checkpoint()
+    edges = links.where("a <> b").selectExpr("greatest(a, b) as node", "least(a, b) as low").distinct()
+    edges = checkpointed(edges)
     state = None
     for _ in range(MAX_ROUNDS):
         both = edges.union(edges.select("low", "node"))
@@ -27,7 +30,7 @@ def component_ids(links: DataFrame) -> DataFrame:
         small = large.join(lowest, "node")
         small = (small.where("low <> root").selectExpr("low as node", "root as low")
                  .union(lowest.select("node", "root")))
-        edges = small.distinct().checkpoint()
+        edges = checkpointed(small.distinct())
         seen = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "low").cast("decimal(38,0)"))).first()
         if seen == state:
             return edges.select("node", F.col("low").alias("component_id"))

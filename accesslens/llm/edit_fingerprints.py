@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.llm.arrays import code_points, mix, text_slices
+from accesslens.session import checkpointed
 
 DIGITS = 128
 BANDS = 8
@@ -202,7 +203,7 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
 
     ordered = docs.select("doc_id", "text")
     ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    rows = ordered.mapInArrow(walk, EDGE).checkpoint()
+    rows = checkpointed(ordered.mapInArrow(walk, EDGE))
     # One row per partition: its last document and the first of the next partition.
     ends = (rows.where("edge is not null").groupBy("place").pivot("edge", ["first", "last"])
             .agg(F.first(F.struct("doc_id", "text"))))

@@ -17,12 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accesslens.llm.arrays import code_points, lower_letters, text_slices
+from accesslens.llm.arrays import code_points, filter_rows, lower_letters, text_slices
 from accesslens.llm.sampling import bounded_sample, held_out
 
 DIMENSIONS = 1024
 SLICE = 1 << 19
 UNKNOWN = "und"
+MIN_SCORE = 0.01
 _LETTERS: dict[int, np.ndarray] = {}
 
 
@@ -86,6 +87,27 @@ def learn_profiles(examples: DataFrame) -> dict[str, np.ndarray]:
     return {r["lang"]: np.array([x["value"] for x in r["v"]]) for r in summed.collect()}
 
 
+class Identifier:
+    """Compares texts with the language profiles."""
+
+    def __init__(self, profiles: dict[str, np.ndarray]) -> None:
+        langs = sorted(profiles)
+        table = _unit(np.stack([profiles[x] for x in langs])) if langs else np.zeros((1, DIMENSIONS))
+        centre = table.mean(0) if len(langs) > 1 else np.zeros(DIMENSIONS)
+        self.names = np.array([*langs, UNKNOWN], object)
+        self.centre = centre.astype(np.float32)
+        self.table = _unit(table - centre).astype(np.float32)
+
+    def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Language and score of each text."""
+        points, bounds = code_points(data, offsets)
+        known = np.concatenate([[0], np.cumsum(lower_letters()[points] > 0)])[bounds]
+        known = (np.diff(known) > 0) & (len(self.names) > 1)
+        cosines = _unit(_unit(text_vectors(data, offsets)) - self.centre) @ self.table.T
+        best = np.where(known, cosines.argmax(1), len(self.names) - 1)
+        return self.names[best], np.where(known, np.clip(cosines.max(1), 0, 1), 0).astype(np.float64)
+
+
 def identify(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` (the cosine, 0 to 1) for every row of ``docs``.
 
@@ -93,29 +115,33 @@ def identify(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataFrame:
     every text if there are no profiles. Equal scores go to the language that
     sorts first. Other columns of ``docs`` are not looked at.
     """
-    langs = sorted(profiles)
-    table = _unit(np.stack([profiles[x] for x in langs])) if langs else np.zeros((1, DIMENSIONS))
-    centre = table.mean(0) if len(langs) > 1 else np.zeros(DIMENSIONS)
-    centred = _unit(table - centre).astype(np.float32)
-    centre = centre.astype(np.float32)
+    compare = Identifier(profiles)
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = np.array([*langs, UNKNOWN], object)
         for rows, data, offsets in text_slices(batches, max_bytes=SLICE):
-            points, bounds = code_points(data, offsets)
-            known = np.concatenate([[0], np.cumsum(lower_letters()[points] > 0)])[bounds]
-            known = (np.diff(known) > 0) & bool(langs)
-            cosines = _unit(_unit(text_vectors(data, offsets)) - centre) @ centred.T
-            best = np.where(known, cosines.argmax(1), len(langs))
-            score = np.where(known, np.clip(cosines.max(1), 0, 1), 0).astype(np.float64)
-            yield pa.RecordBatch.from_arrays(
-                [rows["doc_id"], pa.array(names[best], pa.string()), pa.array(score)],
-                ["doc_id", "lang_pred", "score"])
+            langs, scores = compare(data, offsets)
+            yield pa.RecordBatch.from_arrays([rows["doc_id"], pa.array(langs, pa.string()), pa.array(scores)],
+                                             ["doc_id", "lang_pred", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(
         predict, "doc_id bigint, lang_pred string, score double")
 
 
+def keep_known_languages(docs: DataFrame, profiles: dict[str, np.ndarray], min_score: float = MIN_SCORE) -> DataFrame:
+    """The rows of ``docs``, all columns, whose text is in one of the languages.
+
+    Texts without a letter go, and those that are no nearer to any language
+    than ``min_score``. Short texts have low scores, so the bound is low.
+    """
+    compare = Identifier(profiles)
+
+    def known(_: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        langs, scores = compare(data, offsets)
+        return (langs != UNKNOWN) & (scores >= min_score)
+
+    return filter_rows(docs, known, SLICE)
+
+
 def profiles_of(docs: DataFrame, per_language: int = 4000) -> dict[str, np.ndarray]:
     """Learns from at most about ``per_language`` labelled documents of each language,
     none of them held out."""

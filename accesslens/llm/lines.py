@@ -13,10 +13,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.llm.arrays import SpanHash, hash_spans, text_slices, words_of
+from accesslens.session import checkpointed
 
 MIN_WORDS = 4       # shorter lines, such as headings, are left alone
 MIN_NEAR_WORDS = 8  # shorter lines must be equal to count as duplicates
@@ -114,7 +115,7 @@ def near_lines(texts: DataFrame, firsts: DataFrame) -> DataFrame:
     halves = firsts.select("line_key", "place", F.explode(F.array_distinct("halves")).alias("half")).where("half <> 0")
     halves = halves.selectExpr("line_key", "place", "min(line_key) over (partition by half) as low",
                                "max(line_key) over (partition by half) as high")
-    chosen = halves.where("low <> high").select("line_key", "place").distinct().checkpoint()
+    chosen = checkpointed(halves.where("low <> high").select("line_key", "place").distinct())
     lists = chosen.groupBy("place.doc_id").agg(F.collect_set("place.line_no").alias("lines"))
     picked = texts.join(lists, "doc_id")
     variants = (picked.mapInArrow(_variants, "doc_id bigint, line_no int, variant bigint, dropped int")
@@ -135,32 +136,54 @@ def near_lines(texts: DataFrame, firsts: DataFrame) -> DataFrame:
     return pairs.select("line_key", "line", "earlier").mapInArrow(_verified, "line_key bigint").distinct()
 
 
-def dedup_lines(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without lines that repeat an earlier line, exactly or up to one word.
+def repeated_lines(docs: DataFrame) -> DataFrame:
+    """``id`` and ``removed_lines`` (numbers from 0) of each document with lines to remove.
 
     Lines are ordered by doc_id (null first) and their place in the text; the
     earliest of equal lines stays, and a line goes if any near duplicate
-    stands before it. Blanks around words do not matter. Lines of fewer than
-    ``MIN_WORDS`` words always stay. Returns ``doc_id``, ``text``, ``n_lines``
-    and ``removed_lines`` (numbers from 0); a null text stays null. Rows that
-    repeat a doc_id count as one document.
+    stands before it. Near duplicates are looked for in documents with an id.
     """
     texts = docs.select("doc_id", "text")
     lines = texts.mapInArrow(_line_keys, "doc_id bigint, line_no int, line_key bigint, halves array<bigint>")
     place = F.struct("doc_id", "line_no").cast(PLACE)
-    firsts = lines.groupBy("line_key").agg(F.min(place).alias("place"), F.min("halves").alias("halves")).checkpoint()
+    firsts = checkpointed(lines.groupBy("line_key").agg(F.min(place).alias("place"), F.min("halves").alias("halves")))
     near = near_lines(texts, firsts).withColumn("near", F.lit(True))
     known = firsts.select("line_key", "place").join(near, "line_key", "left")
-    gone = (lines.select("line_key", place.alias("own")).join(known, "line_key").where("near or own > place")
-            .groupBy(F.col("own.doc_id").alias("id")).agg(F.sort_array(F.collect_set("own.line_no")).alias("removed_lines")))
-    split = F.split("text", "\n")
-    kept = F.array_join(F.filter(split, lambda _, i: ~F.array_contains("removed_lines", i)), "\n")
-    return texts.join(gone, texts["doc_id"].eqNullSafe(gone["id"]), "left").select(
-        "doc_id", F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(kept).alias("text"),
-        F.coalesce(F.size(split), F.lit(0)).alias("n_lines"),
+    gone = lines.select("line_key", place.alias("own")).join(known, "line_key").where("near or own > place")
+    return gone.groupBy(F.col("own.doc_id").alias("id")).agg(
+        F.sort_array(F.collect_set("own.line_no")).alias("removed_lines"))
+
+
+def _without(text: Column, removed: Column) -> Column:
+    kept = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains(removed, i)), "\n")
+    return F.when(removed.isNull(), text).otherwise(kept)
+
+
+def dedup_lines(docs: DataFrame) -> DataFrame:
+    """The texts of ``docs`` without lines that repeat an earlier line, exactly or up to one word.
+
+    Blanks around words do not matter. Lines of fewer than ``MIN_WORDS``
+    words always stay. Returns ``doc_id``, ``text``, ``n_lines`` and
+    ``removed_lines``; a null text stays null. Rows that repeat a doc_id count
+    as one document.
+    """
+    gone = repeated_lines(docs)
+    rows = docs.select("doc_id", "text").join(gone, docs["doc_id"].eqNullSafe(gone["id"]), "left")
+    return rows.select(
+        "doc_id", _without(F.col("text"), F.col("removed_lines")).alias("text"),
+        F.when(F.col("text").isNull(), 0).otherwise(F.size(F.split("text", "\n"))).alias("n_lines"),
         F.coalesce("removed_lines", F.array().cast("array<int>")).alias("removed_lines"))
 
 
+def drop_repeated_lines(docs: DataFrame) -> DataFrame:
+    """``docs`` with all its columns, its texts as ``dedup_lines`` leaves them, less those left empty by it."""
+    gone = repeated_lines(docs)
+    rows = docs.join(gone, docs["doc_id"].eqNullSafe(gone["id"]), "left")
+    text = _without(docs["text"], gone["removed_lines"])
+    rows = rows.where(gone["removed_lines"].isNull() | (F.trim(text) != ""))
+    return rows.select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns])
+
+
 def document_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without its repeated lines."""
     return dedup_lines(spark.read.parquet(f"{sf_dir}/documents.parquet"))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from accesslens.llm.arrays import text_slices
 from accesslens.llm.components import component_ids
+from accesslens.session import checkpointed
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -128,7 +129,7 @@ def group_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int
     fingerprints are joined first, so a large group of copies is one node. A
     null doc_id counts only if no other document has the same fingerprint.
     """
-    prints = fingerprint(docs, words).checkpoint()
+    prints = checkpointed(fingerprint(docs, words))
     nodes = prints.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
     known = nodes.where("first_id is not null").selectExpr("first_id as doc_id", "bits")
     # A repeated doc_id may have several fingerprints; it links them.

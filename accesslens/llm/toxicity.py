@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from accesslens.llm.arrays import text_slices
 from accesslens.llm.sampling import bounded_sample, held_out
+from accesslens.session import checkpointed
 
 EXAMPLES_PER_LABEL = 5000
 TERMS = 512
@@ -155,7 +156,7 @@ def learn_examples(docs: DataFrame, labels: DataFrame, per_label: int = EXAMPLES
     totals = {r[0]: r[1] for r in known.groupBy("toxic").count().collect()}
     picked = bounded_sample(known, "toxic", "doc_id", per_label).dropDuplicates(["doc_id"])
     # per_label bounds the broadcast side.
-    examples = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").checkpoint()
+    examples = checkpointed(docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id"))
     sizes = {r[0]: r[1] for r in examples.groupBy("toxic").count().collect()}
     table = _choose_terms(examples, sizes)
     n, frequency = _document_frequencies(docs, table)
