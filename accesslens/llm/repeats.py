@@ -40,6 +40,11 @@ def _words(data: np.ndarray, order: str = "<") -> np.ndarray:
     return np.ndarray(max(len(data) - 7, 0), f"{order}u8", np.ascontiguousarray(data), strides=(1,))
 
 
+def _short(keys: np.ndarray) -> np.ndarray:
+    """Keys as they are shuffled to find the shared ones: 48 bits, as a chance match only costs a search."""
+    return keys >> np.uint64(16)
+
+
 def string_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Key, first and last place of each run of neighbouring strings filed under the same key.
 
@@ -152,17 +157,14 @@ def remove_repeats(docs: DataFrame, length: int = MIN_BYTES) -> DataFrame:
             found, starts, _ = string_runs(data, offsets, length)
             row = np.searchsorted(offsets, starts, "right") - 1
             yield pa.RecordBatch.from_arrays(
-                [pa.array(found.view(np.int64)), pa.array(rows["text_key"].to_numpy()[row]),
-                 pa.array((starts - offsets[row]).astype(np.int32))], ["key", "text_key", "start"])
+                [pa.array(_short(found).view(np.int64)), pa.array(rows["text_key"].to_numpy()[row])], ["key", "text_key"])
 
     def segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         earliest = (batch.filter(pc.invert(batch["later"])) for batch in batches)
         for rows, data, offsets in text_slices(earliest):
             found, starts, lasts = string_runs(data, offsets, length)
             row = np.searchsorted(offsets, starts, "right") - 1
-            lists = rows["starts"]
-            wanted = lists.flatten().to_numpy() + np.repeat(offsets[:-1], lists.value_lengths().to_numpy())
-            keep = np.isin(starts, wanted)
+            keep = np.isin(_short(found), rows["keys"].flatten().to_numpy().view(np.uint64))
             found, starts, lasts, row = found[keep], starts[keep], lasts[keep], row[keep]
             sizes = lasts + length - starts
             ends = np.append(0, np.cumsum(sizes))
@@ -210,14 +212,14 @@ def remove_repeats(docs: DataFrame, length: int = MIN_BYTES) -> DataFrame:
                 [rows["doc_id"], *(pa.array(x, k) for x, k in zip(zip(*out, strict=True), kinds, strict=True))],
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "removed"])
 
-    filed = texts.select("text_key", "text").mapInArrow(keys, "key bigint, text_key bigint, start int")
-    filed = filed.selectExpr("text_key", "start", "min(text_key) over (partition by key) as low",
+    filed = texts.select("text_key", "text").mapInArrow(keys, "key bigint, text_key bigint")
+    filed = filed.selectExpr("text_key", "key", "min(text_key) over (partition by key) as low",
                              "max(text_key) over (partition by key) as high")
-    shared = filed.where("low <> high").groupBy("text_key").agg(F.collect_set("start").alias("starts"))
+    shared = filed.where("low <> high").groupBy("text_key").agg(F.collect_set("key").alias("keys"))
     # Later copies of a text are dropped in the search, not by the join, so that
     # both joins read one shuffle of the texts.
     shared = texts.join(shared.join(firsts, "text_key"), "text_key")
-    spans = (shared.select("text_key", "owner", "starts", "text", (owner > F.col("owner")).alias("later"))
+    spans = (shared.select("text_key", "owner", "keys", "text", (owner > F.col("owner")).alias("later"))
              .mapInArrow(segments, "key bigint, owner bigint, text_key bigint, start int, segment binary")
              .repartition("key").sortWithinPartitions("key")
              .mapInArrow(search, "text_key bigint, first int, last int")
