@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -70,3 +72,8 @@ def referer_host(referer_col: Column) -> Column:
     host = F.regexp_extract(referer_col, r"^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)", 1)
     has_scheme = referer_col.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*://")
     return F.when(has_scheme, F.lower(host)).otherwise(referer_col)
+
+
+def day_start(day: dt.date) -> Column:
+    """00:00 UTC of a date, whatever the time zone of the driver's machine."""
+    return F.lit(day).cast("timestamp")

@@ -3,27 +3,30 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.functions import derive
 from accesslens.functions import parse as P
+from accesslens.operators import audit as A
 from accesslens.operators import files as file_ops
 from accesslens.operators import lines as line_ops
 from accesslens.operators import parse as parse_ops
 from accesslens.operators import quality
+from accesslens.plans.load import MissingLogFileError
+from accesslens.plans.tables import AuditTable
+from accesslens.session import stored, work_dir
 from accesslens.sources.tables import LogTables
 
+log = logging.getLogger(__name__)
+
 DEFAULT_DATE = dt.date(2026, 5, 12)
 RANGE_FIRST = dt.date(2026, 5, 1)
 RANGE_LAST = dt.date(2026, 5, 28)
 
 
-class MissingLogFileError(FileNotFoundError):
-    """No host has a rotated access-log file for a requested date."""
-
-
 def _listing(t: LogTables) -> DataFrame:
     return line_ops.access_log_listing(t.log_files)
 
@@ -94,8 +97,21 @@ def file_gate(t: LogTables, max_loss_pct: float = 0.1, plain_wins: bool = False)
 
 
 def parse_loss_gate(spark: SparkSession, tables_dir: str, max_loss_pct: float = 0.1) -> DataFrame:
-    """Per listed access-log file (both copies): raw and parsed lines and the 0.1% gate."""
-    return file_gate(LogTables.at(spark, tables_dir), max_loss_pct)
+    """Per listed access-log file (both copies): raw and parsed lines and the 0.1% gate.
+
+    Each file that fails gets a failed row in the audit trail, a copy of the
+    landing directory's ``load_runs``.
+    """
+    t, started = LogTables.at(spark, tables_dir), A.now_utc()
+    gate = stored(file_gate(t, max_loss_pct), "gate")
+    audit = AuditTable(spark, work_dir(spark, "gate-audit")).create()
+    audit.append_frame(t.load_runs)
+    rows = audit.new_log()
+    for g in gate.where(~F.col("passed")).orderBy("log_file").collect():
+        rows.record(g["log_date"], g["log_file"], A.STEP_DQ, A.FAILED, started, raw_lines=g["raw"],
+                    parsed_lines=g["parsed"], error=f"parse loss {g['loss_pct']:.3f}% > {max_loss_pct}%")
+    audit.append(rows)
+    return gate
 
 
 def parse_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,8 +124,8 @@ def _all_lines(t: LogTables) -> DataFrame:
 
 
 def quarantine_unparsed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Counted lines of every file whose timestamp does not parse, with the reason."""
-    return quality.quarantine(_all_lines(LogTables.at(spark, tables_dir)))
+    """Writes the counted lines whose timestamp does not parse, with the reason, to a table; returns it."""
+    return stored(quality.quarantine(_all_lines(LogTables.at(spark, tables_dir))), "quarantine")
 
 
 def parse_failure_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,17 +153,18 @@ def listed_records(t: LogTables, plain_wins: bool) -> DataFrame:
 def dedup_requests(spark: SparkSession, tables_dir: str, on_duplicate: str = "drop") -> DataFrame:
     """One request per (line_hash, ts) over every listed access-log file, both copies.
 
-    ``on_duplicate='fail'`` raises ValueError with the number of duplicates instead.
+    The number of removed duplicates is logged; ``on_duplicate='fail'`` raises
+    ValueError with it instead.
     """
     t = LogTables.at(spark, tables_dir)
     listing = _listing(t)
     lines = line_ops.lines_of_files(t.access_lines, listing).select(
         "log_file", "line_no", P.strip_cr(F.col("line")).alias("line"))
     records = parse_ops.parse_lines(lines)
-    if on_duplicate == "fail":
-        dups = parse_ops.duplicate_count(records)
-        if dups:
-            raise parse_ops.DuplicateRecordsError(f"{dups} duplicate records")
+    dups = parse_ops.duplicate_count(records)
+    if dups and on_duplicate == "fail":
+        raise parse_ops.DuplicateRecordsError(f"{dups} duplicate records")
+    log.info("removed %d duplicate records", dups)
     return parse_ops.dedup_requests(records)
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from accesslens.operators import marts
+from accesslens.plans.tables import MartTables
+from accesslens.session import work_dir
 from accesslens.sources.tables import LogTables
 
 
@@ -20,10 +22,14 @@ def error_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fct_requests_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly traffic over the whole request table."""
-    return marts.fct_requests_hourly(LogTables.at(spark, tables_dir).request_log)
+    """Replaces the hourly traffic mart from the whole request table and returns it."""
+    tables = MartTables(spark, work_dir(spark, "hourly-mart"))
+    tables.rebuild(LogTables.at(spark, tables_dir).request_log, (MartTables.HOURLY,))
+    return tables.read_hourly()
 
 
 def fct_errors_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily errors per query-free path and status, largest first."""
-    return marts.fct_errors_daily(LogTables.at(spark, tables_dir).request_log)
+    """Replaces the mart of daily errors per query-free path and status; returns it, largest first."""
+    tables = MartTables(spark, work_dir(spark, "errors-mart"))
+    tables.rebuild(LogTables.at(spark, tables_dir).request_log, (MartTables.ERRORS,))
+    return tables.read_errors()

@@ -9,6 +9,7 @@ wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +21,13 @@ from accesslens.operators import lines as line_ops
 from accesslens.operators import parse as parse_ops
 from accesslens.plans.load import LogLoader, file_lines, file_records, gate_files
 from accesslens.plans.tables import AuditTable, MartTables, create_log_tables, seed_table
-from accesslens.session import work_dir
+from accesslens.session import stored, work_dir
 from accesslens.sinks.parquet import write_dated
 from accesslens.sources.staged import read_staged
 from accesslens.sources.tables import LogTables
 
+log = logging.getLogger(__name__)
+
 STALE_FIRST = dt.date(2026, 5, 1)
 STALE_LAST = dt.date(2026, 5, 3)
 
@@ -59,12 +62,14 @@ def stage_all(spark: SparkSession, t: LogTables, staging_root: str, cfg: LoadCon
 def parse_log_file_to_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stages every listed access-log file as Parquet by file date and status.
 
-    Returns the staged records read back; the raw and parsed counts per file
-    are logged with the gate.
+    Returns the staged records read back and logs the raw and parsed lines of
+    each file.
     """
     t, cfg = LogTables.at(spark, tables_dir), LoadConfig()
     root = f"{work_dir(spark, 'staging')}/staging"
     stage_all(spark, t, root, cfg)
+    for g in gate_files(t.access_lines, _picked_files(t), cfg).select("log_file", "raw", "parsed").collect():
+        log.info("%s: %d raw lines, %d parsed", *g)
     return read_staged(spark, root)
 
 
@@ -77,10 +82,14 @@ def read_staged_parquet(spark: SparkSession, tables_dir: str,
     return read_staged(spark, root, day)
 
 
-def passing_files(t: LogTables, files: DataFrame, cfg: LoadConfig) -> DataFrame:
-    """The files of ``files`` that pass the parse-loss gate."""
-    gate = gate_files(t.access_lines, files, cfg)
-    return gate.where(F.col("passed")).select("log_file", "log_date")
+def passing_files(t: LogTables, files: DataFrame, cfg: LoadConfig, fitting: bool = False) -> DataFrame:
+    """The files of ``files`` that pass the parse-loss gate.
+
+    With ``fitting`` they must also have no record wider than the request
+    table allows, as for every load.
+    """
+    gate = gate_files(t.access_lines, files, cfg).where(F.col("passed"))
+    return stored((gate.where("ok") if fitting else gate).select("log_file", "log_date"), "passing")
 
 
 def archive_staged_day(spark: SparkSession, tables_dir: str,
@@ -95,13 +104,13 @@ def archive_staged_day(spark: SparkSession, tables_dir: str,
     files = _picked_files(t)
     if dates is not None:
         files = files.where(F.col("log_date").isin(dates))
+    started = A.now_utc()
     passing = passing_files(t, files, cfg)
     records = file_records(file_lines(t.access_lines, passing), cfg)
     base = cfg.archive_base()
     archived = [r["log_date"] for r in passing.select("log_date").distinct().collect()]
     write_dated(records, base, cfg, archived)
     audit = loader.audit.new_log()
-    started = A.now_utc()
     for r in passing.collect():
         audit.record(r["log_date"], r["log_file"], A.STEP_ARCHIVE, A.SUCCESS, started,
                      gcs_path=f"{base}/date={r['log_date'].isoformat()}/")
@@ -114,10 +123,10 @@ def archive_staged_day(spark: SparkSession, tables_dir: str,
                     .alias("archive_path"), "rows"))
 
 
-def new_file_records(t: LogTables, cfg: LoadConfig) -> DataFrame:
-    """De-duplicated request rows of every passing listed access-log file."""
+def new_file_records(t: LogTables, cfg: LoadConfig, fitting: bool = False) -> DataFrame:
+    """De-duplicated request rows of every passing listed access-log file (see ``passing_files``)."""
     listing = line_ops.access_log_listing(t.log_files).select("log_file", "log_date")
-    passing = passing_files(t, listing, cfg)
+    passing = passing_files(t, listing, cfg, fitting)
     lines = file_lines(t.access_lines, passing)
     return parse_ops.dedup_requests(parse_ops.parse_lines(lines, cfg.min_line_chars,
                                                           cfg.max_line_bytes))
@@ -129,11 +138,11 @@ def replace_day_in_request_table(spark: SparkSession, tables_dir: str,
     loader = _loader(spark, tables_dir, "replace-days")
     days = days or _days(STALE_FIRST, STALE_LAST)
     started = A.now_utc()
-    rows = loader.requests.replace_days(new_file_records(loader.tables, loader.cfg), days)
+    rows = loader.requests.replace_days(new_file_records(loader.tables, loader.cfg, fitting=True), days)
     audit = loader.audit.new_log()
     for d in days:
         audit.record(d, f"request_table/event_date={d.isoformat()}", A.STEP_LOAD, A.SUCCESS,
-                     started, mysql_rows=rows)
+                     started, mysql_rows=rows[d])
     loader.audit.append(audit)
     return loader.requests.read()
 
@@ -144,12 +153,13 @@ def rebuild_marts(spark: SparkSession, tables_dir: str,
     t = LogTables.at(spark, tables_dir)
     root = work_dir(spark, "marts")
     marts = MartTables(spark, f"{root}/marts")
+    started = A.now_utc()
     counts = marts.rebuild(t.request_log, names)
     audit = AuditTable(spark, f"{root}/load_runs").create()
     audit.append_frame(t.load_runs)
-    log = audit.new_log()
-    log.record(dt.date.today(), ",".join(names), A.STEP_MARTS, A.SUCCESS, A.now_utc())
-    audit.append(log)
+    rows = audit.new_log()
+    rows.record(dt.date.today(), ",".join(names), A.STEP_MARTS, A.SUCCESS, started)
+    audit.append(rows)
     return spark.createDataFrame(sorted(counts.items()), "mart string, rows bigint")
 
 
@@ -159,7 +169,7 @@ def refresh_marts_for_days(spark: SparkSession, tables_dir: str,
     loader = _loader(spark, tables_dir, "refresh-marts")
     days = days or _days(STALE_FIRST, STALE_LAST)
     loader.marts.rebuild(loader.requests.read())
-    loader.requests.replace_days(new_file_records(loader.tables, loader.cfg), days)
+    loader.requests.replace_days(new_file_records(loader.tables, loader.cfg, fitting=True), days)
     loader.marts.refresh_days(loader.requests.read(), days)
     return loader.marts.read_hourly()
 
@@ -217,18 +227,18 @@ def append_audit_rows(spark: SparkSession, tables_dir: str, day: dt.date = DEFAU
     audit = AuditTable(spark, f"{work_dir(spark, 'audit')}/load_runs").create()
     audit.append_frame(t.load_runs)
     files = line_ops.files_for_dates(line_ops.access_log_listing(t.log_files), day, day)
-    gate = gate_files(t.access_lines, files, cfg).collect()
-    log = audit.new_log()
     started = A.now_utc()
+    gate = gate_files(t.access_lines, files, cfg).collect()
+    rows = audit.new_log()
     for g in gate:
-        log.record(day, g["log_file"], A.STEP_PARSE, A.SUCCESS, started,
+        rows.record(day, g["log_file"], A.STEP_PARSE, A.SUCCESS, started,
                    raw_lines=g["raw"], parsed_lines=g["parsed"])
     for g in gate:
         if not g["passed"]:
-            log.record(day, g["log_file"], A.STEP_DQ, A.FAILED, started,
+            rows.record(day, g["log_file"], A.STEP_DQ, A.FAILED, started,
                        raw_lines=g["raw"], parsed_lines=g["parsed"],
                        error=f"parse loss {g['loss_pct']:.3f}% > {cfg.max_loss_pct}%")
-    return audit.append(log)
+    return audit.append(rows)
 
 
 def reconcile_loaded_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

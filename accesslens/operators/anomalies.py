@@ -14,17 +14,15 @@ Z_LIMIT = 3.0
 
 def hour_grid(spark, first: dt.date, last: dt.date) -> DataFrame:
     """Every UTC hour of the days [first, last] as ``hour_ts`` (one row per hour)."""
-    start = dt.datetime.combine(first, dt.time())
-    end = dt.datetime.combine(last, dt.time(23))
+    end = derive.day_start(last) + F.expr("INTERVAL 23 HOURS")
     return spark.range(1).select(F.explode(F.sequence(
-        F.lit(start), F.lit(end), F.expr("INTERVAL 1 HOUR"))).alias("hour_ts"))
+        derive.day_start(first), end, F.expr("INTERVAL 1 HOUR"))).alias("hour_ts"))
 
 
 def hourly_requests(requests: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """Requests per UTC hour of [first, last]; hours without requests count 0."""
-    start = dt.datetime.combine(first, dt.time())
-    end = dt.datetime.combine(last + dt.timedelta(days=1), dt.time())
-    counts = (requests.where((F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end)))
+    start, end = derive.day_start(first), derive.day_start(last + dt.timedelta(days=1))
+    counts = (requests.where((F.col("ts") >= start) & (F.col("ts") < end))
               .groupBy(F.date_trunc("hour", "ts").alias("hour_ts"))
               .agg(F.count(F.lit(1)).alias("requests")))
     return (hour_grid(requests.sparkSession, first, last)

@@ -95,5 +95,5 @@ class AuditLog:
 
 
 def now_utc() -> dt.datetime:
-    """The current UTC time as a naive datetime, as the session stores times."""
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    """The current time, marked as UTC so that no local time zone shifts it."""
+    return dt.datetime.now(dt.timezone.utc)

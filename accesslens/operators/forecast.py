@@ -32,18 +32,16 @@ def forecast_next_day(counts: DataFrame, last_day: dt.date, window_days: int = W
     Columns: host, hour_bucket, forecast, lower, upper, history_days.
     """
     first_day = last_day - dt.timedelta(days=window_days - 1)
-    start = dt.datetime.combine(first_day, dt.time())
-    end = dt.datetime.combine(last_day + dt.timedelta(days=1), dt.time())
-    recent = counts.where((F.col("hour_ts") >= F.lit(start)) & (F.col("hour_ts") < F.lit(end)))
-    hours = F.sequence(F.lit(start), F.lit(end - dt.timedelta(hours=1)), F.expr("INTERVAL 1 HOUR"))
+    start, end = derive.day_start(first_day), derive.day_start(last_day + dt.timedelta(days=1))
+    recent = counts.where((F.col("hour_ts") >= start) & (F.col("hour_ts") < end))
+    hours = F.sequence(start, end - F.expr("INTERVAL 1 HOUR"), F.expr("INTERVAL 1 HOUR"))
     grid = counts.select("host").distinct().select("host", F.explode(hours).alias("hour_ts"))
     filled = grid.join(recent, ["host", "hour_ts"], "left").fillna(0, ["requests"])
     stats = (filled.groupBy("host", F.hour("hour_ts").alias("hod"))
              .agg(F.avg("requests").alias("forecast"),
                   F.stddev_pop("requests").alias("_sd"),
                   F.lit(window_days).alias("history_days")))
-    target = dt.datetime.combine(last_day + dt.timedelta(days=1), dt.time())
-    hour_ts = F.lit(target) + F.make_dt_interval(hours=F.col("hod"))
+    hour_ts = end + F.make_dt_interval(hours=F.col("hod"))
     return stats.select(
         "host", derive.hour_bucket(hour_ts).alias("hour_bucket"), "forecast",
         F.greatest(F.lit(0.0), F.col("forecast") - F.lit(band_sigmas) * F.col("_sd")).alias("lower"),

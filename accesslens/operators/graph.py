@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accesslens.operators.joins import BROADCAST_MAX_ROWS
 from accesslens.session import checkpoint_root
 
 DAMPING = 0.85
@@ -24,7 +23,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
              tolerance: float = TOLERANCE, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
     """Scores of ``nodes`` (column node) over weighted ``edges`` (src, dst, weight).
 
-    Iterates until no score changes by more than ``tolerance``. Returns node,
+    Iterates until no score changes by more than ``tolerance`` and raises if
+    that takes more than ``max_iterations``. Returns node,
     rank_score and out_weight (the node's summed outgoing weight, 0 if none).
     """
     spark = nodes.sparkSession
@@ -43,12 +43,9 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
                           (F.col("out_weight") == 0).alias("dangling")).checkpoint())
     lost = ranks.agg(F.sum(F.when(F.col("dangling"), F.col("r")))).first()[0] or 0.0
     base = (1.0 - damping) / n
-    # The node count is known exactly, so the scores are broadcast to the
-    # edges when they fit the lookup bound; beyond it both sides are shuffled.
-    small = n <= BROADCAST_MAX_ROWS
     for _ in range(max_iterations):
         scores = ranks.select(F.col("node").alias("src"), "r")
-        flow = (shares.join(F.broadcast(scores) if small else scores, "src")
+        flow = (shares.join(scores, "src")
                 .groupBy(F.col("dst").alias("node"))
                 .agg(F.sum(F.col("r") * F.col("p")).alias("c")))
         spread = F.lit(base + damping * lost / n)
@@ -61,6 +58,6 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
         ranks = new.select("node", "r", "dangling")
         lost = stats["lost"] or 0.0
         if stats["change"] is None or stats["change"] <= tolerance:
-            break
-    return (nodes.join(ranks, "node")
-            .select("node", F.col("r").alias("rank_score"), "out_weight"))
+            return (nodes.join(ranks, "node")
+                    .select("node", F.col("r").alias("rank_score"), "out_weight"))
+    raise RuntimeError(f"the scores still change by {stats['change']} after {max_iterations} iterations")

@@ -1,33 +1,16 @@
-"""Joins against small lookup tables with a checked size.
-
-A lookup side is broadcast only after counting its rows; beyond the bound
-the join falls back to a shuffle join whose big side is spread over
-``salts`` sub-keys so that one hot key cannot land in a single task.
-"""
+"""Joins of log lines and records with lists of files."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Row bound up to which a lookup side is broadcast to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
+from accesslens.session import stored
 
 
-def join_lookup(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner",
-                salt_by: str | None = None, salts: int = 64,
-                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join ``big`` with a lookup table ``small`` on key columns ``on``.
+def join_lookup(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """Joins ``big`` with a usually small table on the key columns ``on``.
 
-    ``how`` is 'inner', 'left', 'left_semi' or 'left_anti' (big side kept).
-    ``salt_by`` names a column of ``big`` whose hash spreads one key's rows
-    over ``salts`` tasks in the fallback; it must be deterministic so that a
-    recomputed task sees the same salt.
+    The small side is computed once and stored, so its real size decides
+    between a broadcast and a shuffle, in which Spark splits a hot key's rows.
     """
-    if small.count() <= max_rows:
-        return big.join(F.broadcast(small), on=on, how=how)
-    if salt_by is None:
-        return big.join(small, on=on, how=how)
-    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(F.col(salt_by)), F.lit(salts)))
-    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted_big.join(salted_small, on=on + ["_salt"], how=how).drop("_salt")
+    return big.join(stored(small, "lookup"), on=on, how=how)

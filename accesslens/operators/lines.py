@@ -58,4 +58,4 @@ def files_for_dates(listing: DataFrame, first: dt.date, last: dt.date,
 def lines_of_files(lines: DataFrame, files: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """The lines of the given files, with the files' ``extra`` columns attached."""
     lookup = files.select("log_file", *(extra or []))
-    return join_lookup(lines, lookup, on=["log_file"], salt_by="line_no")
+    return join_lookup(lines, lookup, on=["log_file"])

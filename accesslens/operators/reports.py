@@ -110,9 +110,8 @@ def user_agent_share_daily(requests: DataFrame) -> DataFrame:
 
 def requests_in_day_window(requests: DataFrame, day: dt.date) -> DataFrame:
     """Rows with day 00:00 <= ts < day + 1 00:00 UTC (a half-open range)."""
-    start = dt.datetime.combine(day, dt.time())
-    end = start + dt.timedelta(days=1)
-    return requests.where((F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end)))
+    end = day + dt.timedelta(days=1)
+    return requests.where((F.col("ts") >= derive.day_start(day)) & (F.col("ts") < derive.day_start(end)))
 
 
 def sample_requests(requests: DataFrame, modulus: int = 100) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.config import LoadConfig
+from accesslens.functions import derive
 from accesslens.functions import parse as P
 from accesslens.operators import audit as A
 from accesslens.operators import lines as line_ops
@@ -35,10 +36,6 @@ class MissingLogFileError(FileNotFoundError):
     """No host has a rotated access-log file for a requested date."""
 
 
-class LossGateError(ValueError):
-    """A file lost more lines in parsing than the configured limit."""
-
-
 @dataclass
 class LoadResult:
     """What a load did: the gate per file, touched days, archive paths, audit rows."""
@@ -202,12 +199,27 @@ class LogLoader:
         With ``sources`` None the touched days are rebuilt from the archive,
         which holds the published records of every file loaded so far.
         """
-        cfg, audit = self.cfg, self.audit.new_log()
         result = LoadResult()
         if not file_rows:
             return result
-        started = A.now_utc()
+        audit, started = self.audit.new_log(), A.now_utc()
         dates = sorted({r["log_date"] for r in file_rows})
+        try:
+            self._load(files, dates, sources, result, audit)
+        except Exception as err:
+            for r in file_rows:
+                audit.record(r["log_date"], r["log_file"], A.STEP_LOAD, A.FAILED, started, error=str(err)[:1000])
+            raise
+        finally:
+            result.audit = self.audit.append(audit)
+            if not self.cfg.keep_staging:
+                self.remove_staging(dates)
+        return result
+
+    def _load(self, files: DataFrame, dates: list[dt.date], sources: DataFrame | None, result: LoadResult,
+              audit: A.AuditLog) -> None:
+        """The steps of a load; each writes its rows into ``audit`` as it ends."""
+        cfg, started = self.cfg, A.now_utc()
 
         # Gate every picked file in one narrow pass, then parse and stage them.
         if {"size_bytes", "modified_at"} <= set(files.columns):
@@ -233,21 +245,21 @@ class LogLoader:
         passing = [g for g in gate if g["passed"] and g["ok"]]
         result.failed_files = [g["log_file"] for g in gate if not (g["passed"] and g["ok"])]
         if not passing:
-            result.audit = self.audit.append(audit)
-            return result
+            return
         passing_df = self.spark.createDataFrame(
             [(g["log_file"], g["log_date"]) for g in passing], "log_file string, log_date date")
 
         published = join_lookup(
             read_staged(self.spark, self.staging_root, with_file=True)
             .where(F.col("date").isin(dates)),
-            passing_df.select("log_file"), on=["log_file"], how="left_semi", salt_by="line_hash")
+            passing_df.select("log_file"), on=["log_file"], how="left_semi")
 
         # Archive the published records of each date.
         base = cfg.archive_base()
         if base is not None:
             t0 = A.now_utc()
-            write_dated(published, base, cfg, sorted({g["log_date"] for g in passing}))
+            archived = sorted({g["log_date"] for g in passing})
+            write_dated(self.with_archived_files(published, files, archived), base, cfg, archived)
             for g in passing:
                 path = f"{base}/date={g['log_date'].isoformat()}/"
                 result.archive_paths[g["log_date"]] = path
@@ -257,11 +269,8 @@ class LogLoader:
         # Replace every touched day from the records of all passing source files.
         touched = sorted({d for g in passing for d in (g["days"] or [])})
         result.touched_days = touched
-        if not touched:
-            result.audit = self.audit.append(audit)
-            return result
         t0 = A.now_utc()
-        try:
+        if touched:
             if sources is None:
                 source_records = self.archived_records(touched)
             else:
@@ -272,17 +281,13 @@ class LogLoader:
                 dups = parse_ops.duplicate_count(source_records)
                 if dups:
                     raise parse_ops.DuplicateRecordsError(f"{dups} duplicate records")
-            result.loaded_rows = self.requests.replace_days(source_records, touched)
-        except (quality.ConformError, parse_ops.DuplicateRecordsError) as err:
-            for g in passing:
-                audit.record(g["log_date"], g["log_file"], A.STEP_LOAD, A.FAILED, t0,
-                             error=str(err))
-            self.audit.append(audit)
-            raise
+            result.loaded_rows = sum(self.requests.replace_days(source_records, touched).values())
         for g in passing:
             audit.record(g["log_date"], g["log_file"], A.STEP_LOAD, A.SUCCESS, t0,
                          mysql_rows=g["parsed"])
 
+        if not touched:
+            return
         # Rebuild the marts from the new table.
         t0 = A.now_utc()
         if self.marts.exists():
@@ -291,10 +296,20 @@ class LogLoader:
             result.marts = self.marts.rebuild(self.requests.read(), cfg.marts)
         for g in passing:
             audit.record(g["log_date"], g["log_file"], A.STEP_MARTS, A.SUCCESS, t0)
-        result.audit = self.audit.append(audit)
-        if not cfg.keep_staging:
-            self.remove_staging(dates)
-        return result
+
+    def with_archived_files(self, published: DataFrame, files: DataFrame, dates: list[dt.date]) -> DataFrame:
+        """``published`` and what the archive holds of other files of ``dates``.
+
+        A date's archive is written as a whole, while its hosts' files may come in
+        different loads. A file replaces its own earlier copy, plain or .gz.
+        """
+        base = self.cfg.archive_base()
+        if not _exists(self.spark, base):
+            return published
+        new = files.select(derive.file_base_name(F.col("log_file")).alias("base_name"))
+        old = (read_staged(self.spark, base, with_file=True).where(F.col("date").isin(dates))
+               .withColumn("base_name", derive.file_base_name(F.col("log_file"))))
+        return published.unionByName(join_lookup(old, new, ["base_name"], "left_anti").drop("base_name"))
 
     def other_records(self, sources: DataFrame, days: list[dt.date],
                       loaded: DataFrame) -> DataFrame:
@@ -308,11 +323,10 @@ class LogLoader:
         """
         cfg = self.cfg
         others = sources.join(loaded.select("log_file"), "log_file", "left_anti")
-        start = dt.datetime.combine(min(days), dt.time())
-        end = dt.datetime.combine(max(days) + dt.timedelta(days=1), dt.time())
+        start, end = derive.day_start(min(days)), derive.day_start(max(days) + dt.timedelta(days=1))
         useful = (self.file_index.stats(self.tables.access_lines, others, cfg)
                   .where(F.col("passed") & F.col("ok")
-                         & (F.col("first_ts") < F.lit(end)) & (F.col("last_ts") >= F.lit(start)))
+                         & (F.col("first_ts") < end) & (F.col("last_ts") >= start))
                   .select("log_file", "log_date"))
         records = parse_ops.parse_lines(file_lines(self.tables.access_lines, useful),
                                         cfg.min_line_chars, cfg.max_line_bytes)
@@ -324,10 +338,9 @@ class LogLoader:
         The time filter reaches the Parquet scan, so row groups of other days
         are skipped by their min/max statistics.
         """
-        start = dt.datetime.combine(min(days), dt.time())
-        end = dt.datetime.combine(max(days) + dt.timedelta(days=1), dt.time())
+        start, end = derive.day_start(min(days)), derive.day_start(max(days) + dt.timedelta(days=1))
         recs = (read_staged(self.spark, self.cfg.archive_base())
-                .where((F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end))))
+                .where((F.col("ts") >= start) & (F.col("ts") < end)))
         return parse_ops.as_requests(recs).where(F.col("event_date").isin(days))
 
     def remove_staging(self, dates: list[dt.date]) -> None:

@@ -98,11 +98,11 @@ class RequestTable(DayTable):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, REQUEST, "event_date")
 
-    def replace_days(self, records: DataFrame, days: list[dt.date]) -> int:
+    def replace_days(self, records: DataFrame, days: list[dt.date]) -> dict[dt.date, int]:
         """Replaces ``days`` with the de-duplicated ``records`` dated on them.
 
         The records are checked against the table's width and NOT NULL rules
-        first; on a violation nothing is removed. Returns the rows loaded.
+        first; on a violation nothing is removed. Returns the rows loaded per day.
         """
         cols = [f.name for f in self.schema.fields]
         new = records.where(F.col("event_date").isin(days)).select(*cols).distinct()
@@ -115,7 +115,7 @@ class RequestTable(DayTable):
                 f"{r['event_date']}: wide_ip={r['wide_ip']} wide_method={r['wide_method']} "
                 f"null_keys={r['null_keys']}" for r in bad))
         self.overwrite_days(staged, days, present={r["event_date"] for r in per_day})
-        return sum(r["rows"] for r in per_day)
+        return dict.fromkeys(days, 0) | {r["event_date"]: r["rows"] for r in per_day}
 
     def expire_before(self, cutoff: dt.date) -> list[dt.date]:
         """Removes every day before ``cutoff``; returns the removed days."""

@@ -38,6 +38,17 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, name: str = "table") -> DataFrame:
+    """``df`` written as Parquet to a new shared folder and read back.
+
+    Spark then knows its real size, so it broadcasts it in a join where that
+    is cheap and shuffles it where it is not.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one job's tables."""
     return f"{checkpoint_root(spark)}/accesslens/{name}-{uuid.uuid4().hex[:12]}"

@@ -44,8 +44,9 @@ def ingest_arriving_logs(spark: SparkSession, tables: LogTables, listing_path: s
         landed = line_ops.access_log_listing(batch)
         fresh = (landed.join(done.select("base_name"), "base_name", "left_anti")
                  .join(done.select("log_file"), "log_file", "left_anti"))
-        picked = line_ops.pick_copies(fresh).select("log_file", "base_name", "log_date")
-        rows = picked.collect()
+        picked = line_ops.pick_copies(fresh).select("log_file", "base_name", "log_date", "modified_at")
+        rows = picked.orderBy("modified_at", "log_file").collect()
+        picked = picked.drop("modified_at")
         if rows:
             files = spark.createDataFrame([(r["log_file"], r["log_date"]) for r in rows],
                                           "log_file string, log_date date")

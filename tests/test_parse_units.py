@@ -102,18 +102,12 @@ def test_rounding_is_half_up_in_decimal(spark):
     assert got == [14.38, 12.5, 66.67]
 
 
-def test_salted_fallback_equals_broadcast(spark):
-    big = spark.range(5000).select((F.col("id") % 7).cast("string").alias("k"),
-                                   F.col("id").alias("line_no"))
-    small = spark.createDataFrame([(str(i), i * 10) for i in range(5)], "k string, v long")
-    a = sorted(tuple(r) for r in join_lookup(big, small, ["k"], salt_by="line_no").collect())
-    b = sorted(tuple(r) for r in join_lookup(big, small, ["k"], salt_by="line_no",
-                                             max_rows=0, salts=8).collect())
-    assert a == b and len(a) == 5000 * 5 // 7 + 1
-    semi = join_lookup(big, small.select("k"), ["k"], how="left_semi", salt_by="line_no",
-                       max_rows=0).count()
-    assert semi == len(a)
-
+def test_lookup_joins_keep_the_big_side(spark):
+    big = spark.createDataFrame([("a", i) for i in range(50)] + [("b", 1), ("c", 2)], "k string, line_no int")
+    small = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    joined = join_lookup(big, small, ["k"])
+    assert joined.count() == 51 and set(joined.columns) == {"k", "line_no", "v"}
+    assert join_lookup(big, small.select("k"), ["k"], "left_anti").collect() == [("c", 2)]
 
 def test_path_template_and_referer_host(spark):
     from accesslens.functions.derive import path_template, referer_host
