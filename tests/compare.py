@@ -10,6 +10,8 @@ from collections import Counter
 
 import duckdb
 
+from tests.line_parser import line_fields
+
 TABLES = ("access_lines", "log_files", "request_log", "load_runs")
 
 
@@ -19,6 +21,8 @@ def duck_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     for name in TABLES:
         path = os.path.join(tables_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    if "line_fields" in sql:
+        con.register("line_fields", line_fields(tables_dir))
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
