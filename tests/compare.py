@@ -12,7 +12,7 @@ import duckdb
 
 from tests.line_parser import line_fields
 
-TABLES = ("access_lines", "log_files", "request_log", "load_runs")
+TABLES = ("access_lines", "log_files", "request_log", "load_runs", "timed_requests")
 
 
 def duck_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
