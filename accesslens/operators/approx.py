@@ -7,6 +7,8 @@ fixed whatever the group's size.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from accesslens.operators.marts import stage_requests
 DISTINCT_RSD = 0.01
 # Quantile summaries with rank error 1/accuracy of the group's size.
 QUANTILE_ACCURACY = 10_000
+# Counters of a frequent-items sketch; a count is off by about 3 / counters of all rows.
+TRACKED_CLIENTS = 10_000
 
 
 def approx_unique_clients_hourly(requests: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -49,16 +53,19 @@ def approx_bytes_percentiles_by_path(requests: DataFrame,
 
 
 def heavy_hitter_clients(requests: DataFrame, support: float = 0.01) -> DataFrame:
-    """Per UTC day: clients sending more than ``support`` of the day's requests.
+    """Per UTC day: the clients sending more than ``support`` of the day's requests.
 
-    Counts are combined inside each task before the shuffle, so a hot client
-    costs one row per task; the reported counts are exact, which is inside
-    any count-error bound.
+    Clients are counted in a frequent-items sketch of ``TRACKED_CLIENTS``
+    counters a day, however many clients there are; a count is off by less
+    than 0.1% of the day's requests. Clients slightly below ``support``, but
+    none below half of it, may be listed too.
     """
-    per_client = (requests.groupBy(derive.event_date(F.col("ts")).alias("log_date"), "remote_ip")
-                  .agg(F.count(F.lit(1)).alias("approx_requests")))
-    totals = per_client.groupBy("log_date").agg(F.sum("approx_requests").alias("_n"))
-    return (per_client.join(totals, "log_date")
-            .withColumn("share", F.col("approx_requests") / F.col("_n"))
-            .where(F.col("share") > support)
-            .select("log_date", "remote_ip", "approx_requests", "share"))
+    most = math.ceil(2 / support)
+    per_day = (requests.groupBy(derive.event_date(F.col("ts")).alias("log_date"))
+               .agg(F.count(F.lit(1)).alias("_n"),
+                    F.expr(f"approx_top_k(remote_ip, {most}, {TRACKED_CLIENTS})").alias("_top")))
+    return (per_day.select("log_date", "_n", F.explode("_top").alias("_client"))
+            .select("log_date", F.col("_client.item").alias("remote_ip"),
+                    F.col("_client.count").alias("approx_requests"),
+                    (F.col("_client.count") / F.col("_n")).alias("share"))
+            .where(F.col("share") > 0.75 * support))
