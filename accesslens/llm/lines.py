@@ -116,8 +116,10 @@ def near_lines(texts: DataFrame, firsts: DataFrame) -> DataFrame:
     halves = halves.selectExpr("line_key", "place", "min(line_key) over (partition by half) as low",
                                "max(line_key) over (partition by half) as high")
     chosen = checkpointed(halves.where("low <> high").select("line_key", "place").distinct())
-    lists = chosen.groupBy("place.doc_id").agg(F.collect_set("place.line_no").alias("lines"))
-    picked = texts.join(lists, "doc_id")
+    lists = (chosen.where("place.doc_id is not null").groupBy(F.col("place.doc_id").alias("id"))
+             .agg(F.collect_set("place.line_no").alias("lines")))
+    # Joined as the texts are to their removed lines, so that both joins read one shuffle of the texts.
+    picked = texts.join(lists, texts["doc_id"].eqNullSafe(lists["id"])).drop("id")
     variants = (picked.mapInArrow(_variants, "doc_id bigint, line_no int, variant bigint, dropped int")
                 .select(F.struct("doc_id", "line_no").alias("place"), "variant", "dropped"))
     # Lines that lack the same word differ in that word only. A whole line is one
