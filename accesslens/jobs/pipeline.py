@@ -25,6 +25,7 @@ from accesslens.session import stored, work_dir
 from accesslens.sinks.parquet import write_dated
 from accesslens.sources.staged import read_staged
 from accesslens.sources.tables import LogTables
+from accesslens.sources.text import TextLogs
 
 log = logging.getLogger(__name__)
 
@@ -37,11 +38,11 @@ def _days(first: dt.date, last: dt.date) -> list[dt.date]:
 
 
 def _loader(spark: SparkSession, tables_dir: str, name: str,
-            cfg: LoadConfig | None = None) -> LogLoader:
+            cfg: LoadConfig | None = None, logs: TextLogs | None = None) -> LogLoader:
     t = LogTables.at(spark, tables_dir)
     root = work_dir(spark, name)
     cfg = cfg or LoadConfig(archive_root=f"{root}/archive")
-    loader = LogLoader(spark, t, root, cfg)
+    loader = LogLoader(spark, logs or t, root, cfg)
     seed_table(loader.requests, t.request_log)
     loader.audit.append_frame(t.load_runs)
     return loader
@@ -221,6 +222,23 @@ def backfill_log_load(spark: SparkSession, tables_dir: str, first: dt.date = RAN
     return loader.requests.read()
 
 
+def load_text_logs(spark: SparkSession, logs: TextLogs, tables_dir: str, first: dt.date = RANGE_FIRST,
+                   last: dt.date = RANGE_LAST) -> DataFrame:
+    """Loads a directory's text log files of a range of dates; returns the request table afterwards."""
+    loader = _loader(spark, tables_dir, "text-load", logs=logs)
+    loader.load_dates(first, last, require_files=False)
+    return loader.requests.read()
+
+
+def restore_requests_from_archive(spark: SparkSession, archive: str, tables_dir: str, first: dt.date = RANGE_FIRST,
+                                  last: dt.date = RANGE_LAST) -> DataFrame:
+    """Rebuilds a range of request-table days from archived records alone; returns the table afterwards."""
+    loader = _loader(spark, tables_dir, "restore")
+    for day, rows in sorted(loader.restore_days(archive, _days(first, last)).items()):
+        log.info("%s: %d rows restored", day, rows)
+    return loader.requests.read()
+
+
 def append_audit_rows(spark: SparkSession, tables_dir: str, day: dt.date = DEFAULT_DATE) -> DataFrame:
     """Appends parse and failed-gate audit rows for a date's files; returns them."""
     t, cfg = LogTables.at(spark, tables_dir), LoadConfig()

@@ -17,11 +17,15 @@ def distinct_lines(access_lines: DataFrame) -> DataFrame:
 
     Other columns of ``access_lines`` are kept.
 
-    A re-delivered row repeats the whole row, so any copy is the line.
+    A re-delivered row repeats the whole row, so any copy is the line. Lines
+    without a ``line_no`` column come straight from their files, each once.
     """
-    return (access_lines
-            .dropDuplicates(["log_file", "line_no"])
-            .withColumn("line", strip_cr(F.col("line"))))
+    return once_per_line(access_lines).withColumn("line", strip_cr(F.col("line")))
+
+
+def once_per_line(lines: DataFrame) -> DataFrame:
+    """One row per (log_file, line_no); all rows where lines have no number."""
+    return lines.dropDuplicates(["log_file", "line_no"]) if "line_no" in lines.columns else lines
 
 
 def access_log_listing(log_files: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ from accesslens.plans.tables import AuditTable, MartTables, RequestTable, _exist
 from accesslens.sinks.parquet import write_dated
 from accesslens.sources.staged import read_staged
 from accesslens.sources.tables import LogTables
+from accesslens.sources.text import TextLogs
 
 log = logging.getLogger(__name__)
 
@@ -72,11 +73,10 @@ def gate_files(access_lines: DataFrame, files: DataFrame, cfg: LoadConfig) -> Da
     line = P.strip_cr(F.col("line"))
     counted = line.isNotNull() & (F.length(line) > cfg.min_line_chars)
     ts = F.when(counted, P.ts_utc(line, cfg.max_line_bytes))
-    facts = (picked.select(
-        "log_file", "line_no", counted.alias("counted"), ts.alias("ts"),
+    facts = line_ops.once_per_line(picked.select(
+        "log_file", *[c for c in picked.columns if c == "line_no"], counted.alias("counted"), ts.alias("ts"),
         (F.length(P.remote_ip(line)) > quality.MAX_IP_CHARS).alias("wide_ip"),
-        (F.length(P.method(line)) > quality.MAX_METHOD_CHARS).alias("wide_method"))
-        .dropDuplicates(["log_file", "line_no"]))
+        (F.length(P.method(line)) > quality.MAX_METHOD_CHARS).alias("wide_method")))
     parsed = F.col("ts").isNotNull()
     counts = (facts.groupBy("log_file")
               .agg(F.count_if("counted").alias("raw"), F.count_if(parsed).alias("parsed"),
@@ -121,7 +121,7 @@ class FileIndex:
             return self.spark.createDataFrame([], self.SCHEMA)
         return self.spark.read.schema(self.SCHEMA).parquet(self.path)
 
-    def stats(self, access_lines: DataFrame, files: DataFrame, cfg: LoadConfig) -> DataFrame:
+    def stats(self, tables: LogTables | TextLogs, files: DataFrame, cfg: LoadConfig) -> DataFrame:
         """Gate columns (as ``gate_files``) for ``files`` with log_file, log_date,
         size_bytes and modified_at; files missing from the index are measured
         and added first."""
@@ -131,7 +131,7 @@ class FileIndex:
             F.lit(cfg.max_line_bytes).cast("bigint").alias("max_bytes"))
         todo = versions.join(self.read().select(*self.KEYS), self.KEYS, "left_anti")
         if todo.limit(1).count():
-            fresh = gate_files(access_lines, todo.select("log_file", "log_date"), cfg)
+            fresh = gate_files(tables.lines_of(todo), todo.select("log_file", "log_date"), cfg)
             (todo.join(fresh.drop("log_date"), "log_file")
              .select(*[c.split()[0] for c in self.SCHEMA.split(", ")])
              .write.mode("append").parquet(self.path))
@@ -149,7 +149,7 @@ class LogLoader:
     staging area; the archive lives at ``cfg.archive_base()`` when set.
     """
 
-    def __init__(self, spark: SparkSession, tables: LogTables, root: str,
+    def __init__(self, spark: SparkSession, tables: LogTables | TextLogs, root: str,
                  cfg: LoadConfig = LoadConfig()):
         self.spark = spark
         self.tables = tables
@@ -223,11 +223,11 @@ class LogLoader:
 
         # Gate every picked file in one narrow pass, then parse and stage them.
         if {"size_bytes", "modified_at"} <= set(files.columns):
-            gate = self.file_index.stats(self.tables.access_lines, files, cfg).collect()
+            gate = self.file_index.stats(self.tables, files, cfg).collect()
         else:
-            gate = gate_files(self.tables.access_lines, files, cfg).collect()
+            gate = gate_files(self.tables.lines_of(files), files, cfg).collect()
         result.gate = gate
-        lines = file_lines(self.tables.access_lines, files)
+        lines = file_lines(self.tables.lines_of(files), files)
         write_dated(file_records(lines, cfg), self.staging_root, cfg, dates)
         for g in gate:
             audit.record(g["log_date"], g["log_file"], A.STEP_PARSE, A.SUCCESS, started,
@@ -324,25 +324,39 @@ class LogLoader:
         cfg = self.cfg
         others = sources.join(loaded.select("log_file"), "log_file", "left_anti")
         start, end = derive.day_start(min(days)), derive.day_start(max(days) + dt.timedelta(days=1))
-        useful = (self.file_index.stats(self.tables.access_lines, others, cfg)
+        useful = (self.file_index.stats(self.tables, others, cfg)
                   .where(F.col("passed") & F.col("ok")
                          & (F.col("first_ts") < end) & (F.col("last_ts") >= start))
                   .select("log_file", "log_date"))
-        records = parse_ops.parse_lines(file_lines(self.tables.access_lines, useful),
+        records = parse_ops.parse_lines(file_lines(self.tables.lines_of(useful), useful),
                                         cfg.min_line_chars, cfg.max_line_bytes)
         return parse_ops.as_requests(records).where(F.col("event_date").isin(days))
 
-    def archived_records(self, days: list[dt.date]) -> DataFrame:
+    def archived_records(self, days: list[dt.date], archive: str | None = None) -> DataFrame:
         """Request rows dated on ``days`` from the archive of published files.
 
         The time filter reaches the Parquet scan, so row groups of other days
         are skipped by their min/max statistics.
         """
         start, end = derive.day_start(min(days)), derive.day_start(max(days) + dt.timedelta(days=1))
-        recs = (read_staged(self.spark, self.cfg.archive_base())
+        recs = (read_staged(self.spark, archive or self.cfg.archive_base())
                 .where((F.col("ts") >= start) & (F.col("ts") < end)))
         return parse_ops.as_requests(recs).where(F.col("event_date").isin(days))
 
+    def restore_days(self, archive: str, days: list[dt.date]) -> dict[dt.date, int]:
+        """Replaces ``days`` with the records that the tree at ``archive`` holds of them; rows per day.
+
+        Records that break the request table's rules are written to
+        ``<root>/set_aside`` and the others restored. Both marts are rebuilt.
+        """
+        records = self.archived_records(days, archive)
+        fits = F.coalesce((F.length("remote_ip") <= quality.MAX_IP_CHARS) & F.col("line_hash").isNotNull()
+                          & (F.coalesce(F.length("method"), F.lit(0)) <= quality.MAX_METHOD_CHARS), F.lit(False))
+        records.where(~fits).write.mode("overwrite").parquet(f"{self.root}/set_aside")
+        rows = self.requests.replace_days(records.where(fits), days)
+        self.marts.rebuild(self.requests.read(), self.cfg.marts)
+        return rows
+
     def remove_staging(self, dates: list[dt.date]) -> None:
         """Deletes this loader's own staging directories of ``dates``."""
         jvm = self.spark.sparkContext._jvm

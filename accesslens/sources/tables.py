@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from accesslens.session import use_utc
 
@@ -38,6 +39,11 @@ class LogTables:
     def access_lines(self) -> DataFrame:
         return self.read("access_lines")
 
+    def lines_of(self, files: DataFrame) -> DataFrame:
+        """The lines of ``files`` (log_file); the names reach the scan, which skips other files' row groups."""
+        names = [r["log_file"] for r in files.select("log_file").distinct().collect()]
+        return self.access_lines.where(F.col("log_file").isin(names))
+
     @property
     def log_files(self) -> DataFrame:
         return self.read("log_files")

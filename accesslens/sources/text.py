@@ -9,13 +9,18 @@ tasks by the shuffles that follow (de-duplication, staging).
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.functions import derive
 from accesslens.functions.parse import line_hash, strip_cr
 from accesslens.operators.lines import access_log_listing, files_for_dates
+from accesslens.session import use_utc
+
+FILE_PATTERN = "access.log-YYYYMMDD"
+BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def _relative(path_col, root: str):
@@ -50,7 +55,7 @@ def read_text_logs(spark: SparkSession, root: str, paths: list[str] | None = Non
     One trailing CR is removed; plain and .gz files give the same lines.
     """
     src = paths if paths else [f"{root.rstrip('/')}/*/*"]
-    df = spark.read.text(src)
+    df = spark.read.text(src, lineSep="\n")
     return df.select(_relative(F.col("_metadata.file_path"), root).alias("log_file"),
                      strip_cr(F.col("value")).alias("line"))
 
@@ -69,6 +74,71 @@ def read_dated_logs(spark: SparkSession, root: str, first: dt.date, last: dt.dat
     return lines.select("log_file", derive.file_date(F.col("log_file")).alias("log_date"), "line")
 
 
+@dataclass(frozen=True)
+class TextLogs:
+    """A directory of text log files that a load reads like the landing tables.
+
+    ``pattern`` is the name of a day's file in any host's folder, with YYYY,
+    MM and DD for its date; a '.gz' may follow. Other names are ignored. In
+    listings and audit rows a file is called ``<host>/access.log-YYYYMMDD``
+    (plus '.gz'), whatever the pattern.
+    """
+
+    spark: SparkSession
+    root: str
+    pattern: str = FILE_PATTERN
+
+    def __post_init__(self):
+        use_utc(self.spark)
+        if any(self.pattern.count(part) != 1 for part in ("YYYY", "MM", "DD")):
+            raise ValueError(f"a file name pattern has YYYY, MM and DD once each, not {self.pattern!r}")
+
+    def _log_file(self, path: Column) -> Column:
+        """The listed name of the file at ``path``; NULL if its name does not match."""
+        name, groups = _quote(self.pattern), sorted(("YYYY", "MM", "DD"), key=self.pattern.index)
+        for part in groups:
+            name = name.replace(part, rf"(\d{{{len(part)}}})")
+        year, month, day = (groups.index(part) + 2 for part in ("YYYY", "MM", "DD"))
+        regex, local = rf"^(.+)/{name}(\.gz)?$", _relative(path, self.root)
+        listed = f"$1/access.log-${year}${month}${day}$5"
+        return F.when(local.rlike(regex), F.regexp_replace(local, regex, listed))
+
+    def listing_of(self, files: DataFrame) -> DataFrame:
+        """Found files (path, length, modificationTime) as a landing listing, with their ``path``."""
+        log_file = self._log_file(F.col("path"))
+        return (files.select(log_file.alias("log_file"), F.substring_index(log_file, "/", 1).alias("host"),
+                             F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at"), "path")
+                .where(F.col("log_file").isNotNull()))
+
+    @property
+    def log_files(self) -> DataFrame:
+        found = (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                 .load(self.root))
+        listed = self.listing_of(found.select("path", "length", "modificationTime"))
+        # A scan passes over empty files, which are listed all the same.
+        names = self.spark.createDataFrame([(p,) for p in found.inputFiles()], "path string")
+        empty = self.listing_of(names.withColumns({"length": F.lit(0).cast("long"),
+                                                   "modificationTime": F.timestamp_seconds(F.lit(0))}))
+        return listed.unionByName(empty.join(listed.select("log_file"), "log_file", "left_anti"))
+
+    def arriving(self, max_files_per_trigger: int | None = None) -> DataFrame:
+        """The listing as a stream that names each file once, however late it lands."""
+        reader = (self.spark.readStream.format("binaryFile").schema(BINARY_FILES)
+                  .option("recursiveFileLookup", "true").option("maxFileAge", "36500d"))
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        return self.listing_of(reader.load(self.root))
+
+    def lines_of(self, files: DataFrame) -> DataFrame:
+        """The lines (log_file, line) of ``files`` (log_file), as delivered; only these files are opened."""
+        wanted = self.log_files.where("size_bytes > 0").join(files.select("log_file"), "log_file", "left_semi")
+        paths = [r["path"] for r in wanted.select("path").collect()]
+        if not paths:
+            return self.spark.createDataFrame([], "log_file string, line string")
+        lines = self.spark.read.text(paths, lineSep="\n")
+        return lines.select(self._log_file(F.col("_metadata.file_path")).alias("log_file"), F.col("value").alias("line"))
+
+
 def compare_copies(lines: DataFrame) -> DataFrame:
     """Per base file name with both a plain and a .gz copy: whether their lines agree.
 

@@ -19,15 +19,29 @@ from accesslens.plans.load import LogLoader
 from accesslens.plans.tables import _exists
 from accesslens.schemas import LOG_FILES
 from accesslens.sources.tables import LogTables
+from accesslens.sources.text import TextLogs
 from accesslens.streaming.sources import read_parquet_stream, run_available
 
 LOADED_SCHEMA = "log_file string, base_name string, log_date date, batch bigint"
 
 
+def ingest_text_logs(spark: SparkSession, logs: TextLogs, root: str, cfg: LoadConfig,
+                     loader: LogLoader | None = None, max_files_per_trigger: int | None = None) -> LogLoader:
+    """Loads the text log files that landed in a directory since the last run; files land complete."""
+    return ingest_listing(spark, logs, logs.arriving(max_files_per_trigger), root, cfg, loader)
+
+
 def ingest_arriving_logs(spark: SparkSession, tables: LogTables, listing_path: str, root: str,
                          cfg: LoadConfig, loader: LogLoader | None = None,
                          max_files_per_trigger: int | None = None) -> LogLoader:
     """Runs the ingest stream over everything landed so far; returns the loader."""
+    stream = read_parquet_stream(spark, listing_path, LOG_FILES, max_files_per_trigger)
+    return ingest_listing(spark, tables, stream, root, cfg, loader)
+
+
+def ingest_listing(spark: SparkSession, tables: LogTables | TextLogs, stream: DataFrame, root: str,
+                   cfg: LoadConfig, loader: LogLoader | None = None) -> LogLoader:
+    """Loads the files that a stream of landing listings names; returns the loader."""
     root = root.rstrip("/")
     cfg = cfg if cfg.archive_root else LoadConfig(**{**cfg.__dict__,
                                                      "archive_root": f"{root}/archive"})
@@ -55,7 +69,6 @@ def ingest_arriving_logs(spark: SparkSession, tables: LogTables, listing_path: s
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch").parquet(loaded_path))
 
-    stream = read_parquet_stream(spark, listing_path, LOG_FILES, max_files_per_trigger)
     q = (stream.writeStream.foreachBatch(load_batch)
          .option("checkpointLocation", f"{root}/_checkpoints/ingest")
          .trigger(availableNow=True).start())
