@@ -92,26 +92,32 @@ def repeated_strings(data: np.ndarray, starts: np.ndarray, owners: np.ndarray, l
 def _removed_spans(owners: np.ndarray, data: np.ndarray, offsets: np.ndarray,
                    length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Segment, start and end of the spans to remove from segments that share a key."""
-    # Equal segments need no search: all but the first are removed whole.
+    # Of equal segments one of the smallest owner is searched. Those of larger
+    # owners are removed whole, and the others lose what the searched one loses.
     same = hash_spans(data, offsets[:-1], offsets[1:])
     order = np.lexsort((owners, same))
     new = np.append(True, same[order][1:] != same[order][:-1])
     heads = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
     whole = order[owners[heads] < owners[order]]
-    left = order[new]
+    begin = np.flatnonzero(new)
+    left = order[begin]
+    equal = np.add.reduceat((owners[heads] == owners[order]).astype(np.int64), begin)
     # The starts of the strings of the other segments.
     sizes = np.diff(offsets)[left] - length + 1
     base = np.cumsum(sizes) - sizes
-    segment = np.repeat(left, sizes)
-    inner = np.arange(len(segment)) - np.repeat(base, sizes)
-    hit = repeated_strings(data, offsets[segment] + inner, owners[segment], length)
-    segment, inner = segment[hit], inner[hit]
-    cut = np.ones(len(segment), bool)
-    cut[1:] = (segment[1:] != segment[:-1]) | (inner[1:] != inner[:-1] + 1)
+    group = np.repeat(np.arange(len(left)), sizes)
+    inner = np.arange(len(group)) - np.repeat(base, sizes)
+    hit = repeated_strings(data, offsets[left[group]] + inner, owners[left[group]], length)
+    group, inner = group[hit], inner[hit]
+    cut = np.ones(len(group), bool)
+    cut[1:] = (group[1:] != group[:-1]) | (inner[1:] != inner[:-1] + 1)
     first = np.flatnonzero(cut)
-    last = np.append(first[1:], len(segment)) - 1 if len(first) else first
-    return (np.concatenate([whole, segment[first]]), np.concatenate([np.zeros(len(whole), np.int64), inner[first]]),
-            np.concatenate([np.diff(offsets)[whole], inner[last] + length]))
+    last = np.append(first[1:], len(group)) - 1 if len(first) else first
+    times = equal[group[first]]
+    span = np.repeat(np.arange(len(first)), times)
+    segment = order[begin[group[first]][span] + np.arange(len(span)) - np.repeat(np.cumsum(times) - times, times)]
+    return (np.concatenate([whole, segment]), np.concatenate([np.zeros(len(whole), np.int64), inner[first][span]]),
+            np.concatenate([np.diff(offsets)[whole], inner[last][span] + length]))
 
 
 def _groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:

@@ -75,6 +75,11 @@ def test_spanning_links_connect_like_all_pairs():
 
 
 def test_repeated_passages_equal_brute_force(docs, rows, empty):
+    # A paragraph that stands many times in one document and partly in an earlier one.
+    part, rest = "".join(f"part{i:02}" for i in range(10)), "".join(f"rest{i:04}" for i in range(5))
+    more = [(900, part, None), (901, (part + rest) * 8, None), (902, rest + part + (part + rest) * 3, None)]
+    docs = docs.select("doc_id", "text").union(docs.sparkSession.createDataFrame([r[:2] for r in more], "doc_id bigint, text string"))
+    rows = rows + more
     first: dict[bytes, int] = {}
     for i, text, _ in rows:
         for at in range(len((text or "").encode()) - 49):
