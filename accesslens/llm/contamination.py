@@ -1,16 +1,15 @@
 """Benchmark passages inside documents.
 
-A window as long as a benchmark item slides over every text. The window's
-SimHash is looked up in a multi-index: fingerprints within the radius agree
-in one of four blocks up to a quarter of the radius, and the index lists
-every item under all block values that close to its own. Candidates are then
-compared by the exact weighted similarity of their five-word shingles.
-Windows without a single shingle of any item cannot match and are skipped.
+A window as long as a benchmark item slides over every text, and the weighted
+similarity of their five-word shingles says whether the item is there. The
+shingles that a text shares with the benchmark name the items that could
+reach the similarity. For each of these, every shared shingle adds its weight
+to the windows that it lies in, so all windows are compared exactly in one
+pass. Texts without a single shingle of any item are skipped.
 """
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -23,26 +22,25 @@ from accesslens.llm.arrays import SpanHash, filter_rows, hash_spans, text_slices
 
 SHINGLE = 5
 SIMILARITY = 0.8
-RADIUS = 15
-BLOCKS = 4
+_ROUNDING = 1e-9
 ITEMS_PER_PASS = 2000  # bounds the index that is sent to the executors
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 _INSIDE = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
 
 class Items(NamedTuple):
-    """An index over the shingles and fingerprints of some benchmark items."""
+    """An index over the shingles of some benchmark items."""
 
     ids: list
     sizes: np.ndarray          # shingles of each item
+    totals: np.ndarray         # their weight
     shingles: np.ndarray       # distinct shingles of all items, sorted
     weights: np.ndarray        # of each shingle; one that many items share weighs less
     counts: list[np.ndarray]   # item -> its count of each shingle that it has
     members: list[np.ndarray]  # item -> the places of those shingles
-    lengths: list[np.ndarray]  # shingle -> sizes of the items that have it
-    prints: np.ndarray
-    cells: np.ndarray          # block and value -> start of its candidates
-    candidates: np.ndarray
+    starts: np.ndarray         # shingle -> start of its holders
+    holders: np.ndarray        # the items that have each shingle
+    times: np.ndarray          # and how often
 
 
 def _shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -56,14 +54,6 @@ def _shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return spans.of(at, at + SHINGLE), text[at]
 
 
-def _bits(hashes: np.ndarray) -> np.ndarray:
-    return np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-
-
-def _pack(bits: np.ndarray) -> np.ndarray:
-    return np.packbits(bits, axis=1, bitorder="little").view(np.uint64).ravel()
-
-
 def index_items(ids: list, texts: list[str]) -> Items:
     """Indexes benchmark items; those of fewer than five words are left out."""
     (_, data, offsets), = text_slices([pa.RecordBatch.from_pydict({"text": pa.array(texts, pa.string())})], max_bytes=1 << 62)
@@ -71,60 +61,58 @@ def index_items(ids: list, texts: list[str]) -> Items:
     shingles, place = np.unique(hashes, return_inverse=True)
     known, sizes = np.unique(text, return_counts=True)
     ends = np.cumsum(sizes)
-    members, counts, prints = [], [], []
+    members, counts = [], []
     for end, size in zip(ends.tolist(), sizes.tolist(), strict=True):
         member, count = np.unique(place[end - size:end], return_counts=True)
         members.append(member)
         counts.append(count)
-        prints.append(2 * _bits(hashes[end - size:end]).sum(0, np.int64) > size)
     owner = np.repeat(np.arange(len(known)), [len(m) for m in members])
     flat = np.concatenate([*members, np.zeros(0, np.int64)]).astype(np.int64)
+    times = np.concatenate([*counts, np.zeros(0, np.int64)]).astype(np.int64)
     by_shingle = np.argsort(flat, kind="stable")
     holders = np.bincount(flat, minlength=len(shingles))
-    lengths = [np.unique(x) for x in np.split(sizes[owner[by_shingle]], np.cumsum(holders)[:-1])] if len(flat) else []
-    packed = _pack(np.array(prints, bool)) if prints else np.zeros(0, np.uint64)
-    width = 64 // BLOCKS
-    flips = np.array([sum(1 << b for b in chosen) for n in range(RADIUS // BLOCKS + 1)
-                      for chosen in itertools.combinations(range(width), n)])
-    blocks = [(packed >> np.uint64(width * b)).astype(np.int64) & ((1 << width) - 1) for b in range(BLOCKS)]
-    cells = np.concatenate([((x[:, None] ^ flips) + (b << width)).ravel() for b, x in enumerate(blocks)])
-    order = np.argsort(cells, kind="stable")
-    candidates = np.tile(np.repeat(np.arange(len(packed)), len(flips)), BLOCKS)[order]
-    bounds = np.concatenate([[0], np.cumsum(np.bincount(cells, minlength=BLOCKS << width))])
-    return Items([ids[i] for i in known], sizes, shingles, np.log1p(len(known) / np.maximum(holders, 1)), counts, members,
-                 lengths, packed, bounds, candidates)
+    weights = np.log1p(len(known) / np.maximum(holders, 1))
+    totals = np.bincount(owner, times * weights[flat], len(known))
+    return Items([ids[i] for i in known], sizes, totals, shingles, weights, counts, members,
+                 np.concatenate([[0], np.cumsum(holders)]), owner[by_shingle], times[by_shingle])
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The range and the place in it of every element of some ranges."""
+    which = np.repeat(np.arange(len(starts)), sizes)
+    return which, np.arange(len(which)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
 
 def _matches(hashes: np.ndarray, items: Items) -> dict[int, tuple[float, int]]:
     """Item -> best similarity and first word of its windows, for the shingles of one text."""
-    place = np.searchsorted(items.shingles, hashes)
-    place = np.where(items.shingles[np.minimum(place, len(items.shingles) - 1)] == hashes, place, -1)
-    windows = {(max(at - size + 1 + i, 0), size) for at in np.flatnonzero(place >= 0).tolist()
-               for size in items.lengths[place[at]].tolist() for i in range(size)}
-    if not windows:
-        return {}
-    first, size = np.array(sorted(windows)).T
-    last = np.minimum(first + size, len(hashes))
-    sums = np.concatenate([np.zeros((1, 64), np.int32), np.cumsum(_bits(hashes), 0, np.int32)])
-    prints = _pack(2 * (sums[last] - sums[first]) > (last - first)[:, None])
+    place = np.minimum(np.searchsorted(items.shingles, hashes), len(items.shingles) - 1)
+    at = np.flatnonzero(items.shingles[place] == hashes)
+    at = at[np.argsort(place[at], kind="stable")]
+    place = place[at]
+    # No window shares more with an item than the whole text does.
+    known, own = np.unique(place, return_counts=True)
+    which, inner = _ranges(items.starts[known], items.starts[known + 1] - items.starts[known])
+    entry = items.starts[known][which] + inner
+    shared = np.bincount(items.holders[entry], np.minimum(own[which], items.times[entry]) * items.weights[known][which],
+                         len(items.sizes))
     found: dict[int, tuple[float, int]] = {}
-    width = 64 // BLOCKS
-    pairs = []
-    for b in range(BLOCKS):
-        cell = ((prints >> np.uint64(width * b)).astype(np.int64) & ((1 << width) - 1)) + (b << width)
-        n = items.cells[cell + 1] - items.cells[cell]
-        window = np.repeat(np.arange(len(cell)), n)
-        inner = np.arange(len(window)) - np.repeat(np.cumsum(n) - n, n)
-        pairs.append(np.stack([window, items.candidates[items.cells[cell][window] + inner]], 1))
-    window, item = np.unique(np.concatenate(pairs), axis=0).T
-    near = (np.bitwise_count(prints[window] ^ items.prints[item]) <= RADIUS) & (items.sizes[item] == size[window])
-    for w, i in zip(window[near].tolist(), item[near].tolist(), strict=True):
-        inside = place[first[w]:last[w]]
-        own = np.bincount(inside[inside >= 0], minlength=len(items.shingles))[items.members[i]]
-        weight = items.weights[items.members[i]]
-        similarity = float((np.minimum(own, items.counts[i]) * weight).sum() / (items.counts[i] * weight).sum())
-        if similarity >= SIMILARITY and similarity > found.get(i, (0.0, 0))[0]:
-            found[i] = (similarity, int(first[w]))
+    for i in np.flatnonzero(shared >= (SIMILARITY - _ROUNDING) * items.totals).tolist():
+        member, count, size = items.members[i], items.counts[i], int(items.sizes[i])
+        weight, begin = items.weights[member], np.searchsorted(place, member)
+        which, inner = _ranges(begin, np.searchsorted(place, member, "right") - begin)
+        last = at[begin[which] + inner]
+        # A shingle counts for the windows that begin from ``first`` to ``last``:
+        # those that hold it, and not already as many equal ones as the item has.
+        first = np.maximum(last - size + 1, 0)
+        more = np.flatnonzero(inner >= count[which])
+        first[more] = np.maximum(first[more], last[more - count[which[more]]] + 1)
+        begins, turn = np.unique(np.concatenate([first, last + 1]), return_inverse=True)
+        sums = np.cumsum(np.bincount(turn, np.concatenate([weight[which], -weight[which]])))
+        best = int(begins[np.argmax(sums >= sums.max() - _ROUNDING)])
+        inside = np.bincount(which[(last >= best) & (last < best + size)], minlength=len(member))
+        similarity = float((np.minimum(inside, count) * weight).sum() / (count * weight).sum())
+        if similarity >= SIMILARITY:
+            found[i] = (similarity, best)
     return found
 
 

@@ -6,9 +6,12 @@ All texts are made up for the tests, licence notices, insults and near copies in
 from __future__ import annotations
 
 import hashlib
+import itertools
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -126,6 +129,35 @@ def test_benchmark_items_are_found(spark, docs, rows, empty):
     assert contamination.find_contamination(docs, bench.limit(0)).count() == 0
 
 
+def test_edited_benchmark_items_equal_brute_force(spark):
+    rng = random.Random(4)
+    opening = [f"open{i}" for i in range(8)]
+    items = [opening * (i % 2) + [f"w{rng.randint(0, 60 if i % 5 else 3)}" for _ in range(40)] for i in range(40)]
+    texts = []
+    for item in items * 4:
+        words = list(item)
+        for at in rng.sample(range(len(words)), rng.randint(0, 2)):
+            words[at] = "edited"
+        texts.append(["before"] * rng.randint(0, 9) + words + ["after"] * rng.randint(0, 9))
+
+    def runs(words: list[str]) -> list[str]:
+        return [" ".join(words[i:i + 5]) for i in range(len(words) - 4)]
+
+    counts = [Counter(runs(item)) for item in items]
+    weight = {x: math.log1p(len(items) / sum(x in c for c in counts)) for c in counts for x in c}
+    expected = {}
+    for (d, text), (i, count) in itertools.product(enumerate(map(runs, texts)), enumerate(counts)):
+        size = sum(count.values())
+        best = max(sum(weight[x] * n for x, n in (Counter(text[at:at + size]) & count).items()) for at in range(len(text)))
+        if best >= 0.8 * sum(weight[x] * n for x, n in count.items()):
+            expected[d, i] = best / sum(weight[x] * n for x, n in count.items())
+    made = spark.createDataFrame([(d, " ".join(text)) for d, text in enumerate(texts)], "doc_id bigint, text string")
+    bench = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id): r.similarity for r in contamination.find_contamination(made, bench).collect()}
+    assert sum(similarity < 0.85 for similarity in expected.values()) > 10
+    assert len(found) == len(expected) and found == pytest.approx(expected)
+
+
 def test_languages_are_told_apart(docs, rows, empty):
     found = {r.doc_id: r for r in language.identify(docs, language.profiles_of(docs)).collect()}
     long = [(i, lang) for i, text, lang in rows[:80]]
