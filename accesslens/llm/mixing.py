@@ -17,6 +17,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from accesslens.llm.arrays import hash_spans, text_slices, words_of
 from accesslens.llm.sampling import bounded_sample, held_out
@@ -93,15 +94,20 @@ def learn_domains(docs: DataFrame, labels: DataFrame, per_domain: int = EXAMPLES
     return names[:len(weights)], weights
 
 
+def _posteriors(data: np.ndarray, offsets: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number of words of each text and how likely it belongs to each domain."""
+    words, features = text_features(data, offsets)
+    scores = features @ weights[:, :-1].T + weights[:, -1]
+    odds = np.exp(scores - scores.max(1, keepdims=True))
+    return words, odds / odds.sum(1, keepdims=True)
+
+
 def memberships(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     """``doc_id``, ``n_tokens`` (words) and ``shares`` (the domain posteriors) of every row of ``docs``."""
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_slices(batches):
-            words, features = text_features(data, offsets)
-            scores = features @ weights[:, :-1].T + weights[:, -1]
-            odds = np.exp(scores - scores.max(1, keepdims=True))
-            shares = odds / odds.sum(1, keepdims=True)
+            words, shares = _posteriors(data, offsets, weights)
             yield pa.RecordBatch.from_arrays(
                 [rows["doc_id"], pa.array(words, pa.int64()),
                  pa.FixedSizeListArray.from_arrays(pa.array(shares.ravel()), shares.shape[1]).cast(pa.list_(pa.float64()))],
@@ -111,7 +117,12 @@ def memberships(docs: DataFrame, weights: np.ndarray) -> DataFrame:
 
 
 def fit_rates(members: DataFrame, targets: np.ndarray) -> DataFrame:
-    """Adds ``rate`` to ``members`` (doc_id, n_tokens, shares).
+    """Adds ``rate`` to ``members`` (doc_id, n_tokens, shares), as ``fit_moves`` finds it."""
+    return fit_moves(members, targets)[0]
+
+
+def fit_moves(members: DataFrame, targets: np.ndarray) -> tuple[DataFrame, list[np.ndarray]]:
+    """``members`` (doc_id, n_tokens, shares) with their ``rate``, and the moves that lead to it from one.
 
     The expected tokens of domain k are the sum of rate x n_tokens x
     shares[k]; they are fitted to ``targets[k]`` of all tokens. Each step sums
@@ -126,17 +137,19 @@ def fit_rates(members: DataFrame, targets: np.ndarray) -> DataFrame:
     first = members.agg(F.sum(tokens), *[F.sum(tokens * a * b) for a in share for b in share]).first()
     total = first[0] or 0.0
     state = members.withColumn("rate", F.lit(1.0))
+    moves: list[np.ndarray] = []
     if not total:
-        return state
+        return state, moves
     overlap = np.linalg.pinv(np.array(first[1:]).reshape(k, k) / total, rcond=1e-9)
     before = None
     for step in range(MAX_STEPS):
         mass = np.array(state.agg(*[F.sum(tokens * F.col("rate") * s) for s in share]).first()) / total
         misfit = mass - targets
         if np.abs(misfit).max() < TOLERANCE or before is not None and np.abs(mass - before).max() < TOLERANCE / 10:
-            return state
+            return state, moves
         before = mass
         move = overlap @ misfit
+        moves.append(move)
         state = state.withColumn("rate", F.greatest(F.lit(0.0), F.col("rate") - sum(float(m) * s for m, s in zip(move, share, strict=True))))
         if step % 8 == 7:
             state = checkpointed(state)
@@ -160,6 +173,32 @@ def mix_domains(docs: DataFrame, labels: DataFrame, targets: dict[str, float]) -
     return fitted.select("doc_id", "n_tokens", domains.alias("domains"), "rate")
 
 
+def add_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float]) -> DataFrame:
+    """``docs`` with all its rows and columns, and ``n_tokens`` and ``rate`` as ``mix_domains`` finds them.
+
+    A rate depends on nothing but the text and the moves of the fit, so it is
+    found in place: ids may be null or stand more than once.
+    """
+    docs = docs.drop("n_tokens", "rate")
+    names, weights = learn_domains(docs, labels)
+    wanted, moves = np.array([targets.get(name, 0.0) for name in names]), []
+    if wanted.sum():
+        moves = fit_moves(checkpointed(memberships(docs, weights)), wanted / wanted.sum())[1]
+    else:
+        weights = np.zeros((1, FEATURES + 1))
+
+    def rated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in text_slices(batches):
+            words, shares = _posteriors(data, offsets, weights)
+            rate = np.ones(len(rows))
+            for move in moves:
+                rate = np.maximum(rate - shares @ move, 0.0)
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(words, pa.int64()), pa.array(rate, pa.float64())],
+                                             [*rows.schema.names, "n_tokens", "rate"])
+
+    return docs.mapInArrow(rated, StructType([*docs.schema, StructField("n_tokens", LongType()), StructField("rate", DoubleType())]))
+
+
 def quality_domains(labels: DataFrame) -> DataFrame:
     """The domain of each labelled document: ``good`` or ``poor`` quality."""
     return labels.select("doc_id", F.when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "poor").alias("domain"))

@@ -38,8 +38,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def target_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Adds each document's sampling rate for the target mix of good and poor text."""
     labels = mixing.quality_domains(spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    rates = mixing.mix_domains(docs, labels, mixing.TARGETS).select("doc_id", "n_tokens", "rate")
-    return docs.drop("n_tokens", "rate").join(rates, "doc_id")
+    return mixing.add_rates(docs, labels, mixing.TARGETS)
 
 
 STAGES = [

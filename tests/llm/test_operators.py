@@ -18,6 +18,7 @@ import pytest
 import tokenizers
 import xxhash
 
+import corpus_pipeline
 from accesslens.llm import (contamination, edit_fingerprints, language, licenses, lines, mixing, repeats, simhash, tokens,
                             toxicity)
 
@@ -218,3 +219,20 @@ def test_rates_meet_the_targets(spark):
     total = sum(r.n_tokens for r in fitted)
     assert sum(r.rate * r.n_tokens * r.shares[0] for r in fitted) / total == pytest.approx(0.8, abs=1e-5)
     assert min(r.rate for r in fitted) >= 0
+
+
+def test_the_mix_keeps_rows_with_null_and_repeated_ids(spark, tmp_path):
+    rng = random.Random(2)
+    texts = [_prose(rng, "xx", 40) if i % 2 else "buy | now !!! " * rng.randint(5, 20) for i in range(120)]
+    ids = [None, None, 7, 7, 7, *range(100, 215)]
+    docs = spark.createDataFrame([(d, t, "own", "own") for d, t in zip(ids, texts, strict=True)],
+                                 "doc_id bigint, text string, rate string, source string")
+    labels = spark.createDataFrame([(i, (i - 100 + 5) % 2) for i in range(100, 215)], "doc_id bigint, quality int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    mixed = corpus_pipeline.target_mix(spark, docs, str(tmp_path))
+    assert mixed.columns == ["doc_id", "text", "source", "n_tokens", "rate"]
+    found = mixed.collect()
+    assert Counter((r.doc_id, r.text) for r in found) == Counter(zip(ids, texts, strict=True))
+    rates = mixing.mix_domains(docs, mixing.quality_domains(labels), mixing.TARGETS).where("doc_id >= 100").collect()
+    rate = {r.doc_id: (r.n_tokens, r.rate) for r in found}
+    assert all(rate[r.doc_id] == (r.n_tokens, pytest.approx(r.rate, abs=1e-6)) for r in rates)
