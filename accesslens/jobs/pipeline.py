@@ -19,16 +19,21 @@ from accesslens.jobs.lines import RANGE_FIRST, RANGE_LAST, DEFAULT_DATE
 from accesslens.operators import audit as A
 from accesslens.operators import lines as line_ops
 from accesslens.operators import parse as parse_ops
+from accesslens.operators.quality import ConformError
 from accesslens.plans.load import LogLoader, file_lines, file_records, gate_files
-from accesslens.plans.tables import AuditTable, MartTables, create_log_tables, seed_table
+from accesslens.plans.archive import relayout_by_hour
+from accesslens.plans.privacy import erase_clients, mask_clients_before
+from accesslens.plans.tables import (AuditTable, MartTables, create_log_tables, create_managed_requests, drop_days_before,
+                                     seed_table)
 from accesslens.session import stored, work_dir
 from accesslens.sinks.parquet import write_dated
-from accesslens.sources.staged import read_staged
+from accesslens.sources.staged import read_by_hour, read_staged
 from accesslens.sources.tables import LogTables
 from accesslens.sources.text import TextLogs
 
 log = logging.getLogger(__name__)
 
+DAILY_LOAD_DATE = dt.date(2026, 5, 6)
 STALE_FIRST = dt.date(2026, 5, 1)
 STALE_LAST = dt.date(2026, 5, 3)
 
@@ -83,14 +88,9 @@ def read_staged_parquet(spark: SparkSession, tables_dir: str,
     return read_staged(spark, root, day)
 
 
-def passing_files(t: LogTables, files: DataFrame, cfg: LoadConfig, fitting: bool = False) -> DataFrame:
-    """The files of ``files`` that pass the parse-loss gate.
-
-    With ``fitting`` they must also have no record wider than the request
-    table allows, as for every load.
-    """
-    gate = gate_files(t.access_lines, files, cfg).where(F.col("passed"))
-    return stored((gate.where("ok") if fitting else gate).select("log_file", "log_date"), "passing")
+def passing_files(t: LogTables, files: DataFrame, cfg: LoadConfig) -> DataFrame:
+    """The files of ``files`` that pass the parse-loss gate."""
+    return stored(gate_files(t.access_lines, files, cfg).where("passed").select("log_file", "log_date"), "passing")
 
 
 def archive_staged_day(spark: SparkSession, tables_dir: str,
@@ -124,28 +124,39 @@ def archive_staged_day(spark: SparkSession, tables_dir: str,
                     .alias("archive_path"), "rows"))
 
 
-def new_file_records(t: LogTables, cfg: LoadConfig, fitting: bool = False) -> DataFrame:
-    """De-duplicated request rows of every passing listed access-log file (see ``passing_files``)."""
+def new_file_records(t: LogTables, cfg: LoadConfig) -> DataFrame:
+    """De-duplicated request rows of every passing listed access-log file."""
     listing = line_ops.access_log_listing(t.log_files).select("log_file", "log_date")
-    passing = passing_files(t, listing, cfg, fitting)
+    passing = passing_files(t, listing, cfg)
     lines = file_lines(t.access_lines, passing)
     return parse_ops.dedup_requests(parse_ops.parse_lines(lines, cfg.min_line_chars,
                                                           cfg.max_line_bytes))
 
 
-def replace_day_in_request_table(spark: SparkSession, tables_dir: str,
-                                 days: list[dt.date] | None = None) -> DataFrame:
-    """Replaces the given days of the request table with records of the current files."""
-    loader = _loader(spark, tables_dir, "replace-days")
-    days = days or _days(STALE_FIRST, STALE_LAST)
+def _replace_from_files(loader: LogLoader, days: list[dt.date]) -> LogLoader:
+    """Replaces ``days`` with the records of all passing files, or none of them if a record breaks the table's rules."""
     started = A.now_utc()
-    rows = loader.requests.replace_days(new_file_records(loader.tables, loader.cfg, fitting=True), days)
     audit = loader.audit.new_log()
-    for d in days:
-        audit.record(d, f"request_table/event_date={d.isoformat()}", A.STEP_LOAD, A.SUCCESS,
-                     started, mysql_rows=rows[d])
+    try:
+        rows = loader.requests.replace_days(new_file_records(loader.tables, loader.cfg), days)
+        outcome = {d: {"status": A.SUCCESS, "mysql_rows": rows[d]} for d in days}
+    except ConformError as err:
+        outcome = {d: {"status": A.FAILED, "error": str(err)[:1000]} for d in days}
+    for d, result in outcome.items():
+        audit.record(d, f"request_table/event_date={d.isoformat()}", A.STEP_LOAD, started_at=started, **result)
     loader.audit.append(audit)
-    return loader.requests.read()
+    return loader
+
+
+def replace_day_in_request_table(spark: SparkSession, tables_dir: str,
+                                 days: list[dt.date] | None = None) -> DataFrame:
+    """Replaces the given days of the request table with records of the current files.
+
+    If one of these records breaks the table's rules, the table stays as it is
+    and the audit trail says why.
+    """
+    loader = _loader(spark, tables_dir, "replace-days")
+    return _replace_from_files(loader, days or _days(STALE_FIRST, STALE_LAST)).requests.read()
 
 
 def rebuild_marts(spark: SparkSession, tables_dir: str,
@@ -170,7 +181,7 @@ def refresh_marts_for_days(spark: SparkSession, tables_dir: str,
     loader = _loader(spark, tables_dir, "refresh-marts")
     days = days or _days(STALE_FIRST, STALE_LAST)
     loader.marts.rebuild(loader.requests.read())
-    loader.requests.replace_days(new_file_records(loader.tables, loader.cfg, fitting=True), days)
+    _replace_from_files(loader, days)
     loader.marts.refresh_days(loader.requests.read(), days)
     return loader.marts.read_hourly()
 
@@ -200,14 +211,34 @@ def create_log_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def expire_old_partitions(spark: SparkSession, tables_dir: str,
                           cutoff: dt.date = dt.date(2026, 4, 24)) -> DataFrame:
     """Drops request-table days before the cutoff; row counts of the remaining days."""
-    loader = _loader(spark, tables_dir, "expire")
-    loader.requests.expire_before(cutoff)
-    loader.requests.expire_before(cutoff)
-    return (loader.requests.read().groupBy("event_date")
-            .agg(F.count(F.lit(1)).alias("rows")))
+    table = create_managed_requests(LogTables.at(spark, tables_dir).request_log, work_dir(spark, "expire"))
+    for day in drop_days_before(spark, table, cutoff):
+        log.info("%s: dropped", day)
+    return spark.table(table).groupBy("event_date").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def mask_old_client_addresses(spark: SparkSession, tables_dir: str, cutoff: dt.date = dt.date(2026, 4, 24),
+                              key: str | None = None) -> DataFrame:
+    """Masks the clients' addresses on all days before the cutoff; returns the request table afterwards."""
+    loader = _loader(spark, tables_dir, "mask")
+    mask_clients_before(loader.requests, cutoff, key)
+    return loader.requests.read()
+
+
+def erase_client_history(spark: SparkSession, clients: DataFrame, archive: str, tables_dir: str) -> DataFrame:
+    """Erases the clients' records from the request table, the marts and the archive; what each day lost and kept."""
+    loader = _loader(spark, tables_dir, "erase")
+    loader.marts.rebuild(loader.requests.read())
+    return erase_clients(spark, clients, loader.requests, loader.marts, archive, loader.cfg)
+
+
+def relayout_archive_by_hour(spark: SparkSession, archive: str) -> DataFrame:
+    """Rewrites the archive to one file per date and hour; returns its records with both."""
+    relayout_by_hour(spark, archive)
+    return read_by_hour(spark, archive)
 
 
-def daily_log_load(spark: SparkSession, tables_dir: str, day: dt.date = DEFAULT_DATE) -> DataFrame:
+def daily_log_load(spark: SparkSession, tables_dir: str, day: dt.date = DAILY_LOAD_DATE) -> DataFrame:
     """Loads one day's files from all hosts; returns the request table afterwards."""
     loader = _loader(spark, tables_dir, "daily-load")
     loader.load_dates(day, day, require_files=True)

@@ -462,7 +462,7 @@ FROM recs WHERE event_date IN (SELECT event_date FROM touched)
 
 
 BACKFILL_SQL = _load_of_dates("2026-05-01", "2026-05-28")
-DAILY_LOAD_SQL = _load_of_dates("2026-05-12", "2026-05-12")
+DAILY_LOAD_SQL = _load_of_dates("2026-05-06", "2026-05-06")
 
 # De-duplicated records of every listed access-log file passing the 0.1% gate.
 _PASSING_RECORDS = f"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.functions import derive
@@ -31,11 +31,15 @@ def path_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def path_graph_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PageRank of query-free paths over the visit transition graph."""
+    def page(path: Column) -> Column:
+        """The path in a struct, as a missing path is a page too, and structs of NULL are equal."""
+        return F.struct(path.alias("path"))
+
     requests = _requests(spark, tables_dir)
-    nodes = requests.select(derive.path_clean(F.col("path")).alias("node"))
+    nodes = requests.select(page(derive.path_clean(F.col("path"))).alias("node"))
     edges = (sessions.path_transitions(requests)
-             .select(F.col("from_path").alias("src"), F.col("to_path").alias("dst"),
+             .select(page(F.col("from_path")).alias("src"), page(F.col("to_path")).alias("dst"),
                      F.col("transitions").alias("weight")))
     ranked = graph.pagerank(nodes, edges)
-    return ranked.select(F.col("node").alias("path_clean"), "rank_score",
+    return ranked.select(F.col("node.path").alias("path_clean"), "rank_score",
                          F.col("out_weight").cast("bigint").alias("out_weight"))

@@ -9,6 +9,7 @@ day as well, which lets a refresh rewrite only the days that changed.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -117,12 +118,6 @@ class RequestTable(DayTable):
         self.overwrite_days(staged, days, present={r["event_date"] for r in per_day})
         return dict.fromkeys(days, 0) | {r["event_date"]: r["rows"] for r in per_day}
 
-    def expire_before(self, cutoff: dt.date) -> list[dt.date]:
-        """Removes every day before ``cutoff``; returns the removed days."""
-        old = [d for d in self.days() if d < cutoff]
-        self.overwrite_days(self.spark.createDataFrame([], self.schema), old)
-        return old
-
 
 def hourly_with_day(requests: DataFrame) -> DataFrame:
     """The hourly mart rows with their UTC date as ``hour_date``."""
@@ -259,6 +254,30 @@ def register_tables(spark: SparkSession, database: str, location: str, requests:
               f"USING parquet LOCATION '{audit.path}'")
 
 
+def create_managed_requests(rows: DataFrame, location: str) -> str:
+    """A request table that the session catalog manages, filled with ``rows``; returns its name.
+
+    Its files belong to the catalog, which removes those of a dropped day.
+    """
+    spark = rows.sparkSession
+    prefer_micros(spark)
+    database = f"accesslens_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{location}'")
+    (request_rows(rows).hint("rebalance", "event_date").write.option("compression", "zstd")
+     .partitionBy("event_date").saveAsTable(f"{database}.requests"))
+    return f"{database}.requests"
+
+
+def drop_days_before(spark: SparkSession, table: str, cutoff: dt.date) -> list[dt.date]:
+    """Drops the partitions of a managed table with an event_date before ``cutoff``; returns these days."""
+    names = [r[0].removeprefix("event_date=") for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
+    old = sorted(d for d in names if d < cutoff.isoformat())
+    if old:
+        partitions = ", ".join(f"PARTITION (event_date = DATE '{d}')" for d in old)
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {partitions}")
+    return [dt.date.fromisoformat(d) for d in old]
+
+
 def seed_table(table: DayTable, rows: DataFrame) -> None:
     """Fills a new table from existing rows (such as an earlier load's request table)."""
     table.replace_all(rows.select(*[f.name for f in table.schema.fields]), count=False)

@@ -26,3 +26,8 @@ CASES = [
 def test_job_matches_sql(spark, request, which, job, statement):
     tables_dir = request.getfixturevalue(which)
     assert_same_rows(job(spark, tables_dir), tables_dir, statement)
+
+
+def test_daily_load_changes_the_table(spark, sf001):
+    loaded, before = pipeline.daily_log_load(spark, sf001), spark.read.parquet(f"{sf001}/request_log.parquet")
+    assert loaded.count() > before.count()

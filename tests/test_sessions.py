@@ -49,11 +49,13 @@ def brute_pagerank(nodes, edges, d=0.85, tol=1e-12):
     raise AssertionError("no convergence")
 
 
-def test_path_graph_rank_matches_power_iteration(spark, sf0001):
+@pytest.mark.parametrize("which", ["sf0001", "odd_dir"])
+def test_path_graph_rank_matches_power_iteration(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
     got = {r["path_clean"]: (r["rank_score"], r["out_weight"])
-           for r in sessions.path_graph_rank(spark, sf0001).collect()}
-    _, node_rows = duck_rows(sf0001, "SELECT DISTINCT split_part(path, '?', 1) FROM request_log")
-    _, edge_rows = duck_rows(sf0001, sql.TRANSITIONS_SQL)
+           for r in sessions.path_graph_rank(spark, tables_dir).collect()}
+    _, node_rows = duck_rows(tables_dir, "SELECT DISTINCT split_part(path, '?', 1) FROM request_log")
+    _, edge_rows = duck_rows(tables_dir, sql.TRANSITIONS_SQL)
     want, out, idx = brute_pagerank([r[0] for r in node_rows], [(a, b, w) for a, b, w, _ in edge_rows])
     assert set(got) == set(want)
     for k, v in want.items():
