@@ -72,6 +72,22 @@ def test_stream_restart_in_pieces(spark, sf001, tmp_path, job, statement):
     assert_same_rows(again, sf001, statement)
 
 
+def test_late_record_merges_two_open_visits_after_a_restart(spark, tmp_path):
+    # Made-up requests of one client: two visits 50 minutes apart, then one in between.
+    folder, root = str(tmp_path / "lines"), str(tmp_path / "job")
+
+    def land(number: int, *times: str) -> list[tuple]:
+        rows = [("web/access.log-20260501", number * 10 + i,
+                 f'192.0.2.1 - - [01/May/2026:{t} +0000] "GET /p{i}?q HTTP/1.1" 200 5 "-" "test"') for i, t in enumerate(times)]
+        spark.createDataFrame(rows, "log_file string, line_no bigint, line string").coalesce(1).write.mode("append").parquet(folder)
+        visits = records.stream_client_sessions(spark, folder, root).orderBy("session_start").collect()
+        return [(f"{v.session_start:%H:%M}", f"{v.session_end:%H:%M}", v.requests, v.total_bytes, v.distinct_paths) for v in visits]
+
+    assert land(1, "10:05:00", "10:55:00") == [("10:05", "10:05", 1, 5, 1), ("10:55", "10:55", 1, 5, 1)]
+    assert land(2, "10:30:00") == [("10:05", "10:55", 3, 15, 2)]
+    assert land(3, "11:20:00", "12:00:00") == [("10:05", "11:20", 4, 20, 2), ("12:00", "12:00", 1, 5, 1)]
+
+
 def test_ingest_equals_backfill(spark, sf001):
     assert_same_rows(streams.ingest_arriving_logs(spark, sf001), sf001, sql.INGEST_SQL)
 
