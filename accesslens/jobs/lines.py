@@ -14,7 +14,7 @@ from accesslens.operators import audit as A
 from accesslens.operators import files as file_ops
 from accesslens.operators import lines as line_ops
 from accesslens.operators import parse as parse_ops
-from accesslens.operators import quality
+from accesslens.operators import levels, quality
 from accesslens.plans.load import MissingLogFileError
 from accesslens.plans.tables import AuditTable
 from accesslens.session import stored, work_dir
@@ -284,3 +284,10 @@ def request_latency_by_path(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.max("seconds").alias("max_seconds"), q.alias("_q"))
             .select("log_date", "path_clean", "n", "mean_seconds", F.col("_q")[0].alias("p50"),
                     F.col("_q")[1].alias("p95"), F.col("_q")[2].alias("p99"), "max_seconds"))
+
+
+def host_traffic_level_shifts(spark: SparkSession, tables_dir: str, first: dt.date = RANGE_FIRST,
+                              weeks: int = 4) -> DataFrame:
+    """The periods in which each host's traffic kept one level."""
+    host = F.substring_index("log_file", "/", 1).alias("host")
+    return levels.level_shifts(parse_access_lines(spark, tables_dir).select(host, "line_hash", "ts"), first, weeks)

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from accesslens.operators import reports
+from accesslens.operators import probing, reports
 from accesslens.sources.tables import LogTables
 
 
@@ -93,3 +93,8 @@ def new_clients_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 def client_retention_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly cohorts of clients and their activity in later weeks."""
     return reports.client_retention_weekly(_requests(spark, tables_dir))
+
+
+def clients_probing_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of clients that ask for the same missing paths, as one scanner does from many addresses."""
+    return probing.clients_probing_together(_requests(spark, tables_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.functions import derive
-from accesslens.operators import graph, sessions
+from accesslens.operators import graph, sequences, sessions
 from accesslens.sources.tables import LogTables
 
 
@@ -43,3 +43,11 @@ def path_graph_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     ranked = graph.pagerank(nodes, edges)
     return ranked.select(F.col("node.path").alias("path_clean"), "rank_score",
                          F.col("out_weight").cast("bigint").alias("out_weight"))
+
+
+def frequent_page_sequences(spark: SparkSession, tables_dir: str, min_share: float = sequences.MIN_SHARE) -> DataFrame:
+    """Sequences of pages that at least ``min_share`` of all visits have in common."""
+    requests = _requests(spark, tables_dir)
+    _, local = sessions.day_local_sessions(requests)
+    visits = sessions.stitch(local).select("remote_ip", "sid").distinct().count()
+    return sequences.frequent_sequences(requests, visits, min_share)

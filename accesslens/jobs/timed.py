@@ -44,6 +44,20 @@ FROM counted
 """
 
 
+SLOW_BEFORE_ERRORS_SQL = """
+WITH requests AS (SELECT DISTINCT request_id, host, ts, path, status, response_ms FROM timed_requests),
+errors AS (SELECT * FROM requests WHERE status BETWEEN 500 AND 599),
+earlier AS (
+  SELECT e.request_id, max(struct_pack(ts := s.ts, id := s.request_id)) AS last
+  FROM errors e JOIN requests s ON s.host = e.host AND s.response_ms >= 1000
+   AND (s.ts < e.ts OR s.ts = e.ts AND s.request_id < e.request_id)
+  GROUP BY e.request_id)
+SELECT e.request_id, e.host, e.ts, e.path, s.request_id AS slow_request_id, s.ts AS slow_ts, s.path AS slow_path,
+       s.response_ms AS slow_ms, (epoch_us(e.ts) - epoch_us(s.ts)) // 1000000 AS seconds_since
+FROM errors e LEFT JOIN earlier USING (request_id) LEFT JOIN requests s ON s.request_id = earlier.last.id
+"""
+
+
 def host_slowdown_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Periods in which one host answers far more slowly than its peers."""
     return timed.slowdown_incidents(LogTables.at(spark, tables_dir).read("timed_requests"))
@@ -52,3 +66,8 @@ def host_slowdown_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def client_sessions_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visits per host, and how often they end after a slow and after a fast answer."""
     return timed.visit_ends_by_host(LogTables.at(spark, tables_dir).read("timed_requests"))
+
+
+def slow_answers_before_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The last slow answer before each server error of a host, to see whether slowness announces failures."""
+    return timed.slow_answers_before_errors(LogTables.at(spark, tables_dir).read("timed_requests"))

@@ -71,3 +71,28 @@ def visit_ends_by_host(timed: DataFrame, gap_seconds: int = GAP_SECONDS, slow_ms
     return per_host.select(
         "*", F.try_divide("slow_exits", "slow_answers").alias("slow_exit_rate"),
         F.try_divide("fast_exits", "fast_answers").alias("fast_exit_rate"))
+
+
+def slow_answers_before_errors(timed: DataFrame, slow_ms: int = SLOW_MS) -> DataFrame:
+    """For each server error, the slow answer that came last before it on the same host.
+
+    Only errors and slow answers are shuffled. They are searched within each
+    host's minute; where a minute holds no earlier slow answer, the last one of
+    the host's earlier minutes is taken, so a busy host is spread over many tasks.
+    """
+    is_error, is_slow = F.coalesce(F.col("status").between(500, 599), F.lit(False)), F.col("response_ms") >= slow_ms
+    rows = (timed.where(is_error | is_slow)
+            .select("request_id", "host", "ts", "path", "status", "response_ms").dropDuplicates(["request_id"])
+            .withColumn("minute", F.date_trunc("minute", "ts"))
+            .withColumn("slow", F.when(is_slow, F.struct("ts", "request_id", "path", "response_ms"))))
+    minute = Window.partitionBy("host", "minute").orderBy("ts", "request_id").rowsBetween(Window.unboundedPreceding, -1)
+    host = Window.partitionBy("host").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (rows.groupBy("host", "minute").agg(F.max("slow").alias("slow"))
+               .select("host", "minute", F.max("slow").over(host).alias("earlier")))
+    errors = rows.withColumn("last", F.max("slow").over(minute)).where(is_error)
+    last = F.coalesce("last", "earlier")
+    return (errors.join(earlier, ["host", "minute"]).withColumn("last", last)
+            .select("request_id", "host", "ts", "path", F.col("last.request_id").alias("slow_request_id"),
+                    F.col("last.ts").alias("slow_ts"), F.col("last.path").alias("slow_path"),
+                    F.col("last.response_ms").alias("slow_ms"),
+                    F.floor((F.unix_micros("ts") - F.unix_micros("last.ts")) / 1_000_000).alias("seconds_since")))

@@ -16,8 +16,9 @@ SCHEMA = "request_id bigint, host string, remote_ip string, ts timestamp, respon
 
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
 @pytest.mark.parametrize("job,statement", [(jobs.host_slowdown_incidents, jobs.SLOWDOWNS_SQL),
-                                           (jobs.client_sessions_by_host, jobs.VISIT_ENDS_SQL)],
-                         ids=["slowdowns", "visit_ends"])
+                                           (jobs.client_sessions_by_host, jobs.VISIT_ENDS_SQL),
+                                           (jobs.slow_answers_before_errors, jobs.SLOW_BEFORE_ERRORS_SQL)],
+                         ids=["slowdowns", "visit_ends", "slow_before_errors"])
 def test_jobs_match_sql(spark, request, which, job, statement):
     tables_dir = request.getfixturevalue(which)
     assert_same_rows(job(spark, tables_dir), tables_dir, statement)
