@@ -14,7 +14,7 @@ from accesslens.operators import audit as A
 from accesslens.operators import files as file_ops
 from accesslens.operators import lines as line_ops
 from accesslens.operators import parse as parse_ops
-from accesslens.operators import levels, quality
+from accesslens.operators import levels, patterns, quality
 from accesslens.plans.load import MissingLogFileError
 from accesslens.plans.tables import AuditTable
 from accesslens.session import stored, work_dir
@@ -291,3 +291,8 @@ def host_traffic_level_shifts(spark: SparkSession, tables_dir: str, first: dt.da
     """The periods in which each host's traffic kept one level."""
     host = F.substring_index("log_file", "/", 1).alias("host")
     return levels.level_shifts(parse_access_lines(spark, tables_dir).select(host, "line_hash", "ts"), first, weeks)
+
+
+def unparsed_line_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The counted lines that the parser drops, sorted into patterns of common words."""
+    return patterns.line_patterns(quality.quarantine(_all_lines(LogTables.at(spark, tables_dir))))
