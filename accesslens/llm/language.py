@@ -22,8 +22,14 @@ from accesslens.llm.sampling import bounded_sample, held_out
 
 DIMENSIONS = 1024
 SLICE = 1 << 19
+# Texts times kinds of trigrams that are counted at a time.
+MOST_COUNTS = 1 << 23
 UNKNOWN = "und"
-MIN_SCORE = 0.01
+# The cosine of vectors that have nothing in common is 1 / sqrt(DIMENSIONS) off zero on average;
+# four times that is hardly ever reached by letters in no known language.
+MIN_SCORE = 4 / DIMENSIONS ** 0.5
+# Texts with fewer letters can score lower in their own language too.
+TELLING_LETTERS = 30
 _LETTERS: dict[int, np.ndarray] = {}
 
 
@@ -34,6 +40,12 @@ def _letter(point: int) -> np.ndarray:
     return _LETTERS[point]
 
 
+def letter_counts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The number of letters in each text."""
+    points, bounds = code_points(data, offsets)
+    return np.diff(np.concatenate([[0], np.cumsum(lower_letters()[points] > 0)])[bounds])
+
+
 def text_vectors(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """One bundled trigram vector per text; zero for a text without letters."""
     points, bounds = code_points(data, offsets)
@@ -51,6 +63,12 @@ def text_vectors(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     owner = np.repeat(np.arange(len(places) - 1), np.diff(places))
     whole = owner[:-2] == owner[2:]
     kinds, which = np.unique(grams[whole], return_inverse=True)
+    if len(out) > 1 and len(out) * len(kinds) > MOST_COUNTS:
+        # Many short texts in a large alphabet: half of them at a time.
+        half = len(out) // 2
+        cut = offsets[half]
+        return np.concatenate([text_vectors(data[:cut], offsets[:half + 1]),
+                               text_vectors(data[cut:], offsets[half:] - cut)])
     counts = owner[:-2][whole] * len(kinds) + which
     counts = np.bincount(counts, minlength=len(out) * len(kinds)).reshape(len(out), len(kinds))
     vectors = np.stack([_letter(int(p)) for p in alphabet])
@@ -100,9 +118,7 @@ class Identifier:
 
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Language and score of each text."""
-        points, bounds = code_points(data, offsets)
-        known = np.concatenate([[0], np.cumsum(lower_letters()[points] > 0)])[bounds]
-        known = (np.diff(known) > 0) & (len(self.names) > 1)
+        known = (letter_counts(data, offsets) > 0) & (len(self.names) > 1)
         cosines = _unit(_unit(text_vectors(data, offsets)) - self.centre) @ self.table.T
         best = np.where(known, cosines.argmax(1), len(self.names) - 1)
         return self.names[best], np.where(known, np.clip(cosines.max(1), 0, 1), 0).astype(np.float64)
@@ -131,13 +147,14 @@ def keep_known_languages(docs: DataFrame, profiles: dict[str, np.ndarray], min_s
     """The rows of ``docs``, all columns, whose text is in one of the languages.
 
     Texts without a letter go, and those that are no nearer to any language
-    than ``min_score``. Short texts have low scores, so the bound is low.
+    than ``min_score``, which chance alone can give. Texts of fewer than
+    ``TELLING_LETTERS`` letters are too short to tell and stay.
     """
     compare = Identifier(profiles)
 
     def known(_: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         langs, scores = compare(data, offsets)
-        return (langs != UNKNOWN) & (scores >= min_score)
+        return (langs != UNKNOWN) & ((scores >= min_score) | (letter_counts(data, offsets) < TELLING_LETTERS))
 
     return filter_rows(docs, known, SLICE)
 

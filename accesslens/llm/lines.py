@@ -2,9 +2,11 @@
 
 Two lines are near duplicates if one word inserted, deleted or replaced turns
 one into the other. Such lines have a variant in common: the line itself or
-the line without one word. Variants are joined as hashes. As most lines have
-no near duplicate, only lines that share their first or last half with
-another line (as all near duplicates do) emit their variants.
+the line without one word. Variants are joined as hashes. As most long lines
+have no near duplicate, only those that share their first or last half with
+another line (as all near duplicates do) emit their variants; short lines have
+few variants and always emit them. In lines of one to three words a changed
+word means another line, so these only repeat a line if they are equal to it.
 """
 
 from __future__ import annotations
@@ -19,8 +21,9 @@ from pyspark.sql import functions as F
 from accesslens.llm.arrays import SpanHash, hash_spans, text_slices, words_of
 from accesslens.session import checkpointed
 
-MIN_WORDS = 4       # shorter lines, such as headings, are left alone
-MIN_NEAR_WORDS = 8  # shorter lines must be equal to count as duplicates
+MIN_NEAR_WORDS = 4  # shorter lines must be equal to count as duplicates
+SHORT_WORDS = 8     # lines of up to so many words emit their variants without a look at their halves
+ALWAYS = 1          # stands for the halves of a short line
 _BLANKS = b" \t\r\n\x0b\x0c"
 _INSIDE = np.array([b not in _BLANKS for b in range(256)])
 PLACE = "struct<doc_id: bigint, line_no: int>"
@@ -46,12 +49,11 @@ def _array(values: np.ndarray) -> pa.Array:
 def _line_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, data, offsets in text_slices(batches):
         text, number, first, last, words = _lines(data, offsets)
-        long = last - first >= MIN_WORDS
-        text, number, first, last = text[long], number[long], first[long], last[long]
         spans, size = SpanHash(words), last - first
-        near = size >= MIN_NEAR_WORDS
+        short = np.where(size >= MIN_NEAR_WORDS, ALWAYS, 0).astype(np.uint64)
         # A line and one with a word more share a half of the shorter one's size.
-        halves = [np.where(near, h, 0) for half in (size // 2, (size - 1) // 2)
+        halves = [np.where(size >= from_size, h, short)
+                  for half, from_size in ((size // 2, SHORT_WORDS), ((size - 1) // 2, SHORT_WORDS + 1))
                   for h in (spans.of(first, first + half), spans.of(last - half, last) * np.uint64(3))]
         yield pa.RecordBatch.from_arrays(
             [pa.array(rows["doc_id"].take(pa.array(text))), pa.array(number), _array(spans.of(first, last)),
@@ -113,9 +115,10 @@ def near_lines(texts: DataFrame, firsts: DataFrame) -> DataFrame:
     ``firsts`` has each distinct line's key, first place and halves.
     """
     halves = firsts.select("line_key", "place", F.explode(F.array_distinct("halves")).alias("half")).where("half <> 0")
-    halves = halves.selectExpr("line_key", "place", "min(line_key) over (partition by half) as low",
-                               "max(line_key) over (partition by half) as high")
-    chosen = checkpointed(halves.where("low <> high").select("line_key", "place").distinct())
+    shared = halves.where(F.col("half") != ALWAYS).selectExpr(
+        "line_key", "place", "min(line_key) over (partition by half) as low", "max(line_key) over (partition by half) as high")
+    short = halves.where(F.col("half") == ALWAYS).select("line_key", "place")
+    chosen = checkpointed(shared.where("low <> high").select("line_key", "place").union(short).distinct())
     lists = (chosen.where("place.doc_id is not null").groupBy(F.col("place.doc_id").alias("id"))
              .agg(F.collect_set("place.line_no").alias("lines")))
     # Joined as the texts are to their removed lines, so that both joins read one shuffle of the texts.
@@ -164,8 +167,8 @@ def _without(text: Column, removed: Column) -> Column:
 def dedup_lines(docs: DataFrame) -> DataFrame:
     """The texts of ``docs`` without lines that repeat an earlier line, exactly or up to one word.
 
-    Blanks around words do not matter. Lines of fewer than ``MIN_WORDS``
-    words always stay. Returns ``doc_id``, ``text``, ``n_lines`` and
+    Blanks around words do not matter. Lines of fewer than ``MIN_NEAR_WORDS``
+    words only go if they are equal to an earlier line; blank lines stay. Returns ``doc_id``, ``text``, ``n_lines`` and
     ``removed_lines``; a null text stays null. Rows that repeat a doc_id count
     as one document.
     """

@@ -87,8 +87,10 @@ def learn_domains(docs: DataFrame, labels: DataFrame, per_domain: int = EXAMPLES
     examples = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("domain", "text")
     examples = examples.mapInArrow(features, "label double, features array<double>")
     examples = checkpointed(examples.select("label", array_to_vector("features").alias("features")))
-    model = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=50).fit(examples)
     sizes = {int(r[0]): r[1] for r in examples.groupBy("label").count().collect()}
+    if not sizes:
+        return names, np.zeros((len(names), FEATURES + 1))
+    model = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=50).fit(examples)
     weights = np.hstack([model.coefficientMatrix.toArray(), model.interceptVector.toArray()[:, None]])
     weights[:, -1] += [np.log(totals[name] / sizes.get(i, 1)) for i, name in enumerate(names[:len(weights)])]
     return names[:len(weights)], weights

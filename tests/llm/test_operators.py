@@ -11,6 +11,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -108,13 +109,68 @@ def test_lines_within_one_word_go(spark, empty):
     made = spark.createDataFrame([(i, t, *["x"] * 4) for i, t in enumerate(texts)], SCHEMA)
     found = {r.doc_id: r for r in lines.dedup_lines(made).collect()}
     assert sorted(
-        i for i in found if found[i].removed_lines) == [1, 2, 3, 5]
-    assert found[5].text == "short line" and found[7].text is None
+        i for i in found if found[i].removed_lines) == [1, 2, 3, 5, 6]
+    assert found[5].text == "short line" and found[6].text == "" and found[7].text is None
     kept = lines.drop_repeated_lines(made)
-    assert kept.columns == made.columns and sorted(r.doc_id for r in kept.collect()) == [0, 4, 5, 6, 7, 8]
+    assert kept.columns == made.columns and sorted(r.doc_id for r in kept.collect()) == [0, 4, 5, 7, 8]
     assert lines.dedup_lines(empty).count() == 0
 
 
+def test_removed_lines_equal_all_pairs(spark):
+    rng = random.Random(9)
+    lines_made = [" ".join(rng.choice("abc") for _ in range(rng.choice([1, 2, 3, 4, 5, 7, 8, 9, 10]))) for _ in range(60)]
+    texts = []
+    for _ in range(40):
+        chosen = [rng.choice(lines_made).split() for _ in range(4)]
+        for words in chosen:
+            if rng.random() < 0.5:
+                words[rng.randrange(len(words))] = rng.choice(["", "d", "e f"])
+        texts.append("\n".join("  ".join(words) for words in chosen) + "\n \n")
+    firsts, places = {}, []
+    for i, text in enumerate(texts):
+        for n, line in enumerate(text.split("\n")):
+            if words := tuple(line.split()):
+                firsts.setdefault(words, (i, n))
+                places.append((words, (i, n)))
+
+    def near(a: tuple, b: tuple) -> bool:
+        """Whether the lines are equal once one word is taken out of one of them, or of both at the same place."""
+        a, b = sorted((a, b), key=len)
+        if len(a) == len(b):
+            return sum(x != y for x, y in zip(a, b, strict=True)) == 1
+        return any(b[:i] + b[i + 1:] == a for i in range(len(b)))
+
+    gone = {w for w in firsts if any(len(w) >= 4 and len(v) >= 4 and firsts[v] < firsts[w] and near(w, v) for v in firsts)}
+    expected = {i: [] for i in range(len(texts))}
+    for words, place in places:
+        if words in gone or place != firsts[words]:
+            expected[place[0]].append(place[1])
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(4)
+    assert {r.doc_id: r.removed_lines for r in lines.dedup_lines(made).collect()} == expected
+    assert 20 < len(gone) < len(firsts) - 20
+
+
+def test_short_texts_in_a_large_alphabet_take_little_memory():
+    rng = random.Random(2)
+    texts = ["".join(chr(rng.randrange(0x4E00, 0x9FFF)) for _ in range(50)).encode() for _ in range(3400)]
+    offsets = np.cumsum([0, *map(len, texts)])
+    tracemalloc.start()
+    found = language.text_vectors(np.frombuffer(b"".join(texts), np.uint8), offsets)
+    assert tracemalloc.get_traced_memory()[1] < 500e6
+    tracemalloc.stop()
+    alone = language.text_vectors(np.frombuffer(texts[7], np.uint8), np.array([0, len(texts[7])]))
+    assert np.allclose(found[7], alone[0], atol=1e-3)
+
+
+def test_an_empty_corpus_has_no_rates(spark, sf0001, tmp_path):
+    for table in ("documents", "labels"):
+        rows = spark.read.parquet(f"{sf0001}/{table}.parquet")
+        (rows.limit(0) if table == "documents" else rows).write.parquet(str(tmp_path / f"{table}.parquet"))
+    assert mixing.document_rates(spark, str(tmp_path)).count() == 0
+    docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    assert corpus_pipeline.target_mix(spark, docs, str(tmp_path)).count() == 0
+
+
 def test_benchmark_items_are_found(spark, docs, rows, empty):
     rng = random.Random(9)
     item = " ".join(f"item{rng.randint(0, 999)}" for _ in range(40))
@@ -167,6 +223,19 @@ def test_languages_are_told_apart(docs, rows, empty):
     assert language.identify(empty, {}).count() == 0 and language.profiles_of(empty) == {}
 
 
+def test_unknown_languages_and_random_letters_go(spark, sf001):
+    rng = random.Random(3)
+    learned = spark.read.parquet(f"{sf001}/documents.parquet")
+    clean = [r.text for r in learned.where("lang is not null and length(text) > 300").limit(200).collect()]
+    unknown = ["".join(rng.choices(letters + "   ", k=rng.randint(60, 2000)))
+               for letters in ("abcdefghijklmnopqrstuvwxyz", "абвгдежзийклмнопрст") for _ in range(200)]
+    texts = clean + [t[:20] for t in clean] + unknown + ["", None, "12 34"]
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    kept = {r.doc_id for r in language.keep_known_languages(made, language.profiles_of(learned)).collect()}
+    assert len(kept & set(range(200))) >= 198 and len(kept & set(range(200, 400))) >= 198
+    assert len(kept & set(range(400, len(texts)))) <= 4
+
+
 def test_token_counts_equal_the_library(docs, rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library = tokenizers.Tokenizer.from_file(path)
