@@ -696,3 +696,27 @@ SELECT host, strftime(ts, '%Y-%m-%d %H:00:00') AS hour_bucket, count(*) AS reque
         + count(*) FILTER (WHERE status BETWEEN 500 AND 599)) / count(*) AS error_rate
 FROM r GROUP BY 1, 2
 """
+
+# -- What a cache would spare the servers -------------------------------------
+CACHE_SAVINGS_SQL = """
+WITH RECURSIVE answered AS MATERIALIZED (
+  SELECT path, ts, line_hash, coalesce(bytes, 0) AS bytes FROM request_log
+  WHERE method = 'GET' AND status = 200 AND path IS NOT NULL),
+moments AS MATERIALIZED (SELECT path, ts, arg_min(bytes, line_hash) AS first_bytes FROM answered GROUP BY path, ts),
+followed AS MATERIALIZED (
+  SELECT m.*, n.ts AS next_ts
+  FROM moments m ASOF LEFT JOIN moments n ON n.path = m.path AND n.ts >= m.ts + INTERVAL 10 MINUTE),
+stored AS (
+  SELECT path, min(ts) AS ts FROM moments GROUP BY path
+  UNION ALL
+  SELECT f.path, f.next_ts FROM stored s JOIN followed f ON f.path = s.path AND f.ts = s.ts
+  WHERE f.next_ts IS NOT NULL),
+asked AS (
+  SELECT split_part(path, '?', 1) AS path_clean, count(*) AS requests, sum(first_bytes) AS bytes
+  FROM stored JOIN moments USING (path, ts) GROUP BY 1),
+total AS (
+  SELECT split_part(path, '?', 1) AS path_clean, count(*) AS requests, sum(bytes) AS bytes FROM answered GROUP BY 1)
+SELECT path_clean, t.requests, t.requests - a.requests AS cached_requests, t.bytes::BIGINT AS total_bytes,
+       (t.bytes - a.bytes)::BIGINT AS cached_bytes, (t.requests - a.requests) / t.requests AS cached_share
+FROM total t JOIN asked a USING (path_clean)
+"""

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from accesslens.operators import probing, reports
+from accesslens.operators import caching, probing, reports
 from accesslens.sources.tables import LogTables
 
 
@@ -98,3 +98,8 @@ def client_retention_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clients_probing_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of clients that ask for the same missing paths, as one scanner does from many addresses."""
     return probing.clients_probing_together(_requests(spark, tables_dir))
+
+
+def cache_savings_by_path(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests and bytes that a ten-minute cache would have spared the servers, to choose which paths to cache."""
+    return caching.cache_savings(_requests(spark, tables_dir))

@@ -1,10 +1,12 @@
-"""Jobs on requests with response times: slow hosts and how visits end."""
+"""Jobs on requests with response times: slow hosts, how visits end and load at one time."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from accesslens.operators import timed
+from accesslens.plans.edge import EdgeLoader
+from accesslens.session import work_dir
 from accesslens.sources.tables import LogTables
 
 SLOWDOWNS_SQL = """
@@ -57,6 +59,32 @@ SELECT e.request_id, e.host, e.ts, e.path, s.request_id AS slow_request_id, s.ts
 FROM errors e LEFT JOIN earlier USING (request_id) LEFT JOIN requests s ON s.request_id = earlier.last.id
 """
 
+EDGE_LOAD_SQL = """
+SELECT line_hash, remote_ip, ts, method, path, status, bytes, user_agent, event_date,
+       NULL::VARCHAR AS host, NULL::BIGINT AS response_ms
+FROM request_log
+UNION ALL
+SELECT DISTINCT md5(request_id::VARCHAR), remote_ip, ts, NULL, path, status, NULL, NULL, ts::DATE, host, response_ms
+FROM timed_requests WHERE length(remote_ip) <= 45
+"""
+
+PEAKS_SQL = """
+WITH requests AS (
+  SELECT DISTINCT request_id, host, ts, ts + response_ms * INTERVAL 1 MILLISECOND AS until
+  FROM timed_requests WHERE response_ms >= 0),
+hours AS (SELECT host, date_trunc('hour', ts) AS hour_start, count(*) AS requests FROM requests GROUP BY ALL),
+moments AS (
+  SELECT host, hour_start, hour_start AS moment FROM hours
+  UNION SELECT host, date_trunc('hour', ts), ts FROM requests),
+counted AS (
+  SELECT m.host, m.hour_start, m.moment, count(r.request_id) AS in_flight
+  FROM moments m LEFT JOIN requests r ON r.host = m.host AND r.ts <= m.moment AND r.until >= m.moment GROUP BY ALL),
+best AS (
+  SELECT *, row_number() OVER (PARTITION BY host, hour_start ORDER BY in_flight DESC, moment) AS k FROM counted)
+SELECT host, hour_start, requests, in_flight AS peak, moment AS peak_at
+FROM hours JOIN best USING (host, hour_start) WHERE k = 1
+"""
+
 
 def host_slowdown_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Periods in which one host answers far more slowly than its peers."""
@@ -71,3 +99,16 @@ def client_sessions_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
 def slow_answers_before_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The last slow answer before each server error of a host, to see whether slowness announces failures."""
     return timed.slow_answers_before_errors(LogTables.at(spark, tables_dir).read("timed_requests"))
+
+
+def peak_requests_in_flight(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most requests each host had to answer at one time in every hour, to size its connections and workers."""
+    return timed.peak_in_flight(LogTables.at(spark, tables_dir).read("timed_requests"))
+
+
+def load_edge_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Adds the edge hosts' requests to those of the other hosts; returns the request table afterwards."""
+    t = LogTables.at(spark, tables_dir)
+    loader = EdgeLoader(spark, work_dir(spark, "edge-load")).create(t.request_log, t.load_runs)
+    loader.load(t.read("timed_requests"))
+    return loader.requests.read()

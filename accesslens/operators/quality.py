@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accesslens.functions import parse as P
@@ -107,6 +107,13 @@ def conform_by_day(requests: DataFrame) -> DataFrame:
                  F.count_if(null_keys).alias("null_keys")))
 
 
+def breaks_rules() -> Column:
+    """Whether a request row breaks the table's width or NOT NULL rules."""
+    too_wide = (F.length("remote_ip") > MAX_IP_CHARS) | (F.length("method") > MAX_METHOD_CHARS)
+    bad_key = F.col("remote_ip").isNull() | F.col("ts").isNull() | F.col("line_hash").isNull()
+    return bad_key | F.coalesce(too_wide, F.lit(False)) | (F.length("line_hash") != 32)
+
+
 class ConformError(ValueError):
     """Records break the request table's width or NOT NULL rules."""
 

@@ -1,4 +1,4 @@
-"""Requests with response times: slow hosts and how visits end.
+"""Requests with response times: slow hosts, how visits end and load at one time.
 
 The input has one row per answered request: request_id, host, remote_ip, ts
 and response_ms. Rows with the same request_id are copies of one request.
@@ -6,7 +6,7 @@ and response_ms. Rows with the same request_id are copies of one request.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 GAP_SECONDS = 30 * 60
@@ -96,3 +96,36 @@ def slow_answers_before_errors(timed: DataFrame, slow_ms: int = SLOW_MS) -> Data
                     F.col("last.ts").alias("slow_ts"), F.col("last.path").alias("slow_path"),
                     F.col("last.response_ms").alias("slow_ms"),
                     F.floor((F.unix_micros("ts") - F.unix_micros("last.ts")) / 1_000_000).alias("seconds_since")))
+
+
+def peak_in_flight(timed: DataFrame) -> DataFrame:
+    """Per host and hour, the most requests it had to answer at one time, and when.
+
+    A request is in flight from ts until response_ms later, both ends included.
+    Each one adds one at its start and takes one away just after its end. These
+    changes are added up within each host's minute, on top of what the minutes
+    before left in flight, so a busy host is spread over many tasks.
+    Columns: host, hour_start, requests, peak, peak_at.
+    """
+    start, hour = F.unix_micros("ts"), F.unix_micros(F.date_trunc("hour", "ts"))
+    after_end = start + F.col("response_ms") * 1000 + 1
+
+    def change(at: Column, by: int, started: int) -> Column:
+        return F.struct(at.alias("at"), F.lit(by).alias("by"), F.lit(started).alias("started"))
+
+    # The start of an hour counts as a moment of its own: requests of the hour before may peak there.
+    changes = F.inline(F.array(change(start, 1, 1), change(after_end, -1, 0), change(hour, 0, 0)))
+    moments = (timed.where(F.col("response_ms") >= 0).select("request_id", "host", "ts", "response_ms")
+               .dropDuplicates(["request_id"]).select("host", changes)
+               .groupBy("host", "at").agg(F.sum("by").alias("by"), F.sum("started").alias("started"))
+               .withColumn("minute", F.floor(F.col("at") / 60_000_000)))
+    before = Window.partitionBy("host").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    left_over = (moments.groupBy("host", "minute").agg(F.sum("by").alias("by"))
+                 .select("host", "minute", F.coalesce(F.sum("by").over(before), F.lit(0)).alias("left_over")))
+    within = Window.partitionBy("host", "minute").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    counted = (moments.withColumn("added", F.sum("by").over(within)).join(left_over, ["host", "minute"])
+               .withColumn("in_flight", F.col("left_over") + F.col("added")))
+    return (counted.groupBy("host", F.date_trunc("hour", F.timestamp_micros("at")).alias("hour_start"))
+            .agg(F.sum("started").alias("requests"), F.max("in_flight").alias("peak"),
+                 F.timestamp_micros(F.min_by("at", F.struct(-F.col("in_flight"), "at"))).alias("peak_at"))
+            .where(F.col("requests") > 0))

@@ -80,6 +80,13 @@ class DayTable:
                 empty = self.spark.createDataFrame([], data_schema)
                 empty.write.mode("overwrite").parquet(day_dir)
 
+    def append(self, rows: DataFrame) -> None:
+        """Adds ``rows`` beside those that the table holds."""
+        prefer_micros(self.spark)
+        cols = [f.name for f in self.schema.fields]
+        (rows.select(*cols).hint("rebalance", self.day_col).write.mode("append").option("compression", "zstd")
+         .partitionBy(self.day_col).parquet(self.path))
+
     def replace_all(self, rows: DataFrame, count: bool = True) -> int | None:
         """Replaces the whole table with ``rows``; returns the rows written
         (None when ``count`` is false, which saves reading the table back)."""

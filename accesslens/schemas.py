@@ -48,6 +48,12 @@ REQUEST = StructType([
     StructField("event_date", DateType()),
 ])
 
+# Request table of all hosts: edge hosts also log their name and how long an answer took.
+HOST_REQUEST = StructType(REQUEST.fields + [
+    StructField("host", StringType()),
+    StructField("response_ms", LongType()),
+])
+
 # Staged and archived records: the record plus the file's date.
 STAGED = StructType(RECORD.fields + [StructField("date", DateType())])
 

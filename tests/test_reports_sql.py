@@ -26,6 +26,7 @@ CASES = [
     (reports.scanner_clients, sql.SCANNER_CLIENTS_SQL, None),
     (reports.new_clients_daily, sql.NEW_CLIENTS_SQL, None),
     (reports.client_retention_weekly, sql.RETENTION_SQL, None),
+    (reports.cache_savings_by_path, sql.CACHE_SAVINGS_SQL, None),
     (audit.load_run_status_by_file, sql.LATEST_STEP_STATUS_SQL, None),
     (audit.failed_loads_to_retry, sql.FILES_TO_RETRY_SQL, None),
     (audit.load_step_durations, sql.STEP_DURATIONS_SQL, None),
