@@ -1,8 +1,9 @@
 """Licence detection by ordered signature rules.
 
 Each licence has a few signatures: its full name, its short name near the
-word licence, its SPDX tag and the address of its text. The rules are tried
-only where a keyword of theirs occurs. A detection that lies inside a longer
+word licence, its SPDX tag, the address of its text, and sentences of its own
+wording, as many notices never name their licence. The rules are tried only
+where a keyword of theirs occurs. A detection that lies inside a longer
 or higher-ranked one is dropped, so "GNU Lesser General Public License" is
 not also reported as something shorter.
 """
@@ -85,18 +86,94 @@ cc-by-nd | creative commons attribution no ?deriv\\w* | cc by nd
 cc-by | creative commons attribution | cc by
 cc0 | (?:creative commons zero|cc0 1 0 universal) | cc0
 openrail | open(?: and)? responsible ai licen[sc]e | openrail
-proprietary | all rights reserved | proprietary
 copyright | copyright (?:c |holder )?(?:19|20)\\d\\d | copyright c
 """
 
-# How a licence may be named, from the surest signature to the loosest.
+# label | sentence of the licence's grant, conditions or disclaimer, or an address of its text.
+WORDINGS = """
+mit | deal in the software without restriction
+mit | above copyright notice and this permission notice shall be included in all copies or substantial portions of the software
+mit-0 | deal in the software without restriction (?:\\S+ ){1,40}furnished to do so the software is provided as is
+ncsa | deal with the software without restriction
+bsd | redistributions of source code must retain the above copyright notice
+bsd | redistributions in binary form must reproduce the above copyright notice
+bsd | redistribution and use in source and binary forms with or without modification are permitted
+bsd-3-clause | neither the names? of (?:\\S+ ){1,25}may be used to endorse or promote products derived from this software
+bsd-4-clause | advertising materials mentioning features or use of this software must display the following acknowledge?ment
+isc | permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted provided
+0bsd | permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted the software
+hpnd | permission to use copy modify and distribute this software and its documentation for any purpose (?:and )?without fee is hereby granted
+postgresql | for any purpose without fee and without a written agreement is hereby granted
+zlib | origin of this software must not be misrepresented
+zlib | altered source versions must be plainly marked as such
+boost | free of charge to any person or organization obtaining a copy of the software and accompanying documentation
+apache | you may not use this file except in compliance with the license
+apache | perpetual worldwide non exclusive no charge royalty free irrevocable (?:copyright|patent|except as stated)
+gpl | our general public licenses are designed to make sure that you have the freedom
+gpl | you may convey verbatim copies of the program s source code as you receive it
+gpl | you may copy and distribute verbatim copies of the program s source code as you receive it
+agpl | must prominently offer all users interacting with it remotely through a computer network
+lgpl | you may copy and distribute verbatim copies of the library s complete source code as you receive it
+lgpl | convey a combined work under terms of your choice
+gfdl | with no invariant sections
+mpl | if a copy of the mpl was not distributed with this file
+unlicense | anyone is free to copy modify publish use compile sell or distribute this software
+wtfpl | you just do what the f\\w* you want to
+artistic | state the conditions under which a package may be copied
+ofl | free of charge to any person obtaining a copy of the font software
+ofl | must not be distributed under any other license the requirement for fonts to remain under this license
+openssl | includes software developed by the openssl project for use in the openssl toolkit
+php | includes php software freely available from
+busl | make non production use of the licensed work
+sspl | make the functionality of the program or a modified version available to third parties as a service
+elastic | may not provide the software to third parties as a hosted or managed service
+json | the software shall be used for good not evil
+beerware | if we meet some day and you think this stuff is worth it you can buy me a beer
+cc0 | waived all copyright and related or neighbou?ring rights
+cc-by | you must give appropriate credit provide a link to the license and indicate if changes were made
+cc-by-sa | you must distribute your contributions under the same license as the original
+cc-by-nc | you may not use the material for commercial purposes
+cc-by-nd | build upon the material you may not distribute the modified material
+gutenberg | at no cost and with almost no restrictions whatsoever
+ogl | open government licen[sc]e
+public-domain | (?:placed|released|dedicated|is) (?:in|into|to) the public domain
+proprietary | proprietary and confidential
+proprietary | confidential and proprietary
+proprietary | unauthori[sz]ed copying of this (?:file|software|document)
+proprietary | no part of this (?:book|publication|work|document|software) may be reproduced
+gpl | gnu org (?:licenses|copyleft) gpl
+lgpl | gnu org (?:licenses|copyleft) (?:lgpl|lesser)
+agpl | gnu org licenses agpl
+gfdl | gnu org (?:licenses|copyleft) fdl
+apache | apache org licenses license
+mpl | mozilla org(?: en us)? mpl
+epl | eclipse org (?:legal|org documents) epl
+boost | boost org license 1 0
+ofl | scripts sil org ofl
+unlicense | unlicense org
+cc-by | creativecommons org licenses by
+cc-by-sa | creativecommons org licenses by sa
+cc-by-nd | creativecommons org licenses by nd
+cc-by-nc | creativecommons org licenses by nc
+cc-by-nc-sa | creativecommons org licenses by nc sa
+cc-by-nc-nd | creativecommons org licenses by nc nd
+cc0 | creativecommons org publicdomain zero
+public-domain | creativecommons org publicdomain mark
+"""
+
+# Reserved rights mean a proprietary text only where no licence grants any; many licences begin with these words.
+RESERVED = "all rights reserved"
+NO_LICENCE = {"proprietary", "copyright"}
+
+# How a licence may be named, from the surest signature to the loosest, and the keyword to look for first.
 SIGNATURES = (
-    (1.0, "spdx license identifier {short}"),
-    (1.0, "{name}"),
-    (0.9, "licensed under (?:the )?(?:terms of )?(?:the )?{short}"),
-    (0.9, "(?:released|distributed|published|available) under (?:the )?{short}"),
-    (0.8, "{short} (?:v|version )?\\d(?: \\d)?"),
-    (0.8, "{short} licen[sc]ed?"),
+    (1.0, "spdx", "spdx license identifier {short}"),
+    (1.0, "org licen", "(?:opensource|spdx) org licen[sc]es? {short}"),
+    (1.0, "", "{name}"),
+    (0.9, "{short}", "licensed under (?:the )?(?:terms of )?(?:the )?{short}"),
+    (0.9, "{short}", "(?:released|distributed|published|available) under (?:the )?{short}"),
+    (0.8, "{short}", "{short} (?:v|version )?\\d(?: \\d)?"),
+    (0.8, "{short}", "{short} licen[sc]ed?"),
 )
 VERSION = r"(?: (?:v|version )?\d(?: \d)?)?"
 ALWAYS_WORDS = re.compile(r"[a-z0-9]{2,}")
@@ -111,22 +188,24 @@ class Rule(NamedTuple):
     pattern: re.Pattern[bytes]
 
 
+def _rows(table: str) -> list[list[str]]:
+    return [[part.strip() for part in line.split(" | ")] for line in table.strip().splitlines()]
+
+
+def _longest_word(pattern: str) -> str:
+    """The longest word that every match has: one that stands outside any group or optional part."""
+    fixed = re.sub(r"\([^()]*\)\??|\[[^]]*\]|\w*\\\w\S*|\S\?", " ", pattern.replace("licen[sc]e", " "))
+    return max(ALWAYS_WORDS.findall(fixed), key=len, default="licen")
+
+
 def licence_rules() -> list[tuple[str, Rule]]:
     """All rules in order, each with the keyword that must occur for it to match."""
-    rules = []
-    rows = [[part.strip() for part in line.split(" | ")] for line in LICENCES.strip().splitlines()]
-    for certainty, form in SIGNATURES:
-        for label, name, short in rows:
-            pattern = form.format(name=name, short=short)
-            keyword = "spdx" if "spdx" in form else short
-            if form == "{name}":
-                # The longest word that stands outside any group or optional part.
-                fixed = re.sub(r"\([^()]*\)\??|\[[^]]*\]|\w*\\\w\S*|\S\?", " ", name.replace("licen[sc]e", " "))
-                words = ALWAYS_WORDS.findall(fixed)
-                keyword = max(words, key=len) if words else "licen"
-            rules.append((keyword, Rule(len(rules), label, certainty, re.compile(
-                rf"(?<![^ ]){pattern}{VERSION}(?![^ ])".encode()))))
-    return rules
+    forms = [(label, certainty, keyword.format(short=short), form.format(name=name, short=short))
+             for certainty, keyword, form in SIGNATURES for label, name, short in _rows(LICENCES)]
+    forms += [(label, 1.0, "", wording) for label, wording in _rows(WORDINGS)]
+    forms.append(("proprietary", 0.5, "", RESERVED))
+    return [(keyword or _longest_word(form), Rule(rank, label, certainty, re.compile(
+        rf"(?<![^ ]){form}{VERSION}(?![^ ])".encode()))) for rank, (label, certainty, keyword, form) in enumerate(forms)]
 
 
 def _word_bytes() -> bytes:
@@ -158,6 +237,8 @@ class LicenceScanner:
             if end > reach:
                 kept.append((start, end, rule))
                 reach = end
+        if any(rule.label not in NO_LICENCE for _, _, rule in kept):
+            kept = [x for x in kept if not words.startswith(RESERVED.encode(), x[0])]
         return kept
 
 

@@ -256,6 +256,30 @@ def test_licences(spark, empty):
     assert len(licenses.licence_rules()) > 300 and licenses.scan_licences(empty).count() == 0
 
 
+@pytest.mark.parametrize("text,labels", [
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software, to deal in the\n"
+     " * Software without restriction", "mit"),
+    ("to deal in the Software without restriction, including the rights to use it, and to permit persons to whom it is "
+     "furnished to do so. THE SOFTWARE IS PROVIDED \"AS IS\"", "mit-0"),
+    ("All rights reserved. 1. Redistributions of source code must retain the above copyright notice. Neither the name of "
+     "Example Ltd. nor the names of its contributors may be used to endorse or promote products derived from this software",
+     "bsd,bsd-3-clause"),
+    ("see https://opensource.org/licenses/MIT", "mit"), ("https://opensource.org/license/bsd-3-clause", "bsd-3-clause"),
+    ("https://creativecommons.org/licenses/by-sa/4.0/", "cc-by-sa"), ("http://www.gnu.org/licenses/gpl-3.0.html", "gpl"),
+    ("http://www.apache.org/licenses/LICENSE-2.0", "apache"), ("All rights reserved.", "proprietary"),
+    ("You may not use this room except in compliance with the rules; we deal in software.", "")])
+def test_notices_without_a_licence_name(text, labels):
+    line = b" " + b" ".join(text.encode().translate(licenses._word_bytes()).split()) + b" "
+    assert ",".join(sorted({rule.label for _, _, rule in licenses.LicenceScanner().detect(line)})) == labels
+
+
+def test_every_licence_wording_is_found_by_its_keyword():
+    scanner = licenses.LicenceScanner()
+    for label, wording in licenses._rows(licenses.WORDINGS):
+        if wording.replace(" ", "").isalnum():
+            assert label in {rule.label for _, _, rule in scanner.detect(f" {wording} ".encode())}, wording
+
+
 def test_block_search_equals_full_comparison(spark, empty):
     rng = random.Random(3)
     made = [(i, _prose(rng, "xx", 30) + (" rotten villain" if i % 3 == 0 else ""), *["x"] * 4) for i in range(400)]
