@@ -24,8 +24,7 @@ from accesslens.llm.arrays import code_points, mix, text_slices
 from accesslens.session import checkpointed
 
 DIGITS = 128
-BANDS = 8
-BAND_DIGITS = 12
+BANDS = 16
 LIKENESS = 0.8
 PERIOD = 4096  # the coins repeat after so many steps
 SLICE = 8 << 20
@@ -213,32 +212,65 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     return rows.where("edge is null").select(*names[:7]).unionByName(ends.mapInArrow(close, FIELDS))
 
 
-def earliest_like(prints: DataFrame) -> DataFrame:
-    """``doc_id`` and ``like_id``: an earlier document with a fingerprint like its own.
+def _bands() -> list[Column]:
+    """Hashes of ``BANDS`` samples of a fingerprint's digits; every digit is in one of them."""
+    places = np.random.default_rng(3).permutation(DIGITS).reshape(BANDS, -1)
+    return [F.xxhash64(F.lit(i), *[F.substring("fingerprint", int(p) + 1, 1) for p in row])
+            for i, row in enumerate(places)]
+
+
+def _packed() -> Column:
+    """The fingerprint as longs of 16 digits each."""
+    return F.array(*[F.conv(F.substring("fingerprint", i + 1, 16), 16, -10).cast("bigint")
+                     for i in range(0, DIGITS, 16)])
 
-    Equal samples of ``BAND_DIGITS`` digits make two fingerprints candidates;
-    each document is compared with the first of each of its bands, so a group
-    of copies costs one comparison a document and band. Documents without a
-    likeness of at least ``LIKENESS`` to any of those are left out.
-    """
-    places = np.random.default_rng(3).permuted(np.tile(np.arange(DIGITS), (BANDS, 1)), axis=1)[:, :BAND_DIGITS]
 
-    def band(i: int) -> Column:
-        return F.xxhash64(F.lit(i), *[F.substring("fingerprint", int(p) + 1, 1) for p in places[i]])
+def _alike(a: str, b: str) -> Column:
+    """Whether two packed fingerprints have a likeness of at least ``LIKENESS``."""
+    other = F.lit(0)
+    for i in range(DIGITS // 16):
+        bits = F.col(a)[i].bitwiseXOR(F.col(b)[i])
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
+        other += F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
+    return ((DIGITS - other) * 16 / DIGITS - 1) / 15 >= LIKENESS
 
-    own = prints.select("doc_id", "fingerprint").where("doc_id is not null")
-    bands = own.select("doc_id", F.explode(F.array(*map(band, range(BANDS)))).alias("band"))
-    firsts = bands.groupBy("band").agg(F.min("doc_id").alias("like_id"), F.max("doc_id").alias("other"))
-    firsts = firsts.where("like_id < other").drop("other")
-    pairs = bands.join(firsts, "band").where("like_id < doc_id").select("doc_id", "like_id").distinct()
-    pairs = pairs.join(own, "doc_id").join(own.toDF("like_id", "like_print"), "like_id")
-    equal = F.expr(f"size(filter(sequence(1, {DIGITS}), i -> "
-                   "substring(fingerprint, i, 1) = substring(like_print, i, 1)))")
-    return (pairs.where((equal * 16 / DIGITS - 1) / 15 >= LIKENESS)
-            .groupBy("doc_id").agg(F.min("like_id").alias("like_id")))
+
+def add_earlier_like(prints: DataFrame) -> DataFrame:
+    """Adds ``like_id`` to ``prints`` (doc_id, fingerprint): an earlier document with a fingerprint like its own.
+
+    Documents with equal fingerprints are searched for once. Two different
+    fingerprints are compared if they agree in one of their bands, which all
+    but a few of those with a likeness of ``LIKENESS`` do, and more above it.
+    Each is first compared with the earliest document of each of its bands;
+    that settles large groups of near copies with one comparison a band. Those
+    still without a match are compared with every earlier document of their
+    bands. ``like_id`` is null where none is found and for a null doc_id.
+    """
+    known = (prints.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    bands = known.select("first_id", F.explode(F.array(*_bands())).alias("band"))
+    shared = (bands.groupBy("band").agg(F.min("first_id").alias("earliest"), F.max("first_id").alias("latest"))
+              .where("earliest < latest").drop("latest"))
+    members = checkpointed(bands.join(shared, "band"))
+    own = known.select("first_id", "fingerprint", _packed().alias("digits"))
+    earlier = own.select(F.col("first_id").alias("like_id"), F.col("digits").alias("like_digits"))
+
+    def matches(pairs: DataFrame) -> DataFrame:
+        return pairs.where(_alike("digits", "like_digits")).groupBy("fingerprint").agg(F.min("like_id").alias("like_id"))
+
+    tries = members.where("earliest < first_id").selectExpr("first_id", "earliest as like_id").distinct()
+    found = checkpointed(matches(tries.join(own, "first_id").join(earlier, "like_id")))
+    asking = members.where("earliest < first_id").join(own, "first_id").join(found, "fingerprint", "left_anti")
+    # The earliest of each band has been tried.
+    others = members.where("earliest < first_id").selectExpr("band", "first_id as like_id").join(earlier, "like_id")
+    more = matches(asking.join(others, "band").where("like_id < first_id"))
+    likes = (known.join(found.unionByName(more), "fingerprint", "left")
+             .select("fingerprint", "first_id", F.col("like_id").alias("other_id")))
+    copy = F.when(F.col("first_id") < F.col("doc_id"), F.col("first_id"))
+    return (prints.join(likes, "fingerprint", "left")
+            .select(*prints.columns, F.when(F.col("doc_id").isNotNull(), F.coalesce("other_id", copy)).alias("like_id")))
 
 
 def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Edit fingerprints of every document, with the earliest similar document where there is one."""
-    prints = compare_with_next(spark.read.parquet(f"{sf_dir}/documents.parquet"))
-    return prints.join(earliest_like(prints), "doc_id", "left")
+    """Edit fingerprints of every document, with an earlier similar document where there is one."""
+    return add_earlier_like(compare_with_next(spark.read.parquet(f"{sf_dir}/documents.parquet")))

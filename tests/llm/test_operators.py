@@ -301,10 +301,44 @@ def test_edited_texts_and_their_fingerprints(docs, rows):
         n = len(text)
         assert found[i].edited_sha256 == hashlib.sha256((text[:n - n // 4] + after[:n // 4]).encode()).hexdigest()
     assert len({(t, found[i].fingerprint) for (i, _, _), t in zip(rows, texts, strict=True)}) == len(set(texts))
-    like = {r.doc_id: r.like_id for r in edit_fingerprints.earliest_like(edit_fingerprints.compare_with_next(docs)).collect()}
+    like = {r.doc_id: r.like_id for r in edit_fingerprints.add_earlier_like(edit_fingerprints.compare_with_next(docs)).collect()}
+    assert len(like) == len(rows)
     assert like[rows[86][0]] == like[rows[87][0]] == 0
 
 
+def test_earlier_like_fingerprints_against_all_pairs(spark):
+    rng = np.random.default_rng(4)
+    # Families of fingerprints: most members lie near the limit, some are like a member but not like the first.
+    prints = []
+    for _ in range(60):
+        family = [rng.integers(0, 16, edit_fingerprints.DIGITS)]
+        for _ in range(12):
+            made = family[rng.integers(len(family))].copy()
+            places = rng.choice(edit_fingerprints.DIGITS, rng.integers(0, 28), replace=False)
+            made[places] = rng.integers(0, 16, len(places))
+            family.append(made)
+        prints += family
+    prints = np.array(prints)[rng.permutation(len(prints))]
+    # The last row repeats an id with another text and a fingerprint with another id.
+    ids, prints = np.array([*range(len(prints)), 5]), np.vstack([prints, prints[9]])
+    rows = [(i, "".join(f"{d:x}" for d in p)) for i, p in zip(ids.tolist(), prints, strict=True)]
+    table = spark.createDataFrame([*rows, (None, rows[0][1])], "doc_id bigint, fingerprint string")
+    result = edit_fingerprints.add_earlier_like(table).collect()
+    assert len(result) == len(rows) + 1
+    found = {(r.doc_id, r.fingerprint): r.like_id for r in result}
+    assert found[None, rows[0][1]] is None
+    due = hit = 0
+    for i, row in enumerate(rows):
+        alike = edit_fingerprints.likeness(prints, prints[i]) >= edit_fingerprints.LIKENESS
+        close = ids[alike & (ids < row[0])]
+        assert found[row] is None or found[row] in close
+        due += len(close) > 0
+        hit += len(close) > 0 and found[row] is not None
+    assert due > 400
+    assert hit >= 0.95 * due, (hit, due)
+    assert edit_fingerprints.add_earlier_like(spark.createDataFrame([], table.schema)).count() == 0
+
+
 def test_rates_meet_the_targets(spark):
     members = spark.createDataFrame([(i, 10 + i, [i % 10 / 10, 1 - i % 10 / 10]) for i in range(200)] + [(None, 0, [0.5, 0.5])],
                                     "doc_id bigint, n_tokens bigint, shares array<double>")
