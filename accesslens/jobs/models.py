@@ -41,10 +41,11 @@ def _file_records_with_host(t: LogTables) -> DataFrame:
 
 
 def hourly_traffic_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Next-day hourly request forecast per host, from the last week of history.
+    """Next-day hourly request forecast per host, to plan capacity and alert thresholds.
 
-    The history is the host's de-duplicated records of the delivered files;
-    the forecast day follows the last day with records.
+    The weekly rhythm comes from the request table and the delivered files
+    together; each host's level comes from its own files, as the request table
+    does not name hosts. The forecast day follows the last day with records.
     """
     t = LogTables.at(spark, tables_dir)
     checkpoint_root(spark)
@@ -53,7 +54,8 @@ def hourly_traffic_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     if last is None:
         return spark.createDataFrame([], "host string, hour_bucket string, forecast double, "
                                          "lower double, upper double, history_days int")
-    return forecast.forecast_next_day(counts, last.date())
+    history = forecast.hourly_history(counts, t.request_log, last.date()).checkpoint()
+    return forecast.forecast_next_day(counts, history, last.date())
 
 
 def bot_client_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:

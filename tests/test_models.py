@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections import Counter, defaultdict
+
 import pytest
+from pyspark.sql import functions as F
 
+from accesslens.functions import parse as P
 from accesslens.jobs import models
 from accesslens.jobs import reference_sql as sql
+from accesslens.operators.parse import parse_lines
 from tests.compare import assert_same_rows
 
 
@@ -17,61 +23,76 @@ def test_baseline_anomalies_match_sql(spark, request, which):
     assert n == 28 * 24
 
 
-def test_forecast_matches_brute_force(spark, sf001):
-    import datetime as dt
-    from collections import defaultdict
-
-    from pyspark.sql import functions as F
-
-    from accesslens.functions import parse as P
-    from accesslens.operators import forecast
-    from accesslens.operators.parse import parse_lines
-
-    got = {(r["host"], r["hour_bucket"]): r for r in
-           models.hourly_traffic_forecast(spark, sf001).collect()}
-    lines = spark.read.parquet(f"{sf001}/access_lines.parquet").select(
+def _hour_counts(spark, folder):
+    """Requests by (host, hour), counted in Python, and the hours of the request table."""
+    lines = spark.read.parquet(f"{folder}/access_lines.parquet").select(
         F.substring_index("log_file", "/", 1).alias("host"), P.strip_cr(F.col("line")).alias("line"))
-    recs = {(r["host"], r["line_hash"], r["ts"]) for r in
-            parse_lines(lines, keep=["host"]).select("host", "line_hash", "ts").collect()}
-    counts = defaultdict(int)
-    for host, _, ts in recs:
-        counts[(host, ts.replace(minute=0, second=0, microsecond=0))] += 1
-    last = max(h for _, h in counts).date()
-    hosts = {h for h, _ in counts}
-    for host in hosts:
-        for hod in range(24):
-            vals = [counts.get((host, dt.datetime.combine(last - dt.timedelta(days=k), dt.time(hod))), 0)
-                    for k in range(forecast.WINDOW_DAYS)]
-            mean = sum(vals) / len(vals)
-            sd = (sum((v - mean) ** 2 for v in vals) / len(vals)) ** 0.5
-            key = (host, f"{last + dt.timedelta(days=1)} {hod:02d}:00:00")
-            assert abs(got[key]["forecast"] - mean) < 1e-9
-            assert abs(got[key]["upper"] - (mean + 3 * sd)) < 1e-9
-            assert abs(got[key]["lower"] - max(0.0, mean - 3 * sd)) < 1e-9
-    assert len(got) == 24 * len(hosts)
-
-
-def test_forecast_beats_zero_on_held_out_day(spark, sf001):
-    import datetime as dt
-
-    from pyspark.sql import functions as F
-
-    from accesslens.operators import forecast
-    from accesslens.sources.tables import LogTables
-
-    t = LogTables.at(spark, sf001)
-    counts = forecast.host_hourly_counts(models._file_records_with_host(t)).cache()
-    last = counts.agg(F.max("hour_ts")).first()[0].date()
-    held = last - dt.timedelta(days=1)
-    pred = {(r["host"], r["hour_bucket"]): r["forecast"] for r in
-            forecast.forecast_next_day(counts.where(F.to_date("hour_ts") < F.lit(last)),
-                                       held - dt.timedelta(days=0)).collect()}
-    actual = {(r["host"], r["hb"]): r["requests"] for r in counts.where(F.to_date("hour_ts") == F.lit(last))
-              .select("host", F.date_format("hour_ts", "yyyy-MM-dd HH:00:00").alias("hb"), "requests")
-              .collect()}
-    err = sum(abs(pred[k] - actual.get(k, 0)) for k in pred)
-    zero = sum(actual.get(k, 0) for k in pred)
-    assert err < zero
+    records = {tuple(r) for r in parse_lines(lines, keep=["host"]).select("host", "line_hash", "ts").collect()}
+
+    def hour(ts):
+        return ts.replace(minute=0, second=0, microsecond=0)
+
+    table = spark.read.parquet(f"{folder}/request_log.parquet").select("ts").collect()
+    return Counter((host, hour(ts)) for host, _, ts in records), Counter(hour(r.ts) for r in table)
+
+
+def _forecast(counts, table, last):
+    """(forecast, scatter) by host and hour of day for the day after ``last``."""
+    by_day = [defaultdict(Counter), defaultdict(Counter)]
+    for (_, ts), n in counts.items():
+        by_day[0][ts.date()][ts.hour] += n
+    for ts, n in table.items():
+        by_day[1][ts.date()][ts.hour] += n
+    days = {d: max((s[d] for s in by_day if d in s), key=lambda c: c.total())
+            for d in {*by_day[0], *by_day[1]} if d <= last}
+    total = sum(c.total() for c in days.values())
+    of_hour = [24 * sum(c[h] for c in days.values()) / total for h in range(24)]
+    shares = defaultdict(list)
+    for week in range(60):
+        dates = [last - dt.timedelta(days=7 * week + back) for back in range(7)]
+        if all(d in days for d in dates):
+            for back, d in enumerate(dates):
+                shares[back].append(7 * days[d].total() / sum(days[x].total() for x in dates))
+    of_day = [sum(shares[b]) / len(shares[b]) if shares[b] else 1.0 for b in range(7)]
+    out = {}
+    for host in {h for h, _ in counts}:
+        seen = {(b, h): counts.get((host, dt.datetime.combine(last - dt.timedelta(days=b), dt.time(h))), 0)
+                for b in range(7) for h in range(24)}
+        level = sum(seen.values()) / 168
+        due = {(b, h): level * of_day[b] * of_hour[h] for b, h in seen}
+        errors = [(seen[k] - due[k]) ** 2 / due[k] for k in seen if due[k] > 0]
+        for h in range(24):
+            out[host, h] = due[6, h], sum(errors) / len(errors) if errors else 0.0
+    return out, len(days)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_forecast_matches_brute_force(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    got = {(r["host"], r["hour_bucket"]): r for r in models.hourly_traffic_forecast(spark, folder).collect()}
+    counts, table = _hour_counts(spark, folder)
+    last = max(ts for _, ts in counts).date()
+    due, days = _forecast(counts, table, last)
+    assert len(got) == len(due)
+    for (host, hour), (mean, scatter) in due.items():
+        row = got[host, f"{last + dt.timedelta(days=1)} {hour:02d}:00:00"]
+        width = 3 * (scatter * mean) ** 0.5
+        assert (row["forecast"], row["lower"], row["upper"]) == pytest.approx((mean, max(0.0, mean - width), mean + width))
+        assert row["history_days"] == days
+
+
+def test_forecast_beats_the_mean_of_the_same_hour(spark, sf001):
+    counts, table = _hour_counts(spark, sf001)
+    last = max(ts for _, ts in counts).date()
+    ours = plain = 0.0
+    for ahead in range(1, 11):
+        day = last - dt.timedelta(days=ahead)
+        for (host, hour), (mean, _) in _forecast(counts, table, day)[0].items():
+            at = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(hour))
+            week = [counts.get((host, at - dt.timedelta(days=back)), 0) for back in range(1, 8)]
+            ours += (mean - counts.get((host, at), 0)) ** 2
+            plain += (sum(week) / 7 - counts.get((host, at), 0)) ** 2
+    assert ours < 0.95 * plain
 
 
 def test_clusters_cover_each_client_once_and_repeat(spark, sf001):
