@@ -142,6 +142,41 @@ class FileIndex:
                 .withColumn("ok", (F.col("wide_ip") == 0) & (F.col("wide_method") == 0)))
 
 
+class ArchiveDays:
+    """Which record days each date of an archive holds; a file's date and its records' days may differ.
+
+    A load that rebuilds a few days then opens only the dates that have records
+    of them. Dates that other jobs archived are not listed and always opened.
+    One writer at a time.
+    """
+
+    SCHEMA = "date date, day date"
+
+    def __init__(self, spark: SparkSession, path: str, archive: str | None):
+        self.spark = spark
+        self.path = path
+        self.archive = archive
+
+    def read(self) -> DataFrame:
+        if not _exists(self.spark, self.path):
+            return self.spark.createDataFrame([], self.SCHEMA)
+        return self.spark.read.schema(self.SCHEMA).parquet(self.path)
+
+    def add(self, days: dict[dt.date, set[dt.date]]) -> None:
+        """Lists the record days of dates that are about to be archived; a date without records has none."""
+        known = {tuple(r) for r in self.read().where(F.col("date").isin(list(days))).distinct().collect()}
+        listed = {date for date, _ in known}
+        new = {(date, day) for date, found in days.items() for day in found or {None}
+               if date in listed or not _exists(self.spark, f"{self.archive}/date={date.isoformat()}")} - known
+        if new:
+            self.spark.createDataFrame(list(new), self.SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+
+    def dates_without(self, days: list[dt.date]) -> list[dt.date]:
+        """The listed dates that hold no record of ``days``."""
+        has = F.max(F.coalesce(F.col("day").isin(days), F.lit(False)))
+        return [r["date"] for r in self.read().groupBy("date").agg(has.alias("has")).where("not has").collect()]
+
+
 class LogLoader:
     """Loads rotated access-log files into a request table under ``root``.
 
@@ -160,6 +195,7 @@ class LogLoader:
         self.audit = AuditTable(spark, f"{root}/load_runs").create()
         self.marts = MartTables(spark, f"{root}/marts")
         self.file_index = FileIndex(spark, f"{root}/file_index")
+        self.archive_days = ArchiveDays(spark, f"{root}/archive_days", cfg.archive_base())
         self.staging_root = f"{root}/staging"
 
     # -- choosing files -------------------------------------------------
@@ -259,6 +295,8 @@ class LogLoader:
         if base is not None:
             t0 = A.now_utc()
             archived = sorted({g["log_date"] for g in passing})
+            self.archive_days.add({date: {d for g in passing if g["log_date"] == date for d in g["days"] or []}
+                                   for date in archived})
             write_dated(self.with_archived_files(published, files, archived), base, cfg, archived)
             for g in passing:
                 path = f"{base}/date={g['log_date'].isoformat()}/"
@@ -335,12 +373,15 @@ class LogLoader:
     def archived_records(self, days: list[dt.date], archive: str | None = None) -> DataFrame:
         """Request rows dated on ``days`` from the archive of published files.
 
-        The time filter reaches the Parquet scan, so row groups of other days
-        are skipped by their min/max statistics.
+        Of this loader's own archive only the dates that may hold such records
+        are opened. The time filter reaches the Parquet scan, so row groups of
+        other days are skipped by their min/max statistics.
         """
         start, end = derive.day_start(min(days)), derive.day_start(max(days) + dt.timedelta(days=1))
         recs = (read_staged(self.spark, archive or self.cfg.archive_base())
                 .where((F.col("ts") >= start) & (F.col("ts") < end)))
+        if archive is None:
+            recs = recs.where(~F.col("date").isin(self.archive_days.dates_without(days)))
         return parse_ops.as_requests(recs).where(F.col("event_date").isin(days))
 
     def restore_days(self, archive: str, days: list[dt.date]) -> dict[dt.date, int]:

@@ -90,3 +90,24 @@ def test_files_load_once_as_they_land(spark, logs, tmp_path):
     _put(logs, "south/access.log-20260513", _line("10.0.0.5", 5))
     loader = ingest_text_logs(spark, TextLogs(spark, str(logs)), root, cfg)
     assert _clients(loader) == [f"10.0.0.{n}" for n in range(1, 6)]
+
+
+def test_a_batch_opens_only_the_archived_dates_it_needs(spark, logs, tmp_path):
+    late = _line("10.0.0.6", 6)  # a record of the 13th in the file of the 14th
+    _put(logs, "south/access.log-20260514", late + late.replace("13/May", "14/May"))
+    _put(logs, "south/access.log-20260515", late.replace("13/May", "15/May"))
+    cfg, root = LoadConfig(archive_root=str(tmp_path / "a")), str(tmp_path / "t")
+    loader = ingest_text_logs(spark, TextLogs(spark, str(logs)), root, cfg)
+
+    def clients(source, day: int) -> list[str]:
+        return sorted(r["remote_ip"] for r in source.archived_records([dt.date(2026, 5, day)]).collect())
+
+    assert loader.archive_days.dates_without([DAY]) == [dt.date(2026, 5, 15)]
+    assert clients(loader, 13) == [f"10.0.0.{n}" for n in (1, 2, 3, 4, 6)]
+    assert clients(loader, 14) == clients(loader, 15) == ["10.0.0.6"]
+
+    # What another loader has archived is not listed, so it is always opened.
+    other = LogLoader(spark, loader.tables, str(tmp_path / "u"), cfg)
+    other.load_dates(dt.date(2026, 5, 15), dt.date(2026, 5, 15), require_files=True)
+    assert other.archive_days.dates_without([DAY]) == []
+    assert clients(other, 13) == clients(loader, 13)
