@@ -72,6 +72,19 @@ def test_stream_restart_in_pieces(spark, sf001, tmp_path, job, statement):
     assert_same_rows(again, sf001, statement)
 
 
+def test_counts_of_a_line_table_stored_as_a_folder(spark, tmp_path):
+    # Made-up lines; the last one has no time. The table is a folder of several files.
+    good = '10.0.0.1 - - [01/May/2026:10:00:00 +0000] "GET / HTTP/1.1" 200 1 "-" "x"'
+    table = "log_file string, line_no bigint, line string"
+    rows = [("web/access.log-20260501", i, good) for i in (1, 2, 3, 3)] + [("web/access.log-20260501", 4, "lost in parsing")]
+    path = f"{tmp_path}/access_lines.parquet"
+    spark.createDataFrame(rows, table).repartition(3).write.parquet(path)
+    found = streams.stream_parse_counts(spark, str(tmp_path)).collect()
+    assert [tuple(r) for r in found] == [("web/access.log-20260501", 4, 3, 25.0)]
+    spark.createDataFrame([], table).write.parquet(f"{tmp_path}/none/access_lines.parquet")
+    assert streams.stream_parse_counts(spark, f"{tmp_path}/none").count() == 0
+
+
 def test_late_record_merges_two_open_visits_after_a_restart(spark, tmp_path):
     # Made-up requests of one client: two visits 50 minutes apart, then one in between.
     folder, root = str(tmp_path / "lines"), str(tmp_path / "job")
