@@ -3,7 +3,9 @@
 All pairs of clients that are alike enough are found, without comparing all
 pairs. Clients with equal sets of paths are handled as one. Of two sets that
 share enough paths, each has a shared path among its rarest ones, so only
-clients with such a path in common are compared.
+clients with such a path in common are compared, and of them only those that
+may still share enough of the paths after it. The few rows of these rare paths
+make very many pairs, so they are dealt out to all tasks, those of one path too.
 """
 
 from __future__ import annotations
@@ -18,16 +20,33 @@ from accesslens.session import checkpointed
 MIN_PATHS = 3
 MIN_LIKENESS = 0.5
 
+# Parts into which the pairs of one path are split.
+PATH_PARTS = 16
 
-def _alike(sets: DataFrame, min_likeness: float) -> DataFrame:
-    """Pairs ``a`` < ``b`` of owners in ``sets`` (owner, path, n) with their ``likeness``."""
+
+def _candidates(sets: DataFrame, min_likeness: float) -> DataFrame:
+    """Pairs ``a`` < ``b`` of owners in ``sets`` (owner, path, n) that may be alike, with repeats."""
     common = sets.groupBy("path").agg(F.count(F.lit(1)).alias("owners"))
     rarest = Window.partitionBy("owner").orderBy("owners", "path")
     first = (sets.join(common, "path").withColumn("place", F.row_number().over(rarest))
              .where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * min_likeness) + 1))
-    a, b = (first.select("path", F.col("owner").alias(x), F.col("n").alias(f"n_{x}")) for x in "ab")
+    a, b = (first.select("path", F.col("owner").alias(x), F.col("n").alias(f"n_{x}"), F.col("place").alias(f"place_{x}"))
+            for x in "ab")
+    a = a.withColumn("part", F.pmod(F.xxhash64("a"), F.lit(PATH_PARTS)).cast("int"))
+    b = b.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PATH_PARTS - 1))))
+    # A given number of partitions is kept, where small ones would be merged into one task.
+    tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    a, b = (side.repartition(tasks, "path", "part") for side in (a, b))
     near = (F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * min_likeness) & (F.col("a") < F.col("b"))
-    pairs = a.join(b, "path").where(near).drop("path").distinct()
+    # Holds for the rarest path that two alike sets share, as they have no other one before it.
+    most = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b")) + 1
+    enough = most * (1 + min_likeness) >= (F.col("n_a") + F.col("n_b")) * min_likeness - 1e-6
+    return a.join(b, ["path", "part"]).where(near & enough).select("a", "b", "n_a", "n_b")
+
+
+def _alike(sets: DataFrame, min_likeness: float) -> DataFrame:
+    """Pairs ``a`` < ``b`` of owners in ``sets`` (owner, path, n) with their ``likeness``."""
+    pairs = _candidates(sets, min_likeness).distinct()
     shared = (pairs.join(sets.select(F.col("owner").alias("a"), "path"), "a")
               .join(sets.select(F.col("owner").alias("b"), "path"), ["b", "path"])
               .groupBy("a", "b", "n_a", "n_b").agg(F.count(F.lit(1)).alias("shared")))

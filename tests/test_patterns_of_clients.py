@@ -154,3 +154,14 @@ def test_probing_groups_of_made_up_clients(spark):
     expected = _groups(clients)
     assert set(map(tuple, found.collect())) == expected and len(expected) > 50
     assert math.isclose(found.agg(F.min("closest")).first()[0], min(r[4] for r in expected))
+
+
+def test_pairs_of_one_missing_path_are_found_by_several_tasks(spark):
+    # Made-up clients that share one path and have two of their own, or three that are alike.
+    sets = {f"c{i:02d}": {"/shared", f"/a{i}", f"/b{i}"} for i in range(40)} | {f"d{i}": {"/shared", "/x", f"/y{i}"} for i in range(3)}
+    rows = [(owner, path, len(paths)) for owner, paths in sets.items() for path in paths]
+    frame = spark.createDataFrame(rows, "owner string, path string, n bigint")
+    assert {(r.a, r.b) for r in probing._candidates(frame, 0.5).collect()} == {("d0", "d1"), ("d0", "d2"), ("d1", "d2")}
+    same = spark.createDataFrame([(f"e{i:02d}", "/only", 1) for i in range(40)], frame.schema)
+    found = probing._candidates(same, 0.5).withColumn("task", F.spark_partition_id()).collect()
+    assert len(found) == 40 * 39 // 2 and len({r.task for r in found}) > 2
