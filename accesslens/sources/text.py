@@ -9,6 +9,7 @@ tasks by the shuffles that follow (de-duplication, staging).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,15 +50,35 @@ def landing_listing(spark: SparkSession, root: str, pattern: str = "*/*") -> Dat
                         F.col("modificationTime").alias("modified_at"))
 
 
+def _names(spark: SparkSession, src: list[str], name: Callable[[Column], Column]) -> DataFrame:
+    """The files at ``src`` that are not empty: ``_file``, as their lines name it, and the log_file of their path."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(src)
+    return found.select(F.col("_metadata.file_path").alias("_file"), name(F.col("path")).alias("log_file"))
+
+
+def _named_lines(spark: SparkSession, src: list[str], names: DataFrame, only: list[str] | None = None) -> DataFrame:
+    """The lines (log_file, line) of the files at ``src`` that ``names`` lists, as delivered.
+
+    A name is worked out once per file, as that takes longer than reading a line.
+    With ``only`` no other files than these are opened.
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").text(src, lineSep="\n")
+    lines = lines.select(F.col("_metadata.file_path").alias("_file"), F.col("value").alias("line"))
+    if only is not None:
+        lines = lines.where(F.col("_file").isin(only))
+    return lines.join(F.broadcast(names), "_file").select("log_file", "line")
+
+
 def read_text_logs(spark: SparkSession, root: str, paths: list[str] | None = None) -> DataFrame:
     """Lines of the log files under ``root`` (or of ``paths``) as (log_file, line).
 
     One trailing CR is removed; plain and .gz files give the same lines.
     """
-    src = paths if paths else [f"{root.rstrip('/')}/*/*"]
-    df = spark.read.text(src, lineSep="\n")
-    return df.select(_relative(F.col("_metadata.file_path"), root).alias("log_file"),
-                     strip_cr(F.col("value")).alias("line"))
+    src = paths or [root]
+    names = _names(spark, src, lambda path: _relative(path, root))
+    if not paths:
+        names = names.where(F.col("log_file").contains("/"))
+    return _named_lines(spark, src, names).withColumn("line", strip_cr(F.col("line")))
 
 
 def read_dated_logs(spark: SparkSession, root: str, first: dt.date, last: dt.date) -> DataFrame:
@@ -146,16 +167,14 @@ def compare_copies(lines: DataFrame) -> DataFrame:
     line hashes) and same (true when both copies hold the same multiset of
     lines, compared by MD5 of each line).
     """
+    # As 16 bytes a hash takes half the room of its text.
     h = lines.select(derive.file_base_name(F.col("log_file")).alias("log_file"),
                      F.col("log_file").endswith(".gz").alias("gz"),
-                     line_hash(F.col("line")).alias("line_hash"))
+                     F.unhex(line_hash(F.col("line"))).alias("line_hash"))
     per_hash = (h.groupBy("log_file", "line_hash")
                 .agg(F.count_if(~F.col("gz")).alias("p"), F.count_if("gz").alias("g")))
-    both = (h.groupBy("log_file").agg(F.max(F.col("gz").cast("int")).alias("_g"),
-                                      F.min(F.col("gz").cast("int")).alias("_p"))
-            .where((F.col("_g") == 1) & (F.col("_p") == 0)).select("log_file"))
-    return (per_hash.join(both, "log_file", "left_semi")
-            .groupBy("log_file")
+    return (per_hash.groupBy("log_file")
             .agg(F.sum("p").alias("plain_lines"), F.sum("g").alias("gz_lines"),
                  F.count(F.lit(1)).alias("hashes"),
-                 F.min((F.col("p") == F.col("g")).cast("int")).cast("boolean").alias("same")))
+                 F.min((F.col("p") == F.col("g")).cast("int")).cast("boolean").alias("same"))
+            .where((F.col("plain_lines") > 0) & (F.col("gz_lines") > 0)))

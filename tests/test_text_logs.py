@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from accesslens.config import LoadConfig
 from accesslens.plans.load import LogLoader
-from accesslens.sources.text import TextLogs
+from accesslens.sources.text import TextLogs, compare_copies, read_text_logs
 from accesslens.streaming.ingest import ingest_text_logs
 
 DAY = dt.date(2026, 5, 13)
@@ -63,6 +63,15 @@ def test_only_a_line_feed_ends_a_line(spark, logs):
     assert sorted(r["line"] for r in lines.collect()) == ["one\rtwo\r\r", "three"]
 
 
+def test_copies_are_compared_in_one_reading(spark, tmp_path):
+    for name, lines in {"a/x": "1\n2\n2\n", "a/x.gz": "2\n1\n2\n", "b/x": "1\n", "b/x.gz": "2\n", "c/x": "1\n", "d/x.gz": "1\n",
+                        "top": "1\n"}.items():
+        _put(tmp_path, name, lines)
+    found = compare_copies(read_text_logs(spark, str(tmp_path)))
+    assert sorted(map(tuple, found.collect())) == [("a/x", 3, 3, 2, True), ("b/x", 1, 1, 2, False)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count(" text") == 1
+
+
 def test_other_name_patterns(spark, tmp_path):
     _put(tmp_path, "east/web.13-05-2026.log.gz", _line("10.0.0.1", 1))
     _put(tmp_path, "east/webx13-05-2026.log", _line("10.0.0.2", 1))
