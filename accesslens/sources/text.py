@@ -152,12 +152,13 @@ class TextLogs:
 
     def lines_of(self, files: DataFrame) -> DataFrame:
         """The lines (log_file, line) of ``files`` (log_file), as delivered; only these files are opened."""
-        wanted = self.log_files.where("size_bytes > 0").join(files.select("log_file"), "log_file", "left_semi")
-        paths = [r["path"] for r in wanted.select("path").collect()]
-        if not paths:
+        names = _names(self.spark, [self.root], self._log_file).join(files.select("log_file"), "log_file", "left_semi")
+        found = [(r["_file"], r["log_file"]) for r in names.collect()]
+        if not found:
             return self.spark.createDataFrame([], "log_file string, line string")
-        lines = self.spark.read.text(paths, lineSep="\n")
-        return lines.select(self._log_file(F.col("_metadata.file_path")).alias("log_file"), F.col("value").alias("line"))
+        names = self.spark.createDataFrame(found, "_file string, log_file string")
+        # The paths reach the scan, which passes over all other files.
+        return _named_lines(self.spark, [self.root], names, [file for file, _ in found])
 
 
 def compare_copies(lines: DataFrame) -> DataFrame:

@@ -63,6 +63,13 @@ def test_only_a_line_feed_ends_a_line(spark, logs):
     assert sorted(r["line"] for r in lines.collect()) == ["one\rtwo\r\r", "three"]
 
 
+def test_lines_keep_the_listed_name_of_a_folder_with_a_blank(spark, logs):
+    _put(logs, "far east/access.log-20260513", _line("10.0.0.7", 7))
+    text = TextLogs(spark, str(logs))
+    lines = text.lines_of(text.log_files.where("host = 'far east'")).collect()
+    assert [r["log_file"] for r in lines] == ["far east/access.log-20260513"]
+
+
 def test_copies_are_compared_in_one_reading(spark, tmp_path):
     for name, lines in {"a/x": "1\n2\n2\n", "a/x.gz": "2\n1\n2\n", "b/x": "1\n", "b/x.gz": "2\n", "c/x": "1\n", "d/x.gz": "1\n",
                         "top": "1\n"}.items():
