@@ -58,7 +58,7 @@ def file_lines(access_lines: DataFrame, files: DataFrame) -> DataFrame:
     return line_ops.distinct_lines(picked)
 
 
-def gate_files(access_lines: DataFrame, files: DataFrame, cfg: LoadConfig) -> DataFrame:
+def gate_files(access_lines: DataFrame, files: DataFrame, cfg: LoadConfig, staged: DataFrame | None = None) -> DataFrame:
     """Per file of ``files`` (log_file, log_date): the loss gate and the width checks.
 
     Columns: log_file, log_date, raw, parsed, wide_ip, wide_method, first_ts,
@@ -68,10 +68,18 @@ def gate_files(access_lines: DataFrame, files: DataFrame, cfg: LoadConfig) -> Da
     ``first_ts``/``last_ts`` bound the file's record times, which lets a load
     skip files that cannot hold records of the days it rebuilds. Empty files
     pass and are ok.
+
+    With ``staged``, the records already parsed from these files, the lines are
+    only counted and not parsed again.
     """
     picked = line_ops.lines_of_files(access_lines, files.select("log_file"))
     line = P.strip_cr(F.col("line"))
     counted = line.isNotNull() & (F.length(line) > cfg.min_line_chars)
+    if staged is not None:
+        kept = [c for c in picked.columns if c in ("log_file", "line_no")]
+        raw = (line_ops.once_per_line(picked.select(*kept, counted.alias("counted")))
+               .groupBy("log_file").agg(F.count_if("counted").alias("raw")))
+        return _gated(files, raw.join(_staged_counts(staged), "log_file", "left"), cfg)
     ts = F.when(counted, P.ts_utc(line, cfg.max_line_bytes))
     facts = line_ops.once_per_line(picked.select(
         "log_file", *[c for c in picked.columns if c == "line_no"], counted.alias("counted"), ts.alias("ts"),
@@ -84,6 +92,25 @@ def gate_files(access_lines: DataFrame, files: DataFrame, cfg: LoadConfig) -> Da
                    F.count_if(parsed & F.col("wide_method")).alias("wide_method"),
                    F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
                    F.array_sort(F.collect_set(F.to_date("ts"))).alias("days")))
+    return _gated(files, counts, cfg)
+
+
+def _staged_counts(staged: DataFrame) -> DataFrame:
+    """Per log_file of parsed records the columns of ``gate_files`` that come from records."""
+    # Days are counted first: few rows are then left to collect a file's days from.
+    per_day = (staged.groupBy("log_file", F.to_date("ts").alias("day"))
+               .agg(F.count(F.lit(1)).alias("parsed"),
+                    F.count_if(F.length("remote_ip") > quality.MAX_IP_CHARS).alias("wide_ip"),
+                    F.count_if(F.length("method") > quality.MAX_METHOD_CHARS).alias("wide_method"),
+                    F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
+    return (per_day.groupBy("log_file")
+            .agg(*(F.sum(c).alias(c) for c in ("parsed", "wide_ip", "wide_method")),
+                 F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
+                 F.array_sort(F.collect_set("day")).alias("days")))
+
+
+def _gated(files: DataFrame, counts: DataFrame, cfg: LoadConfig) -> DataFrame:
+    """``files`` with their counts, the loss gate and the width checks."""
     per_file = (files.select("log_file", "log_date").join(counts, "log_file", "left")
                 .fillna(0, ["raw", "parsed", "wide_ip", "wide_method"]))
     return (quality.loss_gate(per_file, cfg.max_loss_pct)
@@ -121,17 +148,18 @@ class FileIndex:
             return self.spark.createDataFrame([], self.SCHEMA)
         return self.spark.read.schema(self.SCHEMA).parquet(self.path)
 
-    def stats(self, tables: LogTables | TextLogs, files: DataFrame, cfg: LoadConfig) -> DataFrame:
+    def stats(self, tables: LogTables | TextLogs, files: DataFrame, cfg: LoadConfig,
+              staged: DataFrame | None = None) -> DataFrame:
         """Gate columns (as ``gate_files``) for ``files`` with log_file, log_date,
         size_bytes and modified_at; files missing from the index are measured
-        and added first."""
+        and added first, from their ``staged`` records if these are given."""
         versions = files.select(
             "log_file", "log_date", "size_bytes", "modified_at",
             F.lit(cfg.min_line_chars).alias("min_chars"),
             F.lit(cfg.max_line_bytes).cast("bigint").alias("max_bytes"))
         todo = versions.join(self.read().select(*self.KEYS), self.KEYS, "left_anti")
         if todo.limit(1).count():
-            fresh = gate_files(tables.lines_of(todo), todo.select("log_file", "log_date"), cfg)
+            fresh = gate_files(tables.lines_of(todo), todo.select("log_file", "log_date"), cfg, staged)
             (todo.join(fresh.drop("log_date"), "log_file")
              .select(*[c.split()[0] for c in self.SCHEMA.split(", ")])
              .write.mode("append").parquet(self.path))
@@ -257,14 +285,15 @@ class LogLoader:
         """The steps of a load; each writes its rows into ``audit`` as it ends."""
         cfg, started = self.cfg, A.now_utc()
 
-        # Gate every picked file in one narrow pass, then parse and stage them.
+        # Parse and stage every picked file, then gate it by its staged records.
+        lines = self.tables.lines_of(files)
+        write_dated(file_records(file_lines(lines, files), cfg), self.staging_root, cfg, dates)
+        staged = read_staged(self.spark, self.staging_root, with_file=True).where(F.col("date").isin(dates))
         if {"size_bytes", "modified_at"} <= set(files.columns):
-            gate = self.file_index.stats(self.tables, files, cfg).collect()
+            gate = self.file_index.stats(self.tables, files, cfg, staged).collect()
         else:
-            gate = gate_files(self.tables.lines_of(files), files, cfg).collect()
+            gate = gate_files(lines, files, cfg, staged).collect()
         result.gate = gate
-        lines = file_lines(self.tables.lines_of(files), files)
-        write_dated(file_records(lines, cfg), self.staging_root, cfg, dates)
         for g in gate:
             audit.record(g["log_date"], g["log_file"], A.STEP_PARSE, A.SUCCESS, started,
                          raw_lines=g["raw"], parsed_lines=g["parsed"])
@@ -285,10 +314,7 @@ class LogLoader:
         passing_df = self.spark.createDataFrame(
             [(g["log_file"], g["log_date"]) for g in passing], "log_file string, log_date date")
 
-        published = join_lookup(
-            read_staged(self.spark, self.staging_root, with_file=True)
-            .where(F.col("date").isin(dates)),
-            passing_df.select("log_file"), on=["log_file"], how="left_semi")
+        published = join_lookup(staged, passing_df.select("log_file"), on=["log_file"], how="left_semi")
 
         # Archive the published records of each date.
         base = cfg.archive_base()

@@ -21,7 +21,7 @@ from accesslens.operators.audit import AuditLog
 from accesslens.operators.quality import ConformError, conform_by_day
 from accesslens.schemas import (AUDIT, AUDIT_COLUMNS, ERRORS_MART, HOURLY_MART, REQUEST,
                                 REQUEST_COLUMNS)
-from accesslens.session import checkpoint_root
+from accesslens.session import stored
 from accesslens.sinks.parquet import prefer_micros
 
 
@@ -114,8 +114,8 @@ class RequestTable(DayTable):
         """
         cols = [f.name for f in self.schema.fields]
         new = records.where(F.col("event_date").isin(days)).select(*cols).distinct()
-        checkpoint_root(self.spark)
-        staged = new.checkpoint()
+        prefer_micros(self.spark)
+        staged = stored(new, "request-days")
         per_day = conform_by_day(staged).collect()
         bad = [r for r in per_day if r["wide_ip"] or r["wide_method"] or r["null_keys"]]
         if bad:

@@ -38,8 +38,10 @@ def _fs(spark: SparkSession, path: str):
 def write_dated(records: DataFrame, root: str, cfg: LoadConfig, dates: list[dt.date]) -> None:
     """Replaces the directories ``<root>/date=D`` of ``dates`` with the records of each D.
 
-    The records are first written once to a hidden folder of this run under
-    ``root`` (partitioned by date; Spark readers skip names starting with
+    Where none of these directories exists yet, one write makes them all.
+
+    Otherwise the records are first written once to a hidden folder of this run
+    under ``root`` (partitioned by date; Spark readers skip names starting with
     '_'). Each date directory is then overwritten from its own partition,
     split by status and rebalanced so that a dominant status is written by
     several tasks; several dates are written concurrently. The hidden
@@ -47,8 +49,18 @@ def write_dated(records: DataFrame, root: str, cfg: LoadConfig, dates: list[dt.d
     """
     spark = records.sparkSession
     prefer_micros(spark)
-    incoming = f"{root.rstrip('/')}/_incoming-{uuid.uuid4().hex[:12]}"
     out = records.select(*STAGED_COLUMNS)
+    folders = [_fs(spark, f"{root.rstrip('/')}/date={day.isoformat()}") for day in sorted(set(dates))]
+    if not any(fs.exists(folder) for folder, fs in folders):
+        (out.where(F.col("date").isin(list(dates))).hint("rebalance", "date", "status")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .option("compression", cfg.compression).option("parquet.block.row.count.limit", cfg.row_group_rows)
+         .partitionBy("date", "status").parquet(root))
+        for folder, fs in folders:
+            # Marks the date as complete, as a write of its own would.
+            fs.create(folder.suffix("/_SUCCESS")).close()
+        return
+    incoming = f"{root.rstrip('/')}/_incoming-{uuid.uuid4().hex[:12]}"
     out.write.option("compression", cfg.compression).partitionBy("date").parquet(incoming)
     staged = spark.read.schema(out.schema).parquet(incoming)
 

@@ -56,16 +56,16 @@ def _names(spark: SparkSession, src: list[str], name: Callable[[Column], Column]
     return found.select(F.col("_metadata.file_path").alias("_file"), name(F.col("path")).alias("log_file"))
 
 
-def _named_lines(spark: SparkSession, src: list[str], names: DataFrame, only: list[str] | None = None) -> DataFrame:
+def _named_lines(spark: SparkSession, src: list[str], names: DataFrame, opened: Column | None = None) -> DataFrame:
     """The lines (log_file, line) of the files at ``src`` that ``names`` lists, as delivered.
 
     A name is worked out once per file, as that takes longer than reading a line.
-    With ``only`` no other files than these are opened.
+    With ``opened``, a condition on ``_file``, other files are not opened.
     """
     lines = spark.read.option("recursiveFileLookup", "true").text(src, lineSep="\n")
     lines = lines.select(F.col("_metadata.file_path").alias("_file"), F.col("value").alias("line"))
-    if only is not None:
-        lines = lines.where(F.col("_file").isin(only))
+    if opened is not None:
+        lines = lines.where(opened)
     return lines.join(F.broadcast(names), "_file").select("log_file", "line")
 
 
@@ -152,13 +152,18 @@ class TextLogs:
 
     def lines_of(self, files: DataFrame) -> DataFrame:
         """The lines (log_file, line) of ``files`` (log_file), as delivered; only these files are opened."""
-        names = _names(self.spark, [self.root], self._log_file).join(files.select("log_file"), "log_file", "left_semi")
-        found = [(r["_file"], r["log_file"]) for r in names.collect()]
+        wanted = files.select("log_file").distinct().withColumn("wanted", F.lit(True))
+        names = _names(self.spark, [self.root], self._log_file).join(wanted, "log_file", "left").collect()
+        found = [(r["_file"], r["log_file"]) for r in names if r["wanted"]]
         if not found:
             return self.spark.createDataFrame([], "log_file string, line string")
+        others = [r["_file"] for r in names if not r["wanted"]]
         names = self.spark.createDataFrame(found, "_file string, log_file string")
-        # The paths reach the scan, which passes over all other files.
-        return _named_lines(self.spark, [self.root], names, [file for file, _ in found])
+        # The paths reach the scan, which passes over all other files. The shorter list is
+        # given, as a plan that names every file of a large directory takes long to prepare.
+        file = F.col("_file")
+        opened = ~file.isin(others) if len(others) < len(found) else file.isin([path for path, _ in found])
+        return _named_lines(self.spark, [self.root], names, opened)
 
 
 def compare_copies(lines: DataFrame) -> DataFrame:

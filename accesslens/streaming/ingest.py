@@ -60,12 +60,13 @@ def ingest_listing(spark: SparkSession, tables: LogTables | TextLogs, stream: Da
                  .join(done.select("log_file"), "log_file", "left_anti"))
         picked = line_ops.pick_copies(fresh).select("log_file", "base_name", "log_date", "modified_at")
         rows = picked.orderBy("modified_at", "log_file").collect()
-        picked = picked.drop("modified_at")
         if rows:
             files = spark.createDataFrame([(r["log_file"], r["log_date"]) for r in rows],
                                           "log_file string, log_date date")
             loader.load_files(files, rows, sources=None)
-        (picked.withColumn("batch", F.lit(batch_id).cast("long"))
+        # From the rows at hand, since listing a large directory again takes long.
+        listed = [(r["log_file"], r["base_name"], r["log_date"], batch_id) for r in rows]
+        (spark.createDataFrame(listed, LOADED_SCHEMA).coalesce(1)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch").parquet(loaded_path))
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from accesslens.config import LoadConfig
+from accesslens.functions import parse
 from accesslens.plans.load import LogLoader
 from accesslens.sources.text import TextLogs, compare_copies, read_text_logs
 from accesslens.streaming.ingest import ingest_text_logs
@@ -127,3 +128,30 @@ def test_a_batch_opens_only_the_archived_dates_it_needs(spark, logs, tmp_path):
     other.load_dates(dt.date(2026, 5, 15), dt.date(2026, 5, 15), require_files=True)
     assert other.archive_days.dates_without([DAY]) == []
     assert clients(other, 13) == clients(loader, 13)
+
+
+def test_a_plan_names_the_opened_or_the_other_files_whichever_are_fewer(spark, logs):
+    text = TextLogs(spark, str(logs))
+    for host in ("north", "south"):
+        _put(logs, f"{host}/access.log-20260515", _line("10.0.0.8", 8))
+
+    def named(files) -> set[str]:
+        lines = text.lines_of(files)
+        assert lines.select("log_file").distinct().count() == files.where("size_bytes > 0").count()
+        plan = lines._jdf.queryExecution().analyzed().toString()
+        return {host for host in ("east", "west", "north", "south") if f"/{host}/access.log" in plan}
+
+    assert named(text.log_files.where("host <> 'south'")) == {"south"}
+    assert named(text.log_files.where("host = 'south'")) == {"south"}
+
+
+def test_a_load_parses_each_line_once(spark, logs, tmp_path, monkeypatch):
+    _put(logs, "south/access.log-20260513", _line("10.0.0.5", 5) + "a made-up line without a time\n")
+    parsed = []
+    monkeypatch.setattr(parse, "ts_utc", lambda *args, ts_utc=parse.ts_utc: parsed.append(args) or ts_utc(*args))
+    cfg = LoadConfig(archive_root=str(tmp_path / "a"))
+    loader = ingest_text_logs(spark, TextLogs(spark, str(logs)), str(tmp_path / "t"), cfg)
+    assert len(parsed) == 1
+    assert _clients(loader) == [f"10.0.0.{n}" for n in range(1, 5)]
+    steps = loader.audit.read().where("filename LIKE 'south/%'").orderBy("id").collect()
+    assert [(r["step"], r["raw_lines"], r["parsed_lines"]) for r in steps] == [("parse", 2, 1), ("dq", 2, 1)]
